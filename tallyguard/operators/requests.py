@@ -1,7 +1,7 @@
 """From raw JSON scoring requests to the model's inputs.
 
-Rows with the same ``request_id`` are one request, delivered again. Every function here that
-takes raw requests answers each once, and accepts a stream as well as a table.
+Rows with the same ``request_id`` are one request, delivered again. Parsing and validation answer
+each request once, and accept a stream as well as a table.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +22,8 @@ def is_valid() -> Column:
     return F.col("failed_field").isNull()
 
 
-def _body_fields(requests: DataFrame) -> DataFrame:
-    """Each field of the body on its own, null where it is absent or unusable."""
+def body_fields(requests: DataFrame) -> DataFrame:
+    """For every delivery, each field of the body on its own, null where it is absent or unusable."""
     body, request = F.col("body"), F.col("request")
     return (
         requests.withColumn("envelope", read_envelope(body))
@@ -53,7 +53,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .when(F.isnull("amount"), "amount")
         .when(F.isnull("tx_type"), "type")
     )
-    checked = _body_fields(requests).withColumn("failed_field", failed_field)
+    checked = body_fields(requests).withColumn("failed_field", failed_field)
     parsed = checked.select(
         "request_id",
         "received_at",
@@ -77,7 +77,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         "bad_amount": (F.col("amount") >= 0) & is_whole_cents("amount_text"),
     }
     flags = ((~holds.eqNullSafe(True)).alias(name) for name, holds in rules.items())
-    return _body_fields(requests).select("request_id", *flags).dropDuplicates(["request_id"])
+    return body_fields(requests).select("request_id", *flags).dropDuplicates(["request_id"])
 
 
 def enrich_requests(parsed: DataFrame, profiles: DataFrame) -> DataFrame:

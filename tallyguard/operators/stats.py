@@ -25,14 +25,19 @@ def type_totals(log: DataFrame) -> DataFrame:
     )
 
 
-def _kpis() -> Column:
+def _kpis() -> list[Column]:
     transactions, frauds = sum_or_zero("tx_count"), sum_or_zero("label_sum")
-    return record(
-        total_transactions=transactions,
-        total_volume=money_sum("volume"),
-        total_fraud=frauds,
-        fraud_rate=percentage(frauds, transactions),
-    )
+    return [
+        transactions.alias("total_transactions"),
+        money_sum("volume").alias("total_volume"),
+        frauds.alias("total_fraud"),
+        percentage(frauds, transactions).alias("fraud_rate"),
+    ]
+
+
+def key_figures(totals: DataFrame) -> DataFrame:
+    """Payments, volume, frauds and the fraud percentage in one row."""
+    return totals.agg(*_kpis())
 
 
 def chart_series(label: str, count: str) -> Column:
@@ -54,7 +59,7 @@ def stats_document(totals: DataFrame) -> DataFrame:
     )
     charts = record(type_chart=chart_series("tx_type", "tx_count"), fraud_chart=fraud_chart)
     return totals.agg(
-        _kpis().alias("kpis"),
+        F.struct(*_kpis()).alias("kpis"),
         charts.alias("charts"),
         money_sum("booked_volume").alias("booked_volume"),
     )
