@@ -25,14 +25,12 @@ def strip_byte_order_mark(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on, or null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), quoted_fields
-    )
+    """The texts of the line's fields, or null if its quoting is broken."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(line.rlike(_WELL_QUOTED_LINE), F.transform(as_written, _unquote))
 
 
-def unquote(field: Column) -> Column:
-    """The text of one field from :func:`split_fields`."""
+def _unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

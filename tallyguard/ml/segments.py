@@ -41,7 +41,9 @@ def sender_segments(log: DataFrame, segments: int = 5, starts: int = 2) -> DataF
     """
     senders = materialize(sender_traits(log), "sender-traits")
     described = ["sender_id", "sender_tx_count", "sender_avg_amount"]
-    if senders.isEmpty():
+    varies = F.greatest(*(F.min(name) < F.max(name) for name in TRAITS))
+    if not senders.agg(varies).first()[0]:
+        # MLlib's k-means fails unless it has two different points.
         return senders.select(*described, F.lit(0).alias("segment"))
     vectors = VectorAssembler(inputCols=list(TRAITS), outputCol="traits").transform(senders)
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(vectors)

@@ -3,7 +3,9 @@
 They cover only facts whose sender and receiver are both in the account dimension.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard.functions.hours import day_no
@@ -12,30 +14,47 @@ from tallyguard.functions.money import money_sum, to_cent
 from tallyguard.functions.numbers import finite
 from tallyguard.operators.evaluation import usable_scores
 from tallyguard.operators.features import MISSING_TEXT, warehouse_sender_totals
+from tallyguard.operators.lookup import fits_broadcast
 from tallyguard.operators.ordering import first_rows
 from tallyguard.operators.star import denormalize, with_hour
 from tallyguard.sources.scratch import materialize
 from tallyguard.sources.warehouse import Star
 
-# How many candidates a top list first takes for each of its places. If too many of them turn
-# out to be orphans, the list is made from all facts instead.
-_SHORTLIST_FACTOR = 50
+# How many candidates a top list first takes for each of its places.
+_SHORTLIST_FACTOR = 10
+
 
+def _top_with_ids(
+    facts: DataFrame,
+    accounts: DataFrame,
+    count: int,
+    order_by: Sequence[Column | str],
+    group_by: Sequence[str] = (),
+) -> DataFrame:
+    """The first ``count`` facts of each group, with their ids and ``list_position``.
+
+    Spark applies the limit inside every task before it shuffles. Where looking up ids would take
+    a shuffle, only a shortlist is looked up; if too many of its facts turn out to be orphans,
+    all facts are.
+    """
+    place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
 
-def _accounts_of(facts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The accounts of a bounded number of facts, found in one scan of the dimension."""
-    keys = F.explode(F.array("sender_account_key", "receiver_account_key")).alias("account_key")
-    return accounts.join(F.broadcast(facts.select(keys)), "account_key", "left_semi")
+    def top(rows: DataFrame, size: int) -> DataFrame:
+        return rows.withColumn("place", place).where(F.col("place") <= size)
+
+    if not fits_broadcast(accounts):
+        size = count * _SHORTLIST_FACTOR
+        shortlist = materialize(top(facts, size).drop("place"), "shortlist")
+        orphans = shortlist.join(denormalize(shortlist, accounts), "transaction_id", "left_anti")
+        if orphans.groupBy(*group_by).count().where(F.col("count") > size - count).isEmpty():
+            facts = shortlist
+    listed = top(denormalize(facts, accounts), count)
+    return listed.withColumn("list_position", F.col("place") - 1).drop("place")
 
 
 def recent_transactions(facts: DataFrame, accounts: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` facts that were loaded last, whatever their hour, with their account ids."""
-    latest_first = F.desc("transaction_id")
-    shortlist = facts.orderBy(latest_first).limit(count * _SHORTLIST_FACTOR)
-    candidates = denormalize(shortlist, _accounts_of(shortlist, accounts))
-    if candidates.count() < count:
-        candidates = denormalize(facts, accounts)
-    return first_rows(candidates, count, latest_first).select(
+    return _top_with_ids(facts, accounts, count, [F.desc("transaction_id")]).select(
         "transaction_id",
         "list_position",
         "tx_type",
@@ -116,25 +135,16 @@ def top_fraud_receivers(facts: DataFrame, accounts: DataFrame, count: int = 100)
 
 
 def daily_review_queue(star: Star, scores: DataFrame, per_day: int = 20) -> DataFrame:
-    """Each day's ``per_day`` riskiest payments, ties by lowest id.
-
-    Spark applies the limit per day inside every task before it shuffles, so a busy day costs no
-    more than a quiet one.
-    """
-    dated = with_hour(star.facts, star.hours).where(F.col("step").isNotNull())
-    scored = denormalize(dated, star.accounts).join(usable_scores(scores), "transaction_id")
-    riskiest_first = Window.partitionBy("day_no").orderBy(F.desc("risk_score"), "transaction_id")
-    return (
-        scored.withColumn("day_no", day_no("step"))
-        .withColumn("place", F.row_number().over(riskiest_first))
-        .where(F.col("place") <= per_day)
-        .select(
-            "day_no",
-            (F.col("place") - 1).alias("list_position"),
-            "transaction_id",
-            "risk_score",
-            finite("amount").alias("amount"),
-            "sender_id",
-            "receiver_id",
-        )
+    """Each day's ``per_day`` riskiest payments, ties by lowest id."""
+    dated = with_hour(star.facts, star.hours).withColumn("day_no", day_no("step"))
+    scored = dated.dropna(subset="day_no").join(usable_scores(scores), "transaction_id")
+    riskiest_first = [F.desc("risk_score"), "transaction_id"]
+    return _top_with_ids(scored, star.accounts, per_day, riskiest_first, ["day_no"]).select(
+        "day_no",
+        "list_position",
+        "transaction_id",
+        "risk_score",
+        finite("amount").alias("amount"),
+        "sender_id",
+        "receiver_id",
     )

@@ -39,7 +39,6 @@ def check_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     names = list(schemas.CSV_NAMES)
     typed = (
         split.withColumns({f"{c}_text": _field(index) for index, c in enumerate(names)})
-        .withColumns({f"{c}_text": _value_text(F.col(f"{c}_text")) for c in names})
         .withColumns({c: _typed_value(c) for c in names})
         .withColumn("bad_column", F.coalesce(*(_if_unreadable(c) for c in _NUMBER_COLUMNS)))
         .withColumn("reason", _rejection_reason())
@@ -96,9 +95,8 @@ def load_report(lines: DataFrame, checked: DataFrame) -> DataFrame:
 def _describe_headers(headers: DataFrame) -> DataFrame:
     """``places`` holds each required column's position, counted from 1, or 0 if it is absent."""
     text = csv_fields.strip_byte_order_mark(csv_fields.strip_carriage_return(F.col("line_text")))
-    names = F.transform(csv_fields.split_fields(text), csv_fields.unquote)
     places = (F.array_position("names", name).cast("int") for name in schemas.CSV_NAMES.values())
-    return headers.withColumn("names", names).select(
+    return headers.withColumn("names", csv_fields.split_fields(text)).select(
         "file_name",
         F.col("line_no").alias("header_no"),
         F.array_size("names").alias("width"),
@@ -110,20 +108,21 @@ def _field(index: int) -> Column:
     return F.get("fields", F.col("places")[index] - 1)
 
 
-def _value_text(field: Column) -> Column:
-    return F.when(~field.isin("", '""', "NaN", '"NaN"'), csv_fields.unquote(field))
+def _is_filled(name: str) -> Column:
+    return ~F.col(f"{name}_text").isin("", "NaN")
 
 
 def _typed_value(name: str) -> Column:
     text, kind = F.col(f"{name}_text"), schemas.LOG[name].dataType
     if name in schemas.MONEY_COLUMNS:
         return parse_amount(text)
-    return parse_integer(text, kind) if name in _NUMBER_COLUMNS else text
+    if name in _NUMBER_COLUMNS:
+        return parse_integer(text, kind)
+    return F.when(_is_filled(name), text)
 
 
 def _if_unreadable(name: str) -> Column:
-    unreadable = F.col(f"{name}_text").isNotNull() & F.col(name).isNull()
-    return F.when(unreadable, schemas.CSV_NAMES[name])
+    return F.when(F.col(name).isNull() & _is_filled(name), schemas.CSV_NAMES[name])
 
 
 def _rejection_reason() -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyguard.session import shuffle_width
 
-# The share of rows inspected to decide how work is spread. It never affects a result.
-PLANNING_FRACTION = 0.01
+# How often a key must show in the planning sample to be hot.
+_HOT_SIGHTINGS = 50
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -21,21 +21,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def planning_sample(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` of the rows, to decide how work is spread. It never affects a result."""
+    return rows.sample(size / max(rows.count(), size), seed=0)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that alone would fill half a shuffle partition.
 
-    There cannot be more of them than twice the number of partitions.
+    There cannot be more of them than about twice the number of partitions.
     """
-    most = 2 * shuffle_width(rows.sparkSession)
-    counts = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(PLANNING_FRACTION, seed=0)
-        .rollup("key_hash")
-        .count()
-    )
-    seen = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
-    total = seen.pop(None, 0)
-    return sorted(key for key, count in seen.items() if count > 1 and count * most >= total)
+    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
+    sample = planning_sample(hashes, _HOT_SIGHTINGS * 2 * shuffle_width(rows.sparkSession))
+    frequent = sample.groupBy("key_hash").count().where(F.col("count") >= _HOT_SIGHTINGS)
+    return sorted(row["key_hash"] for row in frequent.collect())
 
 
 def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:

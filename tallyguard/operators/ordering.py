@@ -12,12 +12,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyguard.operators.lookup import PLANNING_FRACTION
+from tallyguard.operators.lookup import planning_sample
 from tallyguard.session import shuffle_width
 from tallyguard.sources.scratch import Scratch
 
 SLICE = "_slice"
 
+_SAMPLES_PER_SLICE = 20
+
 
 def _slice_count(rows: DataFrame) -> int:
     return 8 * shuffle_width(rows.sparkSession)
@@ -25,13 +27,13 @@ def _slice_count(rows: DataFrame) -> int:
 
 def slice_by_value(rows: DataFrame, column: str) -> DataFrame:
     """Slice at approximate quantiles of a numeric column without nulls or NaN."""
-    count = _slice_count(rows)
-    inspected = rows.select(column).sample(PLANNING_FRACTION, seed=0)
-    cuts = inspected.approxQuantile(column, [i / count for i in range(1, count)], 0.25 / count)
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol=SLICE)
     # Adding zero turns -0.0 into 0.0, which Spark holds equal but a binary search does not.
-    sliced = bucketizer.transform(rows.withColumn("_value", F.col(column) + 0.0))
+    valued = rows.withColumn("_value", F.col(column) + 0.0)
+    sample = planning_sample(valued.select("_value"), _SAMPLES_PER_SLICE * _slice_count(rows))
+    in_order = F.sort_array(F.collect_list("_value"))
+    cuts = sample.agg(F.filter(in_order, lambda _, place: place % _SAMPLES_PER_SLICE == 0))
+    splits = sorted({-math.inf, 0.0, *cuts.first()[0], math.inf})
+    sliced = Bucketizer(splits=splits, inputCol="_value", outputCol=SLICE).transform(valued)
     return sliced.withColumn(SLICE, F.col(SLICE).cast("int")).drop("_value")
 
 

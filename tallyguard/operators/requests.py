@@ -13,6 +13,7 @@ from tallyguard.functions.labels import normalize_type
 from tallyguard.functions.money import amount_vs_avg
 from tallyguard.functions.numbers import is_whole_cents, parse_amount, sum_or_zero
 from tallyguard.operators.lookup import lookup
+from tallyguard.sources.scratch import materialize
 
 REQUEST_FIELDS = ("sender_id", "receiver_id", "amount", "tx_type")
 
@@ -98,6 +99,13 @@ def enrich_requests(parsed: DataFrame, profiles: DataFrame) -> DataFrame:
     return enriched.withColumn("amount_vs_avg", F.when(is_valid(), ratio))
 
 
+def request_features(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The valid ones among a table of raw requests, parsed and enriched."""
+    # Planning the join looks at the senders, which must not mean parsing every body again.
+    valid = materialize(parse_requests(requests).where(is_valid()), "valid-requests")
+    return enrich_requests(valid, profiles)
+
+
 def amount_alerts(parsed: DataFrame, profiles: DataFrame, factor: float) -> DataFrame:
     """The requests of known senders whose ``amount_vs_avg`` is above ``factor``."""
     enriched = enrich_requests(parsed, profiles)

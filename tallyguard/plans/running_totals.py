@@ -19,7 +19,7 @@ _FROM_WAREHOUSE = "warehouse"
 
 _SENDER_TOTALS = schemas.struct(
     sender_id=schemas.TEXT,
-    status=schemas.TEXT,
+    was_stored=schemas.BOOL,
     sender_tx_count=schemas.LONG,
     amount_count=schemas.LONG,
     amount_sum=schemas.DOUBLE,
@@ -28,7 +28,7 @@ _SENDER_TOTALS = schemas.struct(
 _HOURLY_TOTALS = schemas.struct(
     step=schemas.LONG,
     tx_type=schemas.TEXT,
-    status=schemas.TEXT,
+    was_stored=schemas.BOOL,
     tx_count=schemas.LONG,
     volume=schemas.DOUBLE,
     fraud_count=schemas.LONG,
@@ -73,7 +73,7 @@ def merge_hourly_totals(spark: SparkSession, log_path: str, path: str) -> DataFr
 
 
 def _start(table: LoadTable, totals: DataFrame) -> None:
-    table.replace(totals.withColumn("status", F.lit("inserted")), _FROM_WAREHOUSE)
+    table.replace(totals.withColumn("was_stored", F.lit(False)), _FROM_WAREHOUSE)
 
 
 def _merge(
@@ -82,8 +82,13 @@ def _merge(
     """Upsert totals; ``status`` is ``inserted``, ``updated`` or ``untouched`` by this load."""
     touched = new.select(F.struct(*keys).alias("touched"))
     stored = table.latest(*keys).join(touched, F.struct(*keys) == F.col("touched"), "left_semi")
-    status = F.when(F.count(LOAD_NO) > 0, "updated").otherwise("inserted").alias("status")
-    changed = new.unionByName(stored, allowMissingColumns=True).groupBy(*keys).agg(status, *add_up)
-    table.append(changed, load_id)
-    outcome = F.when(table.is_before(load_id), "untouched").otherwise(F.col("status"))
-    return table.latest(*keys, as_of=load_id).withColumn("status", outcome).drop(LOAD_NO)
+    both = new.unionByName(stored, allowMissingColumns=True)
+    was_stored = (F.count(LOAD_NO) > 0).alias("was_stored")
+    table.append(both.groupBy(*keys).agg(was_stored, *add_up), load_id)
+    status = (
+        F.when(table.is_before(load_id), "untouched")
+        .when(F.col("was_stored"), "updated")
+        .otherwise("inserted")
+    )
+    merged = table.latest(*keys, as_of=load_id).withColumn("was_stored", status)
+    return merged.withColumnRenamed("was_stored", "status").drop(LOAD_NO)

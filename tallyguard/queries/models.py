@@ -135,8 +135,8 @@ def explain_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request scored as fraud, how much each predictor raised or lowered its risk."""
     log = inputs.payment_log(spark, data_dir)
     run = training.train_and_evaluate(features.log_features(log))
-    parsed = requests.parse_requests(inputs.score_requests(spark, data_dir))
-    valid = requests.enrich_requests(parsed.where(requests.is_valid()), features.log_profiles(log))
+    arrivals = inputs.score_requests(spark, data_dir)
+    valid = requests.request_features(arrivals, features.log_profiles(log))
     flagged = classifier.predict(run.model, valid).where(F.col("is_fraud") == 1)
     baseline = explain.typical_safe_payment(run.scored)
     return explain.explain_scores(materialize(flagged, "flagged-requests"), run.model, baseline)

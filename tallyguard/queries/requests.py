@@ -39,9 +39,8 @@ FROM request_fields
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's five inputs for each valid request, with sender profiles from the log."""
-    parsed = requests.parse_requests(inputs.score_requests(spark, data_dir))
     profiles = features.log_profiles(inputs.payment_log(spark, data_dir))
-    enriched = requests.enrich_requests(parsed.where(requests.is_valid()), profiles)
+    enriched = requests.request_features(inputs.score_requests(spark, data_dir), profiles)
     return enriched.select("request_id", "sender_id", "known_sender", *schemas.PREDICTORS)
 
 

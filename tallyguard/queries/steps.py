@@ -299,8 +299,7 @@ PARSE_AMOUNT_SQL = f"WITH {sql.REQUEST_FIELDS} SELECT request_id, amount FROM re
 def enrich_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid request's sender features, looked up in the warehouse's stored feature table."""
     profiles = features.feature_profiles(build_feature_table(spark, data_dir))
-    parsed = requests.parse_requests(inputs.score_requests(spark, data_dir))
-    enriched = requests.enrich_requests(parsed.where(requests.is_valid()), profiles)
+    enriched = requests.request_features(inputs.score_requests(spark, data_dir), profiles)
     return enriched.select("request_id", "sender_tx_count", "sender_avg_amount")
 
 

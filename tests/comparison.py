@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 
@@ -46,3 +47,10 @@ def _same(found: object, wanted: object) -> bool:
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return type(found) is type(wanted) and found == wanted
+
+
+def roc_area(labelled_scores: Iterable[tuple[int | None, float]]) -> float:
+    """The share of all pairs of a fraud and a safe row that the scores order rightly."""
+    rows = list(labelled_scores)
+    safe, frauds = (np.array([score for label, score in rows if label == c]) for c in (0, 1))
+    return float((np.sign(frauds[:, None] - safe).mean() + 1) / 2)
