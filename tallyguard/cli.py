@@ -171,5 +171,5 @@ def _add_stream_commands(add: Callable[..., None]) -> None:
         lambda s, a: log_files.load_arriving_logs(s, a.inbox, a.output, a.interval),
         timing,
     )
-    add("stream-warehouse inbox warehouse", "Load payments as they arrive.", feed, timing, source)
-    add("stream-score inbox profiles model output", "Score arriving requests.", score, timing, source)
+    add("stream-warehouse inbox warehouse", "Load new payments.", feed, timing, source)
+    add("stream-score inbox profiles model output", "Score new requests.", score, timing, source)

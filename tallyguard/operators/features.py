@@ -12,6 +12,7 @@ from tallyguard.functions.money import amount_vs_avg, money_sum
 from tallyguard.functions.numbers import finite, share
 from tallyguard.operators.lookup import KeySpread, lookup
 from tallyguard.operators.star import with_account_id
+from tallyguard.sources.scratch import materialize
 
 # What a missing sender id or payment type becomes in the feature table.
 MISSING_TEXT = "0"
@@ -142,6 +143,8 @@ def build_features(facts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def sender_history(facts: DataFrame, accounts: DataFrame, sender_id: str) -> DataFrame:
     """The feature rows of one sender, computed from that sender's facts alone."""
-    keys = accounts.where(F.col("account_id") == sender_id).agg(F.collect_list("account_key"))
-    own_facts = facts.where(F.col("sender_account_key").isin(keys.first()[0]))
-    return build_features(own_facts, accounts).drop("sender_id")
+    # Once stored, the sender's dimension row is known to be small, and no fact is shuffled for it.
+    sender = materialize(accounts.where(F.col("account_id") == sender_id), "sender")
+    own_facts = materialize(with_account_id(facts, sender, "sender"), "sender-facts")
+    payments = with_account_id(own_facts, accounts, "receiver")
+    return project_features(with_sender_profile(payments)).drop("sender_id")

@@ -66,7 +66,8 @@ def double_posted_payments(log: DataFrame) -> DataFrame:
     ``group_size``, which includes the first row.
     """
     names = list(schemas.CSV_NAMES)
-    hashed = log.select("row_id", F.struct(*names).alias("payment"), F.xxhash64(*names).alias("hash"))
+    payment = F.struct(*names)
+    hashed = log.select("row_id", payment.alias("payment"), F.xxhash64(*names).alias("hash"))
     # Shared hashes narrow the log down to the few rows that are then compared in full.
     shared = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     suspects = lookup(

@@ -24,7 +24,7 @@ def is_valid() -> Column:
 
 
 def body_fields(requests: DataFrame) -> DataFrame:
-    """For every delivery, each field of the body on its own, null where it is absent or unusable."""
+    """For every delivery, each field of the body, or null where it is absent or unusable."""
     body, request = F.col("body"), F.col("request")
     return (
         requests.withColumn("envelope", read_envelope(body))
@@ -118,7 +118,8 @@ def cold_start_report(parsed: DataFrame, senders: DataFrame) -> DataFrame:
     ``senders`` holds each ``sender_id`` that has a profile once.
     """
     daily = parsed.groupBy(F.to_date("received_at").alias("request_date"), "sender_id").count()
-    matched = daily.join(senders.select("sender_id", F.lit(True).alias("known")), "sender_id", "left")
+    marked = senders.select("sender_id", F.lit(True).alias("known"))
+    matched = daily.join(marked, "sender_id", "left")
     invalid, known = F.isnull("sender_id"), F.isnotnull("known")
     unknown = ~invalid & ~known
     return matched.groupBy("request_date").agg(

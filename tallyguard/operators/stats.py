@@ -118,7 +118,7 @@ def dashboard_figures(stats: DataFrame) -> DataFrame:
 
 def type_counts(totals: DataFrame) -> DataFrame:
     """The number ``n`` of payments of each non-null type."""
-    return totals.where(F.col("tx_type").isNotNull()).select("tx_type", F.col("tx_count").alias("n"))
+    return totals.dropna(subset="tx_type").select("tx_type", F.col("tx_count").alias("n"))
 
 
 def ranked_types(totals: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def full_refresh(
         "model": partial(train_model, spark, out.features, out.model, out.model_report, settings),
         "stats": partial(publish_stats, spark, out.log, out.stats),
     }
-    run = {"input": files.listing_digest(spark, csv_path), "sample": sample_size, **asdict(settings)}
+    digest = files.listing_digest(spark, csv_path)
+    run = {"input": digest, "sample_size": sample_size, **asdict(settings)}
     finished = _finished_stages(spark, out.progress, run)
     # Saved before any write, so that no earlier run's progress vouches for replaced output.
     files.write_note(spark, out.progress, {"run": run, "finished": finished})
@@ -87,7 +88,10 @@ def describe_outputs(spark: SparkSession, out: Outputs) -> DataFrame:
     """Row counts and control totals, each taken from the stored output itself."""
     star = read_warehouse(spark, out.warehouse)
     rows = F.count("*").alias("row_count")
-    totals = [money_sum("amount").alias("amount_total"), sum_or_zero("isfraud").alias("fraud_total")]
+    totals = [
+        money_sum("amount").alias("amount_total"),
+        sum_or_zero("isfraud").alias("fraud_total"),
+    ]
     split_sizes = schemas.struct(train_rows=schemas.LONG, support=schemas.LONG)
     report = read_records(spark, out.model_report, split_sizes, "model report")
     outputs = {

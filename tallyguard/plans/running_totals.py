@@ -13,6 +13,7 @@ from tallyguard import schemas
 from tallyguard.operators import features, rollups
 from tallyguard.operators.star import log_fingerprint, with_hour
 from tallyguard.sources.load_table import LOAD_NO, LoadTable
+from tallyguard.sources.scratch import scratch_space
 from tallyguard.sources.tables import read_log
 
 _FROM_WAREHOUSE = "warehouse"
@@ -42,7 +43,7 @@ def store_sender_totals(facts: DataFrame, accounts: DataFrame, path: str) -> Non
 
 
 def upsert_sender_profiles(spark: SparkSession, log_path: str, path: str) -> DataFrame:
-    """Merge a log into the stored sender totals, once, and return all profiles with a ``status``."""
+    """Merge a log into the sender totals, once, and return all profiles with a ``status``."""
     log = read_log(spark, log_path)
     merged = _merge(
         LoadTable(spark, path, _SENDER_TOTALS),
@@ -80,11 +81,13 @@ def _merge(
     table: LoadTable, new: DataFrame, keys: Sequence[str], add_up: Sequence[Column], load_id: str
 ) -> DataFrame:
     """Upsert totals; ``status`` is ``inserted``, ``updated`` or ``untouched`` by this load."""
-    touched = new.select(F.struct(*keys).alias("touched"))
-    stored = table.latest(*keys).join(touched, F.struct(*keys) == F.col("touched"), "left_semi")
-    both = new.unionByName(stored, allowMissingColumns=True)
-    was_stored = (F.count(LOAD_NO) > 0).alias("was_stored")
-    table.append(both.groupBy(*keys).agg(was_stored, *add_up), load_id)
+    if load_id not in table.load_ids():
+        with scratch_space(table.spark, "merge") as scratch:
+            new = scratch.keep(new)
+            stored = table.latest(*keys, among=new.select(*keys))
+            both = new.unionByName(stored, allowMissingColumns=True)
+            was_stored = (F.count(LOAD_NO) > 0).alias("was_stored")
+            table.append(both.groupBy(*keys).agg(was_stored, *add_up), load_id)
     status = (
         F.when(table.is_before(load_id), "untouched")
         .when(F.col("was_stored"), "updated")

@@ -19,18 +19,23 @@ from tallyguard.sources.tables import export_records, read_features
 
 
 class TrainingRun(NamedTuple):
-    """A fitted classifier, and every labelled row with its ``split`` and its score."""
+    """A fitted classifier, and every labelled row with its ``split``."""
 
     model: PipelineModel
-    scored: DataFrame
+    rows: DataFrame
+
+    @property
+    def scored(self) -> DataFrame:
+        """The rows with their ``risk_score`` and ``is_fraud``."""
+        return predict(self.model, self.rows)
 
     def held_out(self) -> DataFrame:
         """The scored rows that the fit did not see."""
         return self.scored.where(F.col("split") == "test")
 
     def report(self) -> DataFrame:
-        """Each class's held-out confusion counts, precision, recall and F1, and its ``train_rows``."""
-        safe, fraud = class_sizes(self.scored.where(F.col("split") == "train"))
+        """Per class, ``train_rows`` and the held-out confusion counts, precision, recall and F1."""
+        safe, fraud = class_sizes(self.rows.where(F.col("split") == "train"))
         is_safe = F.col("class_name") == schemas.CLASS_NAMES[0]
         train_rows = F.when(is_safe, safe).otherwise(fraud).cast("long")
         return class_outcomes(self.held_out()).withColumn("train_rows", train_rows)
@@ -44,7 +49,7 @@ def train_and_evaluate(
     labelled = materialize(labelled_rows(features).drop("sender_id"), "labelled-features")
     split = stratified_split(labelled, seed=settings.seed)
     model = train_classifier(split.where(F.col("split") == "train"), settings)
-    return TrainingRun(model, predict(model, split))
+    return TrainingRun(model, split)
 
 
 def train_model(
@@ -54,9 +59,13 @@ def train_model(
     report_path: str,
     settings: BoostingSettings = DEFAULT_BOOSTING,
 ) -> TrainingRun:
-    """Train on the stored feature table, and replace the saved model and its JSON report."""
-    run = train_and_evaluate(read_features(spark, features_path), settings)
-    save_model(run.model, model_path)
+    """Train on the stored feature table, and replace the saved model and its JSON report.
+
+    Report and scores come from the model as loaded again, which is the one that scoring will use.
+    """
+    fitted = train_and_evaluate(read_features(spark, features_path), settings)
+    save_model(fitted.model, model_path)
+    run = TrainingRun(load_model(spark, model_path), fitted.rows)
     export_records(run.report(), report_path)
     return run
 

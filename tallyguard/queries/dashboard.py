@@ -169,7 +169,8 @@ WITH {sql.NAMED_FACTS}, receivers AS (
         count(DISTINCT sender_id) FILTER (isfraud = 1) AS victim_count, count(*) AS tx_count
     FROM named_facts WHERE receiver_id IS NOT NULL GROUP BY receiver_id HAVING fraud_count > 0
 )
-SELECT *, (row_number() OVER (ORDER BY fraud_volume DESC, receiver_id) - 1)::INTEGER AS list_position
+SELECT *,
+    (row_number() OVER (ORDER BY fraud_volume DESC, receiver_id) - 1)::INTEGER AS list_position
 FROM receivers QUALIFY list_position < 100
 """
 

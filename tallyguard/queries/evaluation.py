@@ -21,7 +21,8 @@ def risk_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RISK_VERDICTS_SQL = """
 WITH scores AS (
-    SELECT DISTINCT transaction_id, CASE WHEN risk_score BETWEEN 0 AND 1 THEN risk_score END AS score
+    SELECT DISTINCT transaction_id,
+        CASE WHEN risk_score BETWEEN 0 AND 1 THEN risk_score END AS score
     FROM past_scores
 )
 SELECT transaction_id, (score > 0.5)::INTEGER AS is_fraud,

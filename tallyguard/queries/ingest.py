@@ -12,8 +12,8 @@ _FIELD = '"(?:[^"]|"")*"|[^",][^,]*|'
 
 CHECKED_LINES = rf"""stripped AS (
     SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
-        regexp_replace(line_text, CASE WHEN is_header THEN '^\x{{FEFF}}|\r$' ELSE '\r$' END, '', 'g')
-            AS line
+        CASE WHEN is_header THEN '^\x{{FEFF}}|\r$' ELSE '\r$' END AS ignored,
+        regexp_replace(line_text, ignored, '', 'g') AS line
     FROM log_lines
 ), split AS (
     SELECT *, CASE WHEN regexp_full_match(line || ',', '(({_FIELD}),)*') THEN [

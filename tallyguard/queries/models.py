@@ -138,5 +138,5 @@ def explain_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = inputs.score_requests(spark, data_dir)
     valid = requests.request_features(arrivals, features.log_profiles(log))
     flagged = classifier.predict(run.model, valid).where(F.col("is_fraud") == 1)
-    baseline = explain.typical_safe_payment(run.scored)
+    baseline = explain.typical_safe_payment(run.rows)
     return explain.explain_scores(materialize(flagged, "flagged-requests"), run.model, baseline)

@@ -65,7 +65,8 @@ DECIMAL_NUMBER = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
 
 REQUEST_FIELDS = f"""request_objects AS (
     SELECT DISTINCT request_id, received_at,
-        CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc
+        CASE WHEN NOT json_valid(body) THEN NULL
+            WHEN json_type(body) = 'OBJECT' THEN body END AS doc
     FROM score_requests
 ), request_fields AS (
     SELECT request_id, received_at, doc, doc ->> '$.sender_id' AS sender_id,

@@ -56,7 +56,7 @@ class LoadTable:
         return max((highest[name] + 1 for name in columns if name in highest), default=0)
 
     def read(self, as_of: str | None = None) -> DataFrame:
-        """The rows of all finished loads, or of those up to the load ``as_of``, with ``load_no``."""
+        """The rows of all finished loads, or of those up to ``as_of``, with ``load_no``."""
         schema = StructType([*self.schema, *schemas.struct(load_no=schemas.INT)])
         finished = len(self._markers()) if as_of is None else self.load_ids().index(as_of) + 1
         if not finished:
@@ -64,11 +64,20 @@ class LoadTable:
             return self.spark.range(1).select(*nulls).where(F.lit(False))
         return self.spark.read.schema(schema).parquet(self.path).where(F.col(LOAD_NO) < finished)
 
-    def latest(self, *keys: str, as_of: str | None = None) -> DataFrame:
-        """Read the loads as upserts: for each key, its row in the last load that has one."""
+    def latest(
+        self, *keys: str, as_of: str | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """Read the loads as upserts: for each key, its row in the last load that has one.
+
+        With ``among``, a table of some key columns, only matching rows are read and shuffled.
+        """
+        rows = self.read(as_of)
+        if among is not None:
+            key = F.struct(*among.columns)
+            rows = rows.join(among.select(key.alias("_key")), key == F.col("_key"), "left_semi")
         values = [LOAD_NO, *(name for name in self.schema.names if name not in keys)]
         newest = (F.max_by(name, LOAD_NO).alias(name) for name in values)
-        return self.read(as_of).groupBy(*keys).agg(*newest).select(*self.schema.names, LOAD_NO)
+        return rows.groupBy(*keys).agg(*newest).select(*self.schema.names, LOAD_NO)
 
     def replace(self, rows: DataFrame, load_id: str) -> None:
         """Make ``rows`` the table's only load."""

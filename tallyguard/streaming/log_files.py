@@ -1,6 +1,5 @@
 """Streaming job: load each CSV log that arrives in a folder exactly once."""
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from tallyguard.sources import files
 from tallyguard.sources.csv_logs import read_csv_lines
 from tallyguard.sources.load_table import LoadTable
 from tallyguard.sources.scratch import scratch_space
-from tallyguard.streaming.runner import for_each_batch
+from tallyguard.streaming.runner import FILES_PER_BATCH, for_each_batch
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
@@ -50,7 +49,7 @@ def load_arriving_logs(
     watched: str,
     folder: str,
     interval: str | None = None,
-    files_per_batch: int = 1000,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Load the CSV files that are moved, whole, into ``watched``.
 
@@ -72,8 +71,10 @@ def load_arriving_logs(
                 first_id = tables.log.row_count()
                 tables.log.append(log_parsing.accepted_rows(checked, scratch, first_id), load_id)
 
-            rejected = log_parsing.rejected_lines(checked)
-            run_together(spark, store_accepted, partial(tables.quarantine.append, rejected, load_id))
+            def store_rejected() -> None:
+                tables.quarantine.append(log_parsing.rejected_lines(checked), load_id)
+
+            run_together(spark, store_accepted, store_rejected)
             tables.report.append(log_parsing.load_report(lines, checked), load_id)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)

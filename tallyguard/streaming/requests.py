@@ -162,8 +162,8 @@ def track_bursts(requests: DataFrame, folder: str, interval: str | None = None)
 
     def store(changed: DataFrame, load_id: str) -> None:
         slot_table.append(changed, load_id)
-        slots = slot_table.latest("sender_id", "slot_start", as_of=load_id)
-        touched = slots.join(changed.select("sender_id"), "sender_id", "left_semi")
+        senders = changed.select("sender_id").distinct()
+        touched = slot_table.latest("sender_id", "slot_start", as_of=load_id, among=senders)
         burst_table.append(bursts.chain_slots(touched), load_id)
 
     slots = bursts.request_slots(parse_requests(requests))

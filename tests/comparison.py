@@ -19,7 +19,9 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, whole: bool = True) -> None:
+def assert_matches_sql(
+    result: DataFrame, statement: str, data_dir: str, whole: bool = True
+) -> None:
     """Compare in any order; unless ``whole``, only on the columns that the statement has."""
     columns, expected = run_sql(statement, data_dir)
     if whole:

@@ -48,7 +48,8 @@ def large_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables full of nulls, infinities, copies, hot keys and broken keys."""
-    return sample_data.write_folder(tmp_path_factory.mktemp("awkward"), sample_data.awkward_tables())
+    folder = tmp_path_factory.mktemp("awkward")
+    return sample_data.write_folder(folder, sample_data.awkward_tables())
 
 
 @pytest.fixture(scope="session")

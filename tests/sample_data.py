@@ -42,7 +42,8 @@ WORKED_EXAMPLE = [
     (2, "DEBIT", 149.0, "C4", 150.0, 1.0, "C4", 1.0, 150.0, 0),
 ]
 
-ODD_IDS = [None, "", "0", "c1", " C1", "C1 ", 'C1,"old"', "Ｃ1", "C1\n", "C\r\n1", "C\\1", "C" * 3000]
+LONG_ID = "C" * 3000
+ODD_IDS = [None, "", "0", "c1", " C1", "C1 ", 'C1,"old"', "Ｃ1", "C1\n", "C\r\n1", "C\\1", LONG_ID]
 ODD_TYPES = [None, "", "0", "transfer", "CASH_OUT ", "DÉBIT", "ｘ", "\N{MONEY BAG}"]
 ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, -250.5]
 
@@ -132,7 +133,8 @@ def _awkward_payments(draw: random.Random, count: int) -> list[dict]:
 
 
 def _awkward_warehouse(draw: random.Random) -> dict[str, list]:
-    ids = [DEFAULT_SENDER, *(f"C{n}" for n in range(60, 120)), *ODD_IDS, None, "C60", DEFAULT_SENDER]
+    ids = [DEFAULT_SENDER, *(f"C{n}" for n in range(60, 120)), *ODD_IDS]
+    ids += [None, "C60", DEFAULT_SENDER]
     steps = [None, None, -1, 5, *range(50)]
     hours = [(key, step, step and step % 24) for key, step in enumerate(steps)] + [(54, 70, 3)]
 
@@ -170,7 +172,8 @@ def _csv_line(values: Iterable, quoting: int) -> str:
 
 def _awkward_lines(draw: random.Random) -> list[tuple]:
     lines = []
-    for name, size in {"b.csv": 250, "a.csv": 40, "B.csv": 40, "é.csv": 20, "short": 5, "no": 0}.items():
+    sizes = {"b.csv": 250, "a.csv": 40, "B.csv": 40, "é.csv": 20, "short": 5, "no": 0}
+    for name, size in sizes.items():
         columns = draw.sample(list(schemas.CSV_NAMES), 9 if name == "short" else 10)
         quoting, ending = draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), draw.choice(["", "\r"])
         header = _csv_line([*map(schemas.CSV_NAMES.get, columns), "memo"], quoting)

@@ -20,7 +20,7 @@ from tallyguard.plans import scoring, training
 from tallyguard.plans.refresh import Outputs
 from tallyguard.queries import inputs, models, streams
 from tallyguard.queries.requests import REQUEST_FEATURES_SQL
-from tallyguard.sources.models import load_model
+from tallyguard.sources.models import load_model, save_model
 from tallyguard.sources.tables import write_features
 from tests.comparison import assert_matches_sql, assert_same_rows, roc_area
 from tests.sample_data import frame, read_rows, request, worked_log
@@ -58,9 +58,12 @@ def test_default_ensemble(run):
     assert (len(trees.treeWeights), trees.getMaxDepth(), trees.getStepSize()) == (100, 6, 0.3)
 
 
-def test_the_reloaded_model_gives_the_same_scores(spark, run, out):
-    again = predict(load_model(spark, out.model), run.scored.drop("risk_score", "is_fraud"))
-    assert sorted(again.collect()) == sorted(run.scored.collect())
+def test_the_reloaded_model_gives_the_same_scores(spark, awkward_dir, tmp_path):
+    features = log_features(inputs.payment_log(spark, awkward_dir))
+    fitted = training.train_and_evaluate(features, BoostingSettings(trees=5))
+    save_model(fitted.model, str(tmp_path / "model"))
+    again = predict(load_model(spark, str(tmp_path / "model")), fitted.rows)
+    assert sorted(again.collect()) == sorted(fitted.scored.collect())
 
 
 def test_amount_matters_most(spark, run):
@@ -89,7 +92,7 @@ def test_odd_requests_are_scored_and_bad_ones_answered(spark, run):
 
 def test_contributions_are_the_mean_over_all_orders(spark, run):
     actual = dict(zip(schemas.PREDICTORS, ("TRANSFER", 300_000.0, 2, 160_000.0, 1.9)))
-    baseline = explain.typical_safe_payment(run.scored)
+    baseline = explain.typical_safe_payment(run.rows)
     blends = list(product(*((baseline[name], actual[name]) for name in schemas.PREDICTORS)))
     scored = predict(run.model, frame(spark, PREDICTORS, blends)).collect()
     risk = {row[:5]: row.risk_score for row in scored}
@@ -144,7 +147,7 @@ def test_every_flagged_request_is_fully_explained(spark, small_dir, short_boosti
 
 
 def test_a_model_of_the_warehouse_finds_fraud_in_a_new_log(spark, medium_dir, short_boosting):
-    scores = {row.row_id: row.risk_score for row in models.score_new_log(spark, medium_dir).collect()}
+    scores = dict(models.score_new_log(spark, medium_dir).select("row_id", "risk_score").collect())
     log = read_rows(medium_dir, "payment_log")
     assert len(scores) == len(log)
     assert roc_area((row["isfraud"], scores[row["row_id"]]) for row in log) > 0.85

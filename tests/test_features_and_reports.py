@@ -74,7 +74,8 @@ def test_the_statistics_are_one_nested_json_document(spark, tmp_path):
 @pytest.mark.parametrize("amounts, shown", [([0.246, 2.246], 3), ([-2.5], -2), ([0.1, 0.39], 0)])
 def test_the_volume_is_booked_to_the_cent_and_halves_go_upward(spark, tmp_path, amounts, shown):
     log = [payment(number, "C1", "M", amount=amount) for number, amount in enumerate(amounts)]
-    reports.publish_stats(spark, write_rows(tmp_path / "log", schemas.LOG, log), f"{tmp_path}/stats")
+    log_path = write_rows(tmp_path / "log", schemas.LOG, log)
+    reports.publish_stats(spark, log_path, f"{tmp_path}/stats")
     figures = reports.dashboard(spark, f"{tmp_path}/stats")
     assert figures.where("caption = 'total_volume'").first().figure == shown
 

@@ -20,8 +20,11 @@ def values():
     """Ids with wide gaps and beyond a double's precision; one value in a third of the rows."""
     draw = random.Random(1)
     ids = [*range(-500, 500), *range(2**62, 2**62 + 50), *draw.sample(range(10**6, 10**12), 2000)]
-    pick = [lambda: 5.0, lambda: draw.gauss(0, 100), lambda: draw.choice([0.0, -0.0, draw.random()])]
-    return [(i, draw.choice("aab"), draw.choice(pick)()) for i in draw.sample(ids, len(ids))]
+
+    def value():
+        return draw.choice([5.0, draw.gauss(0, 100), draw.choice([0.0, -0.0, draw.random()])])
+
+    return [(i, draw.choice("aab"), value()) for i in draw.sample(ids, len(ids))]
 
 
 @pytest.fixture

@@ -22,9 +22,9 @@ def write_csv(path):
 def test_a_restart_resumes_and_new_input_starts_over(spark, tmp_path, caplog):
     def run():
         caplog.clear()
-        result = refresh.full_refresh(spark, f"{tmp_path}/csv", f"{tmp_path}/out", settings=SETTINGS)
+        rows = refresh.full_refresh(spark, f"{tmp_path}/csv", f"{tmp_path}/out", settings=SETTINGS)
         stages = [line.split()[-1] for line in caplog.messages if line.startswith("Running")]
-        return sorted(result.collect()), stages
+        return sorted(rows.collect()), stages
 
     def stop_halfway(*_):
         (tmp_path / "out" / "model").mkdir()
