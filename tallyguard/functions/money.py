@@ -1,4 +1,4 @@
-"""Sums, means and ratios of amounts. NaN and infinite amounts count as missing throughout."""
+"""Sums, rounding and ratios of amounts. NaN and infinite amounts count as missing throughout."""
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -23,11 +23,6 @@ def money_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
     return F.coalesce(whole / 100 + remainder, F.lit(0.0))
 
 
-def money_mean(amount: Column | str) -> Column:
-    """Aggregate: the mean of the finite amounts, null if there are none."""
-    return F.try_divide(money_sum(amount), F.count(finite(amount)))
-
-
 def to_cent(amount: Column | str) -> Column:
     """The amount to the nearest cent. Amounts in whole cents bypass decimal rounding."""
     amount = finite(amount)

@@ -1,8 +1,9 @@
-"""Turning one wide row into several narrow ones."""
+"""Putting a result together from rows that are spelled out one by one."""
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,3 +15,8 @@ def record(**fields: object) -> Column:
 def as_rows(records: Iterable[Column]) -> Column:
     """Generator for ``select``: one output row per record, one column per field."""
     return F.inline(F.array(*records))
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, matched by column name; a column that a table lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -1,4 +1,4 @@
-"""Steps shared by the algorithms that contract an undirected graph.
+"""Steps shared by the algorithms that merge the nodes of an undirected graph.
 
 A link is a row ``node, other``. A grouping is a table ``node, group`` with each node once.
 """

@@ -4,7 +4,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyguard.errors import UnusableInputError
+from tallyguard.functions.records import as_rows, record
 from tallyguard.operators.evaluation import score_tally
 from tallyguard.sources.scratch import scratch_space
 
@@ -24,5 +24,7 @@ def fit_calibration(scored: DataFrame) -> IsotonicRegressionModel:
     with scratch_space(scored.sparkSession, "calibration") as scratch:
         tally, points = scratch.keep_measured(score_tally(scored), F.count("*"))
         if not points:
-            raise UnusableInputError("Calibration needs at least one labelled score")
+            # With nothing to learn from, the mapping leaves every score as it is.
+            ends = (record(risk_score=end, frauds=end, payments=1) for end in (0.0, 1.0))
+            tally = scored.sparkSession.range(1).select(as_rows(ends))
         return regression.fit(tally.withColumn("fraud_share", F.col("frauds") / F.col("payments")))

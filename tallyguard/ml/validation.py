@@ -2,13 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyguard.ml.classifier import DEFAULT_BOOSTING, BoostingSettings, predict, train_classifier
+from tallyguard.functions.records import union_all
+from tallyguard.ml.classifier import (
+    DEFAULT_BOOSTING,
+    BoostingSettings,
+    predict,
+    train_classifier,
+    train_classifiers,
+)
 from tallyguard.ml.splits import labelled_rows, stratified_folds
 from tallyguard.operators.evaluation import ranking_metrics
 from tallyguard.operators.history import point_in_time_features
@@ -32,14 +39,16 @@ def cross_validate(
     """
     folded = stratified_folds(labelled, folds)
 
-    def held_out_scores(number: int, fold: int) -> DataFrame:
-        model = train_classifier(folded.where(F.col("fold") != fold), candidates[number])
-        scored = predict(model, folded.where(F.col("fold") == fold))
-        return scored.select(F.lit(number).alias("candidate_no"), "fold", "isfraud", "risk_score")
+    def held_out_scores(fold: int) -> DataFrame:
+        models = train_classifiers(folded.where(F.col("fold") != fold), candidates)
+        held_out = folded.where(F.col("fold") == fold)
+        return union_all(
+            predict(model, held_out).withColumn("candidate_no", F.lit(number))
+            for number, model in enumerate(models)
+        )
 
-    fits = product(range(len(candidates)), range(folds))
-    scores = run_together(labelled.sparkSession, *(partial(held_out_scores, *fit) for fit in fits))
-    all_scores = reduce(lambda left, right: left.union(right), scores)
+    fits = (partial(held_out_scores, fold) for fold in range(folds))
+    all_scores = union_all(run_together(labelled.sparkSession, *fits))
     number = F.col("candidate_no")
     summary = (
         ranking_metrics(all_scores, ["candidate_no", "fold"])

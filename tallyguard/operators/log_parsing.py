@@ -1,6 +1,6 @@
 """From the lines of CSV logs to typed payments and rejected lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard import schemas
@@ -9,12 +9,7 @@ from tallyguard.functions.labels import labelled_fraud
 from tallyguard.functions.money import money_sum
 from tallyguard.functions.numbers import parse_amount, parse_integer
 from tallyguard.operators.lookup import lookup
-from tallyguard.operators.ordering import (
-    number_rows,
-    running_counts,
-    slice_by_range,
-    slice_by_value,
-)
+from tallyguard.operators.ordering import SLICE, running_counts, slice_by_range, slice_by_value
 from tallyguard.sources.scratch import Scratch
 
 _NUMBER_COLUMNS = ("step", *schemas.MONEY_COLUMNS, "isfraud")
@@ -55,22 +50,20 @@ def check_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def accepted_rows(checked: DataFrame, scratch: Scratch, first_id: int = 0) -> DataFrame:
-    """The accepted lines, with ``row_id`` counting from ``first_id`` by file name and line."""
-    accepted = checked.where(F.col("reason").isNull())
-    sizes = slice_by_range(accepted.groupBy("file_name").count(), "file_name", scratch)
-    starts = running_counts(sizes, ["file_name"], ["count"]).select(
-        "file_name", (F.col("count_so_far") - F.col("count")).alias("file_start")
-    )
-    placed = lookup(accepted, scratch.keep(starts), "file_name", salt_by="line_no")
-    numbered = number_rows(
-        slice_by_value(placed, "line_no"),
-        ["line_no"],
-        "row_id",
-        start=first_id,
-        group_by=["file_name"],
+    """The accepted lines, with ``row_id`` counting from ``first_id`` by file name and line.
+
+    Files are cut into pieces by line number. Only the pieces' sizes are put in order, and a line
+    is numbered within its piece.
+    """
+    accepted = slice_by_value(checked.where(F.col("reason").isNull()), "line_no")
+    pieces = accepted.withColumn("piece", F.struct("file_name", SLICE))
+    sizes = slice_by_range(pieces.groupBy("piece").count(), "piece", scratch)
+    starts = running_counts(sizes, ["piece"], ["count"]).select(
+        "piece", (F.col("count_so_far") - F.col("count") + first_id).alias("start")
     )
-    shifted = numbered.withColumn("row_id", F.col("row_id") + F.col("file_start"))
-    return shifted.select(*schemas.INGESTED_LOG.names)
+    place = F.row_number().over(Window.partitionBy("piece").orderBy("line_no")) - 1
+    numbered = pieces.join(starts, "piece").withColumn("row_id", F.col("start") + place)
+    return numbered.select(*schemas.INGESTED_LOG.names)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, fields
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyguard import schemas
 from tallyguard.functions.money import money_sum
 from tallyguard.functions.numbers import sum_or_zero
+from tallyguard.functions.records import union_all
 from tallyguard.ml.classifier import DEFAULT_BOOSTING, BoostingSettings
 from tallyguard.plans.features import build_feature_table, build_profile_table
 from tallyguard.plans.ingest import ingest_logs
@@ -108,7 +109,7 @@ def describe_outputs(spark: SparkSession, out: Outputs) -> DataFrame:
         ),
     }
     named = (row.select(F.lit(name).alias("output_name"), "*") for name, row in outputs.items())
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+    return union_all(named)
 
 
 def _finished_stages(spark: SparkSession, path: str, run: dict) -> list[str]:

@@ -13,7 +13,7 @@ from tallyguard.ml.classifier import DEFAULT_BOOSTING, BoostingSettings, predict
 from tallyguard.ml.splits import class_sizes, labelled_rows, stratified_split
 from tallyguard.ml.validation import CANDIDATES, cross_validate
 from tallyguard.operators.evaluation import class_outcomes
-from tallyguard.sources.models import load_calibration, save_model
+from tallyguard.sources.models import load_calibration, load_model, save_model
 from tallyguard.sources.scratch import materialize
 from tallyguard.sources.tables import export_records, read_features
 

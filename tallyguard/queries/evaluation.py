@@ -1,4 +1,4 @@
-"""Queries that judge the stored risk scores against the stored labels."""
+"""Queries that measure the stored risk scores against the stored labels."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyguard import schemas
+from tallyguard.errors import MissingInputError
 from tallyguard.sources import files
 from tallyguard.sources.scratch import Scratch
 from tallyguard.sources.tables import read_table
@@ -36,6 +37,8 @@ def read_csv_lines(
     """
     literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
     text = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
+    if not text.inputFiles():
+        raise MissingInputError(f"There is no CSV log in {folder}")
     # Scan positions depend on how Spark divides the files, so they are taken once and stored.
     scanned = scratch.keep(
         text.select(

@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyguard.errors import JobError
+from tallyguard.session import is_local
 from tallyguard.sources import files
 from tallyguard.sources.tables import write_measured, write_table
 
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise JobError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyguard-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)

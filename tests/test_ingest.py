@@ -88,6 +88,8 @@ def test_file_order_survives_reading_in_many_blocks(spark, tmp_path):
     assert {row.step - row.line_no for row in rows if row.file_name == "2.csv"} == {8}
 
 
-def test_missing_input_stops_the_job(spark, tmp_path):
+@pytest.mark.parametrize("folder", ["absent", "empty"])
+def test_missing_input_stops_the_job(spark, tmp_path, folder):
+    (tmp_path / "empty").mkdir()
     with pytest.raises(MissingInputError, match="CSV log"):
-        ingest_logs(spark, str(tmp_path / "none"), str(tmp_path / "log"), str(tmp_path / "bad"))
+        ingest_logs(spark, str(tmp_path / folder), str(tmp_path / "log"), str(tmp_path / "bad"))

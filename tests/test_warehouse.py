@@ -77,6 +77,10 @@ def test_a_stopped_append_is_invisible_and_completes_once(spark, awkward_dir, pa
     assert_matches_sql(shown, expected, awkward_dir, whole=False)
     merged = read_warehouse(spark, path)
     assert all(old.exceptAll(new).isEmpty() for old, new in zip(stored, merged))
+    lowest = stored.accounts.groupBy("account_id").min("account_key")
+    new_facts = stored_payments(spark, path).join(stored.facts, "transaction_id", "left_anti")
+    reused = new_facts.join(lowest, new_facts.sender_id.eqNullSafe(lowest.account_id)).collect()
+    assert reused and all(row.sender_account_key == row["min(account_key)"] for row in reused)
     added = [row.account_id for row in merged.accounts.exceptAll(stored.accounts).collect()]
     assert len(added) == len(set(added) - {row.account_id for row in stored.accounts.collect()})
 
@@ -97,7 +101,7 @@ def test_merged_accounts_continue_the_keys(spark, awkward_dir, path):
 
 def test_totals_count_each_log_once(spark, empty_dir, tmp_path):
     first = write_rows(tmp_path / "1", schemas.LOG, [payment(1, "A", "M"), payment(2, "B", "M")])
-    later = [payment(3, "A", "M", amount=30.0, isfraud=1), payment(4, "C", "M", amount=None, step=2)]
+    later = [payment(3, "A", "M", amount=30, isfraud=1), payment(4, "C", "M", amount=None, step=2)]
     second = write_rows(tmp_path / "2", schemas.LOG, later)
     accounts, hours, facts = read_warehouse(spark, empty_dir)
     senders, hourly = str(tmp_path / "senders"), str(tmp_path / "hourly")
