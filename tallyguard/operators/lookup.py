@@ -68,9 +68,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per key.
 
-    A small table is broadcast. If instead the rows are few, their keys are broadcast to cut the
-    table down before it is shuffled. Otherwise the rows of each hot key are dealt out over all
-    partitions, and its table row is copied to meet them.
+    A small table is broadcast. If instead the rows are few, they are broadcast, or at least their
+    keys, to cut the table down before it is shuffled. Otherwise the rows of each hot key are dealt
+    out over all partitions, and its table row is copied to meet them.
 
     Args:
         on: Key columns, with the same names and types on both sides.
@@ -90,8 +90,11 @@ def lookup(
     spread = spread or KeySpread(rows)
     if fits_broadcast(table):
         table = F.broadcast(table)
-    elif fits_broadcast(wanted := spread.rows.select(*keys)) and fits_broadcast(spread.rows):
-        table = table.join(F.broadcast(wanted), match, "left_semi")
+    elif fits_broadcast(spread.rows):
+        if how == "inner":
+            rows = F.broadcast(rows)
+        else:
+            table = table.join(F.broadcast(spread.rows.select(*keys)), match, "left_semi")
     elif hot := spread.hot(*keys):
         salts = 4 * shuffle_width(rows.sparkSession)
         salt = F.when(is_hot(keys, hot), F.pmod(F.hash(salt_by), F.lit(salts))).otherwise(0)

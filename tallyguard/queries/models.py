@@ -84,9 +84,11 @@ FROM log_features, learned
 """
 
 
-def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_fraud_model(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
     """Store the log's features, train and save the classifier on them, and score every row."""
-    out = Outputs.under(new_folder(spark, "training"))
+    out = Outputs.under(output_folder or new_folder(spark, "training"))
     write_features(_log_features(spark, data_dir), out.features)
     run = training.train_model(spark, out.features, out.model, out.model_report)
     return _by_row_id(run.scored, "isfraud", "split", "risk_score", "is_fraud")

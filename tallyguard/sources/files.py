@@ -2,24 +2,26 @@
 
 import hashlib
 import json
+import os
+import re
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from tallyguard.errors import MissingInputError
+from tallyguard.errors import JobError, MissingInputError
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of ``path``, and the path qualified for it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
     system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return system, system.makeQualified(location)
 
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside ``folder``."""
-    return "/".join([folder.rstrip("/"), *names])
+    return "/".join([os.fspath(folder).rstrip("/"), *names])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -46,6 +48,16 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def require_replaceable(spark: SparkSession, path: str, own_names: str) -> None:
+    """Stop if ``path`` holds anything but an earlier output, so that a typo cannot wipe it.
+
+    ``own_names`` is a pattern for the entries of such an output, apart from its markers.
+    """
+    for name in visible_names(spark, path):
+        if not name.startswith("_") and not re.fullmatch(own_names, name):
+            raise JobError(f"Refusing to replace {path}, which holds {name}")
+
+
 def folder_path(spark: SparkSession, path: str) -> str:
     """The absolute path, without scheme or host, of a folder or of the folder that a file is in."""
     system, location = locate(spark, path)

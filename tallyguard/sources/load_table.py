@@ -81,6 +81,7 @@ class LoadTable:
 
     def replace(self, rows: DataFrame, load_id: str) -> None:
         """Make ``rows`` the table's only load."""
+        files.require_replaceable(self.spark, self.path, rf"{LOAD_NO}=\d+")
         measured, observation = self._measured(rows)
         writer = measured.withColumn(LOAD_NO, F.lit(0)).write.partitionBy(LOAD_NO)
         writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")

@@ -10,6 +10,7 @@ from tallyguard.sources import files
 
 def save_model(model: MLWritable, path: str) -> None:
     """Replace the model at ``path``. A classifier is saved together with its encoder."""
+    files.require_replaceable(SparkSession.active(), path, "metadata|stages|data")
     model.write().overwrite().save(path)
 
 

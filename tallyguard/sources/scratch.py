@@ -12,12 +12,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyguard.errors import JobError
 from tallyguard.session import is_local
 from tallyguard.sources import files
-from tallyguard.sources.tables import write_measured, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,7 +42,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table, which stays for later readers."""
-    return write_table(rows, new_folder(rows.sparkSession, label))
+    return _store(rows, new_folder(rows.sparkSession, label))
+
+
+def _store(rows: DataFrame, new_path: str) -> DataFrame:
+    rows.write.parquet(new_path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_path)
 
 
 @dataclass(frozen=True)
@@ -54,15 +58,13 @@ class Scratch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and cut their lineage."""
-        return write_table(rows, self._new_path())
+        return _store(rows, files.child(self.folder, uuid.uuid4().hex))
 
     def keep_measured(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
         """Like :meth:`keep`, and also take one aggregate during the same pass."""
-        stored, measures = write_measured(rows, self._new_path(), value=aggregate)
-        return stored, measures["value"]
-
-    def _new_path(self) -> str:
-        return files.child(self.folder, uuid.uuid4().hex)
+        observation = Observation()
+        stored = self.keep(rows.observe(observation, aggregate.alias("value")))
+        return stored, observation.get["value"]
 
 
 @contextmanager

@@ -1,8 +1,6 @@
 """Parquet, CSV and JSON tables, bound to declared schemas by column name."""
 
-from typing import Any
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,21 +46,14 @@ def read_profiles(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
+    files.require_replaceable(rows.sparkSession, path, r"part-.*\.parquet")
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_measured(
-    rows: DataFrame, path: str, **aggregates: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`write_table`, and also take the given aggregates during the same pass."""
-    observation = Observation()
-    measured = rows.observe(observation, *(c.alias(name) for name, c in aggregates.items()))
-    return write_table(measured, path), observation.get
-
-
 def write_features(features: DataFrame, path: str) -> None:
     """Replace the feature table, which is kept as headered CSV for use outside Spark."""
+    files.require_replaceable(features.sparkSession, path, r"part-.*\.csv")
     columns = features.select(*schemas.FEATURES.names)
     columns.write.options(**_LOSSLESS_CSV).csv(path, mode="overwrite")
 
@@ -78,6 +69,7 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 
 def export_records(rows: DataFrame, path: str) -> DataFrame:
     """Replace a folder of JSON records, one object per line, and return it as stored."""
+    files.require_replaceable(rows.sparkSession, path, r"part-.*\.json")
     rows.write.json(path, mode="overwrite", ignoreNullFields=False)
     return read_records(rows.sparkSession, path, rows.schema, "export")
 

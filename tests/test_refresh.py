@@ -83,3 +83,11 @@ def test_the_commands_lead_from_a_csv_file_to_scores(spark, tmp_path, capsys):
 def test_a_missing_input_is_one_line_and_a_failure_status(spark, tmp_path, capsys):
     assert cli.main(["refresh", f"{tmp_path}/none", f"{tmp_path}/out"]) == 1
     assert capsys.readouterr().err == f"error: The CSV log is missing: {tmp_path}/none\n"
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, capsys):
+    log_path = write_rows(tmp_path / "log.parquet", schemas.LOG, worked_log())
+    for target in (str(tmp_path), log_path):
+        assert cli.main(["stats", log_path, target]) == 1
+        assert "Refusing to replace" in capsys.readouterr().err
+    assert spark.read.parquet(log_path).count() == 8
