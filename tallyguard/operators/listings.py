@@ -20,8 +20,8 @@ from tallyguard.operators.star import denormalize, with_hour
 from tallyguard.sources.scratch import materialize
 from tallyguard.sources.warehouse import Star
 
-# How many candidates a top list first takes for each of its places.
-_SHORTLIST_FACTOR = 10
+# How many more candidates than places a top list starts with.
+_SPARE_CANDIDATES = 100
 
 
 def _top_with_ids(
@@ -33,23 +33,16 @@ def _top_with_ids(
 ) -> DataFrame:
     """The first ``count`` facts of each group, with their ids and ``list_position``.
 
-    Spark applies the limit inside every task before it shuffles. Where looking up ids would take
-    a shuffle, only a shortlist is looked up; if too many of its facts turn out to be orphans,
-    all facts are.
+    Where looking up ids would take a shuffle, only a shortlist is looked up. If too many of its
+    facts turn out to be orphans, all facts are.
     """
-    place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
-
-    def top(rows: DataFrame, size: int) -> DataFrame:
-        return rows.withColumn("place", place).where(F.col("place") <= size)
-
     if not fits_broadcast(accounts):
-        size = count * _SHORTLIST_FACTOR
-        shortlist = materialize(top(facts, size).drop("place"), "shortlist")
+        candidates = first_rows(facts, count + _SPARE_CANDIDATES, order_by, group_by)
+        shortlist = materialize(candidates, "shortlist")
         orphans = shortlist.join(denormalize(shortlist, accounts), "transaction_id", "left_anti")
-        if orphans.groupBy(*group_by).count().where(F.col("count") > size - count).isEmpty():
+        if orphans.groupBy(*group_by).count().where(F.col("count") > _SPARE_CANDIDATES).isEmpty():
             facts = shortlist
-    listed = top(denormalize(facts, accounts), count)
-    return listed.withColumn("list_position", F.col("place") - 1).drop("place")
+    return first_rows(denormalize(facts, accounts), count, order_by, group_by)
 
 
 def recent_transactions(facts: DataFrame, accounts: DataFrame, count: int = 20) -> DataFrame:
@@ -77,7 +70,7 @@ def first_senders(facts: DataFrame, accounts: DataFrame, count: int = 1000) -> D
         .groupBy("sender_id")
         .agg(F.min("first_transaction_id").alias("first_transaction_id"))
     )
-    listed = first_rows(senders, count, "first_transaction_id")
+    listed = first_rows(senders, count, ["first_transaction_id"])
     return listed.select("list_position", "sender_id", "first_transaction_id")
 
 
@@ -117,7 +110,7 @@ def top_fraud_receivers(facts: DataFrame, accounts: DataFrame, count: int = 100)
             F.count_distinct("sender_id").alias("victim_count"),
         )
     )
-    ranked = first_rows(receivers, count, F.desc("fraud_volume"), "receiver_id")
+    ranked = first_rows(receivers, count, [F.desc("fraud_volume"), "receiver_id"])
     keyed = accounts.join(F.broadcast(ranked), F.col("account_id") == F.col("receiver_id"))
     keyed = keyed.select(F.col("account_key").alias("receiver_account_key"), *ranked.columns)
     top = materialize(keyed, "top-receivers")

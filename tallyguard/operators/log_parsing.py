@@ -26,8 +26,8 @@ def check_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     headers = scratch.keep(_describe_headers(lines.join(firsts, firsts.columns, "left_semi")))
     text = csv_fields.strip_carriage_return(F.col("line_text"))
     split = (
-        lookup(lines.where(F.trim(text) != ""), headers, "file_name", salt_by="line_no")
-        .where(F.col("line_no") != F.col("header_no"))
+        lookup(lines, headers, "file_name", salt_by="line_no")
+        .where((F.col("line_no") != F.col("header_no")) & (F.trim(text) != ""))
         .withColumn("text", text)
         .withColumn("fields", csv_fields.split_fields(F.col("text")))
     )

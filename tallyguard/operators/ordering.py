@@ -140,7 +140,16 @@ def carry_forward(
     return filled.drop(SLICE, "_carried")
 
 
-def first_rows(rows: DataFrame, count: int, *order_by: Column | str) -> DataFrame:
-    """The first ``count`` rows in the given order, with ``list_position`` counting from 0."""
-    position = F.row_number().over(Window.orderBy(*order_by)) - 1
-    return rows.orderBy(*order_by).limit(count).withColumn("list_position", position)
+def first_rows(
+    rows: DataFrame, count: int, order_by: Sequence[Column | str], group_by: Sequence[str] = ()
+) -> DataFrame:
+    """The first ``count`` rows of each group, with ``list_position`` counting from 0.
+
+    Spark applies the limit inside every task before it shuffles. With groups it does so up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` rows, by default 1,000.
+    """
+    if not group_by:
+        rows = rows.orderBy(*order_by).limit(count)
+    place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
+    first = rows.withColumn("list_position", place).where(F.col("list_position") <= count)
+    return first.withColumn("list_position", F.col("list_position") - 1)

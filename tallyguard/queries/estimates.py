@@ -13,11 +13,26 @@ def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.active_accounts(materialize(daily, "daily-sketches"))
 
 
+EXACT_ACTIVE_ACCOUNTS_SQL = """
+SELECT grain, floor(step / hours)::BIGINT AS period_no, count(*) AS tx_count,
+    count(DISTINCT nameorig) AS senders, count(DISTINCT namedest) AS receivers,
+    list_unique(list(nameorig) || list(namedest)) AS accounts
+FROM payment_log, (VALUES ('day', 24), ('week', 168), ('total', 'inf'::DOUBLE)) grains(grain, hours)
+WHERE step IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven percentiles of the amounts of each payment type and class."""
     return sketches.amount_quantiles(inputs.payment_log(spark, data_dir))
 
 
+SORTED_AMOUNTS_SQL = """
+SELECT tx_type, isfraud, list(amount ORDER BY amount) AS amounts
+FROM payment_log WHERE isfinite(amount) GROUP BY tx_type, isfraud
+"""
+
+
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts with at least half a percent of the traffic as sender or as receiver."""
     return sketches.heavy_accounts(inputs.payment_log(spark, data_dir))

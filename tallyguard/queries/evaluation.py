@@ -150,3 +150,9 @@ def calibrate_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save the isotonic mapping of the stored scores, and apply it to them."""
     scored = _scored_facts(spark, data_dir)
     return training.calibrate_scores(scored, new_folder(spark, "calibration"))
+
+
+SCORE_TALLY_SQL = f"""
+WITH {sql.SCORED_FACTS}
+SELECT risk_score, sum(isfraud) AS frauds, count(*) AS payments FROM scored_facts GROUP BY 1
+"""

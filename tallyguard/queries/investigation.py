@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyguard import schemas
 from tallyguard.graph import communities, pagerank, rings, tracing
 from tallyguard.ml import anomaly, segments
 from tallyguard.operators import features, patterns
@@ -98,6 +99,13 @@ def sender_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.sender_segments(inputs.payment_log(spark, data_dir))
 
 
+SENDER_TRAITS_SQL = f"""
+SELECT nameorig, ln(count(*)), ln(1 + greatest({sql.MEAN_AMOUNT}, 0)),
+    {", ".join(f"count(*) FILTER (tx_type = '{t}') / count(*)" for t in schemas.PAYMENT_TYPES)}
+FROM payment_log WHERE nameorig IS NOT NULL GROUP BY nameorig
+"""
+
+
 def unlabelled_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each payment is, without using labels; the top one percent is flagged."""
     scores = anomaly.anomaly_scores(features.log_features(inputs.payment_log(spark, data_dir)))

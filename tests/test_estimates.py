@@ -13,24 +13,15 @@ def data_dir(request):
 
 
 def test_active_accounts_are_within_three_percent(spark, data_dir):
-    exact = " UNION ALL ".join(
-        f"""SELECT '{grain}', floor(step / {hours})::BIGINT, count(*), count(DISTINCT nameorig),
-            count(DISTINCT namedest), list_unique(list(nameorig) || list(namedest))
-        FROM payment_log WHERE step IS NOT NULL GROUP BY 2"""
-        for grain, hours in (("day", 24), ("week", 168), ("total", "'inf'::DOUBLE"))
-    )
+    _, exact = run_sql(estimates.EXACT_ACTIVE_ACCOUNTS_SQL, data_dir)
     rows = estimates.approx_active_accounts(spark, data_dir).collect()
     assert {row[:3]: row[3:] for row in rows} == {
-        row[:3]: pytest.approx(row[3:], rel=0.03) for row in run_sql(exact, data_dir)[1]
+        row[:3]: pytest.approx(row[3:], rel=0.03) for row in exact
     }
 
 
 def test_quantiles_are_amounts_near_the_right_place(spark, data_dir):
-    _, groups = run_sql(
-        """SELECT tx_type, isfraud, list(amount ORDER BY amount) FROM payment_log
-        WHERE isfinite(amount) GROUP BY 1, 2""",
-        data_dir,
-    )
+    _, groups = run_sql(estimates.SORTED_AMOUNTS_SQL, data_dir)
     amounts = {row[:2]: row[2] for row in groups}
     rows = estimates.approx_amount_quantiles(spark, data_dir).collect()
     assert len(rows) == len(amounts) * len(PERCENTILES)

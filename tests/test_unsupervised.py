@@ -7,9 +7,12 @@ import pytest
 
 from tallyguard import schemas
 from tallyguard.ml import anomaly
-from tallyguard.queries.evaluation import calibrate_risk_scores
-from tallyguard.queries.investigation import sender_segments, unlabelled_anomaly_scores
-from tallyguard.queries.sql_parts import MEAN_AMOUNT, SCORED_FACTS
+from tallyguard.queries.evaluation import SCORE_TALLY_SQL, calibrate_risk_scores
+from tallyguard.queries.investigation import (
+    SENDER_TRAITS_SQL,
+    sender_segments,
+    unlabelled_anomaly_scores,
+)
 from tests.comparison import roc_area, run_sql
 from tests.sample_data import frame, payment, read_rows, write_folder
 
@@ -20,9 +23,9 @@ def data_dir(request):
 
 
 def test_calibration_equals_pooling_adjacent_violators(spark, data_dir):
-    tally = "SELECT [risk_score], sum(isfraud), count(*) FROM scored_facts GROUP BY 1 ORDER BY 1"
     pools = []
-    for pool in run_sql(f"WITH {SCORED_FACTS} {tally}", data_dir)[1]:
+    for score, frauds, count in sorted(run_sql(SCORE_TALLY_SQL, data_dir)[1]):
+        pool = [[score], frauds, count]
         while pools and pools[-1][1] * pool[2] > pool[1] * pools[-1][2]:
             pool = [left + right for left, right in zip(pools.pop(), pool)]
         pools.append(pool)
@@ -33,12 +36,7 @@ def test_calibration_equals_pooling_adjacent_violators(spark, data_dir):
 
 
 def test_senders_lie_nearest_to_their_own_segment(spark, medium_dir):
-    shares = (f"count(*) FILTER (tx_type = '{name}') / count(*)" for name in schemas.PAYMENT_TYPES)
-    _, described = run_sql(
-        f"""SELECT nameorig, ln(count(*)), ln(1 + greatest({MEAN_AMOUNT}, 0)), {", ".join(shares)}
-        FROM payment_log WHERE nameorig IS NOT NULL GROUP BY 1""",
-        medium_dir,
-    )
+    _, described = run_sql(SENDER_TRAITS_SQL, medium_dir)
     found = dict(sender_segments(spark, medium_dir).select("sender_id", "segment").collect())
     segments = np.array([found.pop(row[0]) for row in described])
     assert not found and set(segments) == set(range(5))
