@@ -85,6 +85,7 @@ def exact_cash_outs(transfer_legs: DataFrame, withdrawal_legs: DataFrame) -> Dat
     """Pair transfers with withdrawals of the same amount from the same account within a day.
 
     The join key includes the day, so only legs of the same or of neighbouring days ever meet.
+    Both sides come straight from a shuffle, so adaptive execution splits a heap of equal legs.
     """
     day = day_no("step")
     transfers = transfer_legs.where(F.col("is_transfer")).select(

@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
+from tallyguard import schemas
 from tallyguard.functions.hours import day_no, week_no
 from tallyguard.functions.numbers import finite
 from tallyguard.functions.records import as_rows, record
@@ -11,6 +13,10 @@ from tallyguard.operators.star import ROLE_COLUMNS
 # 2^14 HyperLogLog registers: 16 KiB per summary, and a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+DAILY_SKETCHES = schemas.struct(
+    day_no=schemas.LONG, tx_count=schemas.LONG, senders=BinaryType(), receivers=BinaryType()
+)
+
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
 

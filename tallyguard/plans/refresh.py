@@ -1,6 +1,5 @@
 """Job: rebuild everything from raw CSV logs, resuming where an earlier run stopped."""
 
-import json
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, fields
@@ -71,9 +70,15 @@ def full_refresh(
     }
     digest = files.listing_digest(spark, csv_path)
     run = {"input": digest, "sample_size": sample_size, **asdict(settings)}
-    finished = _finished_stages(spark, out.progress, run)
-    # Saved before any write, so that no earlier run's progress vouches for replaced output.
-    files.write_note(spark, out.progress, {"run": run, "finished": finished})
+    progress = files.last_note(spark, out.progress)
+    finished = progress["finished"] if progress.get("run") == run else []
+
+    def note_progress() -> None:
+        next_name = f"{len(files.visible_names(spark, out.progress)):010d}"
+        files.publish_note(spark, out.progress, next_name, {"run": run, "finished": finished})
+
+    # Noted before any write, so that no earlier run's progress vouches for replaced output.
+    note_progress()
     for name, stage in stages.items():
         if name in finished:
             logger.info("Skipping finished stage %s", name)
@@ -81,7 +86,7 @@ def full_refresh(
         logger.info("Running stage %s", name)
         stage()
         finished.append(name)
-        files.write_note(spark, out.progress, {"run": run, "finished": finished})
+        note_progress()
     return describe_outputs(spark, out)
 
 
@@ -110,15 +115,3 @@ def describe_outputs(spark: SparkSession, out: Outputs) -> DataFrame:
     }
     named = (row.select(F.lit(name).alias("output_name"), "*") for name, row in outputs.items())
     return union_all(named)
-
-
-def _finished_stages(spark: SparkSession, path: str, run: dict) -> list[str]:
-    """The stages that this same run has finished; none if the note is absent or cut off."""
-    if not files.exists(spark, path):
-        return []
-    try:
-        progress = files.read_note(spark, path)
-    except json.JSONDecodeError:
-        logger.warning("Starting over, because the progress note %s is cut off", path)
-        return []
-    return progress["finished"] if progress["run"] == run else []

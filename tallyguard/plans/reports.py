@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyguard.operators import listings, stats
-from tallyguard.sources.tables import export_records, read_log, read_stats, write_stats
+from tallyguard.operators import listings, sketches, stats
+from tallyguard.sources.tables import (
+    export_records,
+    read_log,
+    read_stats,
+    read_table,
+    write_stats,
+    write_table,
+)
 from tallyguard.sources.warehouse import read_warehouse, register_views
 
 
@@ -33,6 +40,17 @@ def export_warehouse(spark: SparkSession, warehouse_path: str, records_path: str
     return export_records(records, records_path)
 
 
+def store_daily_sketches(spark: SparkSession, log_path: str, sketches_path: str) -> None:
+    """Replace the stored per-day summaries of who paid and who was paid."""
+    write_table(sketches.daily_account_sketches(read_log(spark, log_path)), sketches_path)
+
+
+def active_accounts(spark: SparkSession, sketches_path: str) -> DataFrame:
+    """Active accounts per day, per week and overall, from the stored summaries alone."""
+    daily = read_table(spark, sketches_path, sketches.DAILY_SKETCHES, "table of daily summaries")
+    return sketches.active_accounts(daily)
+
+
 def query_warehouse(spark: SparkSession, warehouse_path: str, statement: str) -> DataFrame:
     """Run SQL over ``dim_account``, ``dim_time`` and ``fact_transaction``."""
     register_views(read_warehouse(spark, warehouse_path))

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.operators import sketches
+from tallyguard.plans import reports
 from tallyguard.queries import inputs
-from tallyguard.sources.scratch import materialize
+from tallyguard.sources.scratch import new_folder
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary per day, and estimate active accounts per day, week and overall from them."""
-    daily = sketches.daily_account_sketches(inputs.payment_log(spark, data_dir))
-    return sketches.active_accounts(materialize(daily, "daily-sketches"))
+    path = new_folder(spark, "daily-sketches")
+    reports.store_daily_sketches(spark, inputs.table_path(data_dir, "payment_log"), path)
+    return reports.active_accounts(spark, path)
 
 
 EXACT_ACTIVE_ACCOUNTS_SQL = """

@@ -1,13 +1,14 @@
 """Small files and folder listings, through the file system that Spark itself uses."""
 
-import hashlib
 import json
 import os
 import re
+from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallyguard.errors import JobError, MissingInputError
 
@@ -24,15 +25,10 @@ def child(folder: str, *names: str) -> str:
     return "/".join([os.fspath(folder).rstrip("/"), *names])
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    system, location = locate(spark, path)
-    return system.exists(location)
-
-
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Stop with an error that names ``what`` unless ``path`` exists."""
-    if not exists(spark, path):
+    system, location = locate(spark, path)
+    if not system.exists(location):
         raise MissingInputError(f"The {what} is missing: {path}")
 
 
@@ -68,34 +64,26 @@ def folder_path(spark: SparkSession, path: str) -> str:
 def listing_digest(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and change times of all data files under ``path``."""
     listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    summary = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
-    return hashlib.sha256(repr(tuple(summary.first())).encode()).hexdigest()
-
-
-def read_note(spark: SparkSession, path: str) -> Any:
-    """Read a small JSON file."""
-    system, location = locate(spark, path)
-    stream = system.open(location)
-    try:
+    combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    count, digest = listing.agg(F.count("*"), F.hex(combined)).first()
+    return f"{count}-{digest}"
+
+
+def last_note(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """Read the small JSON file whose name sorts last in a folder; empty if there is none."""
+    names = visible_names(spark, folder)
+    if not names:
+        return {}
+    system, location = locate(spark, child(folder, names[-1]))
+    with closing(system.open(location)) as stream:
         return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
-
-
-def write_note(spark: SparkSession, path: str, note: Any) -> None:
-    """Write a small JSON file in place. A stop halfway may leave it cut off."""
-    system, location = locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(json.dumps(note).encode())
-    finally:
-        stream.close()
 
 
-def publish_note(spark: SparkSession, folder: str, name: str, note: Any) -> None:
+def publish_note(spark: SparkSession, folder: str, name: str, note: dict[str, Any]) -> None:
     """Add a small JSON file to a folder, so that readers see all of it or nothing."""
-    draft = child(folder, f".{name}")
-    write_note(spark, draft, note)
     system, target = locate(spark, child(folder, name))
-    if not system.rename(locate(spark, draft)[1], target):
+    _, draft = locate(spark, child(folder, f".{name}"))
+    with closing(system.create(draft, True)) as stream:
+        stream.write(json.dumps(note).encode())
+    if not system.rename(draft, target):
         raise OSError(f"Could not publish {child(folder, name)}")

@@ -105,10 +105,7 @@ class LoadTable:
         return files.visible_names(self.spark, self._marker_folder)
 
     def _last_note(self) -> dict[str, Any]:
-        markers = self._markers()
-        if not markers:
-            return {}
-        return files.read_note(self.spark, files.child(self._marker_folder, markers[-1]))
+        return files.last_note(self.spark, self._marker_folder)
 
     def _measured(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
         observation = Observation()

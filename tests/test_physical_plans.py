@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyguard.errors import JobError
-from tallyguard.operators import features, star, stats
+from tallyguard.operators import features, patterns, star, stats
 from tallyguard.queries import dashboard, inputs, investigation, models, quality, requests
 from tallyguard.queries import features as feature_queries
 from tallyguard.sources.scratch import shared_folder
@@ -62,6 +62,34 @@ def test_the_split_shuffles_nothing(spark, small_dir):
     assert "Exchange" not in plan_of(models.stratified_split(spark, small_dir))
 
 
+def test_the_daily_limit_applies_before_the_shuffle(spark, small_dir):
+    plan = plan_of(dashboard.daily_review_queue(spark, small_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_a_heap_of_equal_withdrawals_is_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    legs = session.range(0, 50_000, numPartitions=8).selectExpr(
+        "id AS row_id",
+        "1L AS step",
+        "id = 0 AS is_transfer",
+        "'C1' AS account_id",
+        "sign(id + 1) AS amount",
+    )
+    pairs = patterns.exact_cash_outs(legs, legs)
+    assert len(pairs.collect()) == 49_999
+    assert "skew=true" in plan_of(pairs)
+
+
+def test_a_local_session_without_a_shared_folder_gets_one():
+    chosen = []
+    context = SimpleNamespace(master="local", getCheckpointDir=str, setCheckpointDir=chosen.append)
+    assert [shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
