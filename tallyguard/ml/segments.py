@@ -34,7 +34,7 @@ def sender_traits(log: DataFrame) -> DataFrame:
     )
 
 
-def sender_segments(log: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame:
+def sender_segments(log: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
     """Give each sender a ``segment`` by its standardised traits; labels play no part.
 
     K-means can settle badly, so the tightest result of several seeded ``starts`` is kept.

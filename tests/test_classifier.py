@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import reduce
 from itertools import permutations, product
+from operator import add
 from statistics import mean
 
 import pytest
@@ -128,6 +130,17 @@ def test_the_fit_does_not_depend_on_the_layout_of_awkward_rows(spark, awkward_di
     assert sorted(first) == sorted(second)
 
 
+def test_the_total_weight_is_the_same_in_any_order(spark, medium_dir, monkeypatch):
+    """Its last bit decides whether a leaf is heavy enough, and with that all later trees."""
+    weights = []
+    monkeypatch.setattr(
+        "tallyguard.ml.classifier._boost",
+        lambda examples, *_: weights.extend(row.weight for row in examples.collect()),
+    )
+    train_classifier(log_features(inputs.payment_log(spark, medium_dir)))
+    assert reduce(add, weights) == reduce(add, sorted(weights)) == math.fsum(weights)
+
+
 def test_batch_and_stream_give_the_same_replies(spark, small_dir, short_boosting):
     batch = models.score_request_batch(spark, small_dir)
     columns = ", ".join(["request_id", *schemas.SENDER_FEATURES])
