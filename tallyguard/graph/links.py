@@ -20,6 +20,15 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select(ends, *links.drop("node", "other").columns)
 
 
+def merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """Group each node with its neighbour, or itself, that has the lowest seeded hash."""
+    own, neighbour = (
+        record(priority=F.xxhash64(end, F.lit(seed)), name=F.col(end)) for end in ("node", "other")
+    )
+    leader = F.min(F.least(own, neighbour))["name"].alias("group")
+    return both_directions(links).groupBy("node").agg(leader)
+
+
 def relabel(links: DataFrame, grouping: DataFrame) -> DataFrame:
     """Replace both ends of each link by their groups, with the lower group as ``node``."""
     spread = KeySpread(links)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.labels import labelled_fraud
 from tallyguard.functions.money import money_sum
-from tallyguard.functions.records import record
-from tallyguard.graph.links import both_directions, compose, relabel
+from tallyguard.graph.links import compose, merge_neighbours, relabel
 from tallyguard.operators.lookup import lookup
 from tallyguard.sources.scratch import Scratch, materialize, scratch_space
 
@@ -21,12 +20,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     merges, remaining = [], True
     while remaining:
-        own, neighbour = (
-            record(priority=F.xxhash64(end, F.lit(len(merges))), name=F.col(end))
-            for end in ("node", "other")
-        )
-        leader = F.min(F.least(own, neighbour))["name"].alias("group")
-        merges.append(scratch.keep(both_directions(links).groupBy("node").agg(leader)))
+        merges.append(scratch.keep(merge_neighbours(links, seed=len(merges))))
         contracted = relabel(links, merges[-1]).where(F.col("node") != F.col("other"))
         links, remaining = scratch.keep_measured(contracted.distinct(), F.count("*"))
     return compose(merges, scratch)
