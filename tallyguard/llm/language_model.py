@@ -228,7 +228,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + min(model.documents, 1)
         numerators = F.col("log_counts") + log_rare + math.log10(model.documents + 1)
         base_score = numerators - n_tokens * math.log10(model.tokens + model.distinct_tokens + 1)
-        score = F.col("model_score") + log_rare
+        score = F.col("model_score") + F.col("log_counts") + log_rare
         report = partial.join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",

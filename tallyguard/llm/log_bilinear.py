@@ -14,7 +14,7 @@ from tallyguard.llm.arrays import row_sums
 _BATCH = 2048
 _NOISE_SAMPLES = 24
 # Examples that are contrasted with the same noise symbols, so that their scores are one product.
-_SHARING = 128
+_SHARING = 32
 _LEARNING_RATE = 0.1
 
 
