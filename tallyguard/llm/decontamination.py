@@ -30,7 +30,7 @@ _CHECKS_AT_ONCE = 2000
 class Evidence:
     """What makes a candidate, and what share of an item confirms it with or without its answer."""
 
-    cosine: float = 0.5
+    cosine: float = 0.4
     overlap: float = 0.6
     overlap_with_answer: float = 0.4
 
@@ -110,7 +110,7 @@ def find_leaks(
     evidence: Evidence = Evidence(),
     rank: int = 256,
     passes: int = 1,
-    block_bytes: int = 512 << 10,
+    block_bytes: int = 256 << 10,
     seed: int = 0,
 ) -> DataFrame:
     """One row ``doc_id, item_id, cosine, overlap, has_answer`` per item that a document holds.

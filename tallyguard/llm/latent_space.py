@@ -85,7 +85,11 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's inverse passage frequency, and the leading right singular vectors."""
+    """Each term's inverse passage frequency, and the leading right singular vectors.
+
+    Each vector is divided by its singular value, so the few directions that all prose has in common
+    do not make every two passages look alike.
+    """
 
     idf: np.ndarray
     basis: np.ndarray
@@ -157,5 +161,5 @@ def fit_latent_space(
     energy, axes = np.linalg.eigh(probes.T @ product)
     solid = energy > 1e-6 * energy[-1]
     projected = product @ (axes[:, solid] / np.sqrt(energy[solid]))
-    basis = np.linalg.svd(projected, full_matrices=False).U[:, :rank]
-    return LatentSpace(idf, np.ascontiguousarray(basis, np.float32))
+    vectors, values, _ = np.linalg.svd(projected, full_matrices=False)
+    return LatentSpace(idf, np.ascontiguousarray((vectors / values)[:, :rank], np.float32))
