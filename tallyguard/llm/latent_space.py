@@ -85,13 +85,14 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's inverse passage frequency, and the leading right singular vectors.
+    """Each term's inverse passage frequency, and the leading singular values and right vectors.
 
-    Each vector is divided by its singular value, so the few directions that all prose has in common
-    do not make every two passages look alike.
+    A direction that is stronger than one benchmark passage is scaled down to that strength, so the
+    few that all prose has in common do not make every two passages look alike.
     """
 
     idf: np.ndarray
+    singular_values: np.ndarray
     basis: np.ndarray
 
     def project(self, terms: np.ndarray, passages: Spans) -> np.ndarray:
@@ -162,4 +163,5 @@ def fit_latent_space(
     solid = energy > 1e-6 * energy[-1]
     projected = product @ (axes[:, solid] / np.sqrt(energy[solid]))
     vectors, values, _ = np.linalg.svd(projected, full_matrices=False)
-    return LatentSpace(idf, np.ascontiguousarray((vectors / values)[:, :rank], np.float32))
+    basis = vectors / np.maximum(values * np.sqrt(items.shape[0]), 1)
+    return LatentSpace(idf, values[:rank], np.ascontiguousarray(basis[:, :rank], np.float32))
