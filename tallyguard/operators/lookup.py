@@ -4,7 +4,8 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 not so for the commonest join here, rows against their own per-sender aggregate.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from tallyguard.session import shuffle_width
 
 # How often a key must show in the planning sample to be hot.
 _HOT_SIGHTINGS = 50
+# The pieces into which a hot key is cut, for each half of a shuffle partition that it would fill.
+_SALTS_PER_SHARE = 4
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -21,38 +24,58 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def planning_sample(rows: DataFrame, size: int) -> DataFrame:
-    """About ``size`` of the rows, to decide how work is spread. It never affects a result."""
-    return rows.sample(size / max(rows.count(), size), seed=0)
+def planning_sample(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """About 100 rows per shuffle partition, to decide how work is spread, but never a result."""
+    size = _HOT_SIGHTINGS * 2 * shuffle_width(rows.sparkSession)
+    return rows.sample(size / max(rows.count() if row_count is None else row_count, size), seed=0)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that alone would fill half a shuffle partition.
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], sample: DataFrame | None = None
+) -> dict[int, int]:
+    """The hash of each key that alone would fill half a shuffle partition, with its salts.
 
-    There cannot be more of them than about twice the number of partitions.
+    A key's salts follow its share of the rows, rounded up to a power of two. So there are at most
+    about 2 keys and 16 salts per partition. ``sample`` may give the rows' :func:`planning_sample`.
     """
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    sample = planning_sample(hashes, _HOT_SIGHTINGS * 2 * shuffle_width(rows.sparkSession))
-    frequent = sample.groupBy("key_hash").count().where(F.col("count") >= _HOT_SIGHTINGS)
-    return sorted(row["key_hash"] for row in frequent.collect())
+    sample = planning_sample(rows.select(*keys)) if sample is None else sample
+    seen = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= _HOT_SIGHTINGS)
+    return {
+        key_hash: 2 ** math.ceil(math.log2(_SALTS_PER_SHARE * count / _HOT_SIGHTINGS))
+        for key_hash, count in sorted(seen.collect())
+    }
 
 
-def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
+def is_hot(keys: Sequence[str], hot: Collection[int]) -> Column:
     """Whether a row's key is among those found by :func:`hot_keys`."""
     return F.xxhash64(*keys).isin(*hot) if hot else F.lit(False)
 
 
+def _salt_count(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
+    cases = (
+        F.when(is_hot(keys, [key for key in hot if hot[key] == salts]), salts)
+        for salts in sorted(set(hot.values()))
+    )
+    return F.coalesce(*cases, F.lit(1))
+
+
 class KeySpread:
-    """How the keys of some rows are distributed, measured at most once and only when needed."""
+    """How the keys of some rows are distributed, measured at most once and only when needed.
+
+    With a stored :func:`planning_sample` of the rows, they are not read for this at all.
+    """
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, sample: DataFrame | None = None) -> None:
         self.rows = rows
-        self._hot: dict[tuple[str, ...], list[int]] = {}
+        self._sample = sample
+        self._hot: dict[tuple[str, ...], dict[int, int]] = {}
 
-    def hot(self, *keys: str) -> list[int]:
+    def hot(self, *keys: str) -> dict[int, int]:
         """The result of :func:`hot_keys` for these key columns."""
+        if self._sample is None:
+            self._sample = planning_sample(self.rows)
         if keys not in self._hot:
-            self._hot[keys] = hot_keys(self.rows, keys)
+            self._hot[keys] = hot_keys(self.rows, keys, self._sample)
         return self._hot[keys]
 
 
@@ -70,7 +93,7 @@ def lookup(
 
     A small table is broadcast. If instead the rows are few, they are broadcast, or at least their
     keys, to cut the table down before it is shuffled. Otherwise the rows of each hot key are dealt
-    out over all partitions, and its table row is copied to meet them.
+    out over partitions by their number, and its table row is copied to meet them.
 
     Args:
         on: Key columns, with the same names and types on both sides.
@@ -90,16 +113,13 @@ def lookup(
     spread = spread or KeySpread(rows)
     if fits_broadcast(table):
         table = F.broadcast(table)
+    elif how == "inner" and fits_broadcast(rows):
+        rows = F.broadcast(rows)
     elif fits_broadcast(spread.rows):
-        if how == "inner":
-            rows = F.broadcast(rows)
-        else:
-            table = table.join(F.broadcast(spread.rows.select(*keys)), match, "left_semi")
+        table = table.join(F.broadcast(spread.rows.select(*keys)), match, "left_semi")
     elif hot := spread.hot(*keys):
-        salts = 4 * shuffle_width(rows.sparkSession)
-        salt = F.when(is_hot(keys, hot), F.pmod(F.hash(salt_by), F.lit(salts))).otherwise(0)
-        last_salt = F.when(is_hot(table_keys, hot), salts - 1).otherwise(0)
-        rows = rows.withColumn("_salt", salt)
-        table = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        every_salt = F.sequence(F.lit(0), _salt_count(table_keys, hot) - 1)
+        rows = rows.withColumn("_salt", F.pmod(F.hash(salt_by), _salt_count(keys, hot)))
+        table = table.withColumn("_table_salt", F.explode(every_salt))
         match.append(F.col("_salt") == F.col("_table_salt"))
     return rows.join(table, match, how).drop(*table_keys, "_salt", "_table_salt")

@@ -18,19 +18,20 @@ from tallyguard.sources.scratch import Scratch
 
 SLICE = "_slice"
 
-_SAMPLES_PER_SLICE = 20
+_SAMPLES_PER_SLICE = 12
 
 
 def _slice_count(rows: DataFrame) -> int:
     return 8 * shuffle_width(rows.sparkSession)
 
 
-def slice_by_value(rows: DataFrame, column: str) -> DataFrame:
-    """Slice at approximate quantiles of a numeric column without nulls or NaN."""
+def slice_by_value(rows: DataFrame, column: str, sample: DataFrame | None = None) -> DataFrame:
+    """Slice at the quantiles that a planning sample has in a column of numbers, none missing."""
     # Adding zero turns -0.0 into 0.0, which Spark holds equal but a binary search does not.
-    valued = rows.withColumn("_value", F.col(column) + 0.0)
-    sample = planning_sample(valued.select("_value"), _SAMPLES_PER_SLICE * _slice_count(rows))
-    in_order = F.sort_array(F.collect_list("_value"))
+    value = F.col(column) + 0.0
+    valued = rows.withColumn("_value", value)
+    sample = planning_sample(rows.select(column)) if sample is None else sample
+    in_order = F.sort_array(F.collect_list(value))
     cuts = sample.agg(F.filter(in_order, lambda _, place: place % _SAMPLES_PER_SLICE == 0))
     splits = sorted({-math.inf, 0.0, *cuts.first()[0], math.inf})
     sliced = Bucketizer(splits=splits, inputCol="_value", outputCol=SLICE).transform(valued)
