@@ -5,22 +5,38 @@ from pyspark.sql import functions as F
 
 from tallyguard.functions.numbers import as_column, finite
 
-# Below this amount a double holds every whole number of cents exactly.
-_EXACT_CENTS_LIMIT = 2.0**53 / 100
+# Below this amount no two whole numbers of cents are the same double.
+_DISTINCT_CENTS_LIMIT = 1e13
+# Amounts below this are added exactly, to twelve places. Totals may be ten billion times as large.
+_EXACT_LIMIT = 1e16
+_EXACT = "decimal(38,12)"
 
 
-def money_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
-    """Aggregate: the sum of the finite amounts, 0 if there are none.
+def money_parts(amount: Column | str) -> tuple[Column, Column]:
+    """An amount as the decimal that it is written as, and as a double whatever that cannot hold.
 
-    Whole cents are added apart from any finer remainder. Adding whole numbers is exact, so the
-    total does not depend on partitioning or batch order, and needs no slow decimal arithmetic.
+    Sums of the first part are exact, so they do not depend on partitioning or batch order.
     """
     amount = as_column(amount)
-    cents = F.when(F.abs(amount) < _EXACT_CENTS_LIMIT, F.rint(amount * 100)).otherwise(0.0)
-    whole, remainder = F.sum(cents), F.sum(finite(amount) - cents / 100)
-    if over is not None:
-        whole, remainder = whole.over(over), remainder.over(over)
-    return F.coalesce(whole / 100 + remainder, F.lit(0.0))
+    cents = F.rint(amount * 100)
+    # Whole cents are converted by arithmetic, which is much faster than by way of their digits.
+    is_cents = (F.abs(amount) < _DISTINCT_CENTS_LIMIT) & (cents / 100 == amount)
+    from_cents = (cents.cast("long").cast("decimal(15,0)") * F.expr("0.01")).cast(_EXACT)
+    from_digits = F.when(F.abs(amount) < _EXACT_LIMIT, amount.cast(_EXACT))
+    rest = finite(amount) - F.coalesce(from_digits.cast("double"), F.lit(0.0))
+    return F.when(is_cents, from_cents).otherwise(from_digits), F.when(~is_cents, rest)
+
+
+def sum_of_parts(exact: Column | str, rest: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the total of :func:`money_parts`, or of their sums, as a double; 0 for none."""
+    sums = (F.sum(part) if over is None else F.sum(part).over(over) for part in (exact, rest))
+    exact_sum, rest_sum = (F.coalesce(total.cast("double"), F.lit(0.0)) for total in sums)
+    return exact_sum + rest_sum
+
+
+def money_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the sum of the finite amounts, 0 if there are none."""
+    return sum_of_parts(*money_parts(amount), over)
 
 
 def to_cent(amount: Column | str) -> Column:

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard import schemas
-from tallyguard.functions.json_body import json_string, read_envelope, request_object
+from tallyguard.functions.json_body import json_string, json_text, read_envelope, request_object
 from tallyguard.functions.labels import normalize_type
 from tallyguard.functions.money import amount_vs_avg
 from tallyguard.functions.numbers import is_whole_cents, parse_amount, sum_or_zero
 from tallyguard.operators.lookup import lookup
-from tallyguard.sources.scratch import materialize
+from tallyguard.sources.scratch import Scratch, new_folder
 
 REQUEST_FIELDS = ("sender_id", "receiver_id", "amount", "tx_type")
 
@@ -32,9 +32,9 @@ def body_fields(requests: DataFrame) -> DataFrame:
         .select(
             *schemas.REQUESTS.names,
             request.isNotNull().alias("is_object"),
-            request["sender_id"].alias("sender_id"),
-            request["receiver_id"].alias("receiver_id"),
-            request["amount"].try_cast("string").alias("amount_text"),
+            json_text(request["sender_id"]).alias("sender_id"),
+            json_text(request["receiver_id"]).alias("receiver_id"),
+            json_text(request["amount"]).alias("amount_text"),
             normalize_type(json_string(request["type"])).alias("tx_type"),
         )
         .withColumn("amount", parse_amount("amount_text"))
@@ -99,11 +99,16 @@ def enrich_requests(parsed: DataFrame, profiles: DataFrame) -> DataFrame:
     return enriched.withColumn("amount_vs_avg", F.when(is_valid(), ratio))
 
 
-def request_features(requests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The valid ones among a table of raw requests, parsed and enriched."""
+def request_features(
+    requests: DataFrame, profiles: DataFrame, scratch: Scratch | None = None
+) -> DataFrame:
+    """The valid ones among a table of raw requests, parsed and enriched.
+
+    The result reads a stored copy of them, which lasts as long as ``scratch`` if that is given.
+    """
     # Planning the join looks at the senders, which must not mean parsing every body again.
-    valid = materialize(parse_requests(requests).where(is_valid()), "valid-requests")
-    return enrich_requests(valid, profiles)
+    scratch = scratch or Scratch(new_folder(requests.sparkSession, "valid-requests"))
+    return enrich_requests(scratch.keep(parse_requests(requests).where(is_valid())), profiles)
 
 
 def amount_alerts(parsed: DataFrame, profiles: DataFrame, factor: float) -> DataFrame:

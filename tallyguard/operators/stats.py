@@ -8,17 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyguard import schemas
-from tallyguard.functions.money import money_sum, to_cent
+from tallyguard.functions.money import money_parts, sum_of_parts
 from tallyguard.functions.numbers import percentage, sum_or_zero
 from tallyguard.functions.records import as_rows, record
 
 
 def type_totals(log: DataFrame) -> DataFrame:
     """Counts and sums for each ``tx_type``, null included. The log may be a stream."""
+    exact, rest = money_parts("amount")
     return log.groupBy("tx_type").agg(
         F.count("*").alias("tx_count"),
-        money_sum("amount").alias("volume"),
-        money_sum(to_cent("amount")).alias("booked_volume"),
+        sum_of_parts(exact, rest).alias("volume"),
+        F.sum(exact).alias("exact_volume"),
+        F.sum(rest).alias("rest_volume"),
         sum_or_zero("isfraud").alias("label_sum"),
         F.count_if(F.col("isfraud") == 0).alias("safe_count"),
         F.count_if(F.col("isfraud") == 1).alias("fraud_count"),
@@ -29,7 +31,7 @@ def _kpis() -> list[Column]:
     transactions, frauds = sum_or_zero("tx_count"), sum_or_zero("label_sum")
     return [
         transactions.alias("total_transactions"),
-        money_sum("volume").alias("total_volume"),
+        sum_of_parts("exact_volume", "rest_volume").alias("total_volume"),
         frauds.alias("total_fraud"),
         percentage(frauds, transactions).alias("fraud_rate"),
     ]
@@ -50,19 +52,14 @@ def chart_series(label: str, count: str) -> Column:
 def stats_document(totals: DataFrame) -> DataFrame:
     """The dashboard's document as one nested row, from :func:`type_totals`.
 
-    ``total_fraud`` counts labels, not predictions. ``booked_volume`` is the volume with every
-    amount taken to the cent, as an account statement would show it.
+    ``total_fraud`` counts labels, not predictions.
     """
     fraud_chart = record(
         labels=F.array(*map(F.lit, schemas.CLASS_CAPTIONS)),
         data=F.array(sum_or_zero("safe_count"), sum_or_zero("fraud_count")),
     )
     charts = record(type_chart=chart_series("tx_type", "tx_count"), fraud_chart=fraud_chart)
-    return totals.agg(
-        F.struct(*_kpis()).alias("kpis"),
-        charts.alias("charts"),
-        money_sum("booked_volume").alias("booked_volume"),
-    )
+    return totals.agg(F.struct(*_kpis()).alias("kpis"), charts.alias("charts"))
 
 
 def flatten_stats(stats: DataFrame) -> DataFrame:
@@ -82,7 +79,7 @@ def _rounded_kpis() -> dict[str, Column]:
     millionths = F.try_divide(frauds * 1e6, transactions)
     return {
         "total_transactions": transactions,
-        "total_volume": _half_up(F.col("booked_volume")),
+        "total_volume": _half_up(F.col("kpis.total_volume")),
         "total_fraud": frauds,
         "fraud_rate": _half_up(millionths) / 1e4,
     }
@@ -139,7 +136,7 @@ def live_figures(totals: DataFrame) -> DataFrame:
     """One row with ``grain`` ``total`` for all payments, and one with ``type`` for each type."""
     overall = totals.agg(
         sum_or_zero("tx_count").alias("tx_count"),
-        money_sum("volume").alias("volume"),
+        sum_of_parts("exact_volume", "rest_volume").alias("volume"),
         sum_or_zero("safe_count").alias("safe_count"),
         sum_or_zero("fraud_count").alias("fraud_count"),
     )

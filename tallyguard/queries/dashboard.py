@@ -44,7 +44,7 @@ WITH stats AS ({GLOBAL_STATS_SQL}), panels AS (
         ['total_transactions', 'total_volume', 'total_fraud', 'fraud_rate'] AS captions,
         [
             total_transactions,
-            (SELECT floor({sql.total("round(amount, 2)")} + 0.5) FROM payment_log),
+            floor(total_volume + 0.5),
             total_fraud,
             (2000000 * total_fraud + total_transactions) // nullif(2 * total_transactions, 0) / 1e4
         ] AS figures

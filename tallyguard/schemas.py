@@ -114,5 +114,4 @@ _CHART = struct(labels=ArrayType(TEXT), data=ArrayType(LONG))
 STATS = struct(
     kpis=struct(total_transactions=LONG, total_volume=DOUBLE, total_fraud=LONG, fraud_rate=DOUBLE),
     charts=struct(type_chart=_CHART, fraud_chart=_CHART),
-    booked_volume=DOUBLE,
 )

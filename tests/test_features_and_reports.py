@@ -67,12 +67,19 @@ def test_the_statistics_are_one_nested_json_document(spark, tmp_path):
             },
             "fraud_chart": {"labels": ["Safe Transactions", "Fraud Transactions"], "data": [6, 2]},
         },
-        "booked_volume": 713,
     }
 
 
-@pytest.mark.parametrize("amounts, shown", [([0.246, 2.246], 3), ([-2.5], -2), ([0.1, 0.39], 0)])
-def test_the_volume_is_booked_to_the_cent_and_halves_go_upward(spark, tmp_path, amounts, shown):
+@pytest.mark.parametrize(
+    "amounts, shown",
+    [
+        ([0.246, 2.246], 2),
+        ([-2.5], -2),
+        ([0.004] * 125, 1),
+        ([5e13, *[0.01] * 1000, 5e13], 100_000_000_000_010),
+    ],
+)
+def test_the_volume_is_exact_and_halves_go_upward(spark, tmp_path, amounts, shown):
     log = [payment(number, "C1", "M", amount=amount) for number, amount in enumerate(amounts)]
     log_path = write_rows(tmp_path / "log", schemas.LOG, log)
     reports.publish_stats(spark, log_path, f"{tmp_path}/stats")

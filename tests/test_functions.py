@@ -58,6 +58,12 @@ def test_sums_of_cents_are_exact_in_any_order(spark, partitions):
     assert rows.repartition(partitions).agg(money.money_sum("x")).first()[0] == float(sum(amounts))
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_cents_are_not_lost_beside_large_totals(spark, partitions):
+    rows = frame(spark, schemas.struct(x=schemas.DOUBLE), [(5e13,)] * 2 + [(0.01,)] * 1000)
+    assert rows.repartition(partitions).agg(money.money_sum("x")).first()[0] == 100_000_000_000_010
+
+
 @pytest.mark.parametrize(
     "amounts, total", [([0.001, 0.002], 0.003), ([1e307, 1.0], 1e307), ([math.inf, math.nan], 0.0)]
 )

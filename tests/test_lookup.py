@@ -41,6 +41,11 @@ def test_hot_keys_include_null(rows):
     assert {row.key for row in hot.collect()} == {7, None}
 
 
+def test_salts_follow_the_share_of_each_key(spark):
+    key = F.when(F.col("id") < 500, 1).when(F.col("id") < 560, 2).otherwise(F.col("id"))
+    assert sorted(hot_keys(spark.range(800).select(key.alias("key")), ["key"]).values()) == [8, 64]
+
+
 def test_no_task_gets_much_more_than_its_share(spark, rows, table, no_broadcast):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

@@ -34,7 +34,10 @@ def test_the_first_field_at_fault_is_named(spark):
         GOOD_BODY.replace("5", "true"): "amount",
         GOOD_BODY.replace("5", "1e999"): "amount",
         GOOD_BODY.replace('"x"', '"amount":null,"x"'): "amount",
+        GOOD_BODY.replace("5", '{"a":1,"a":2}'): "amount",
         GOOD_BODY.replace('"debit"', "7"): "type",
+        GOOD_BODY.replace('"debit"', '{"a":1,"a":2}'): "type",
+        GOOD_BODY.replace('"x"', "1"): "body",
     }
     assert [row.failed_field for row in parse_bodies(spark, cases)] == list(cases.values())
 
@@ -45,6 +48,21 @@ def test_fields_are_kept_as_sent(spark):
     assert (row.sender_id, row.receiver_id, row.amount, row.tx_type) == ("42", "", -15, " STRASSE")
 
 
+def test_other_values_than_strings_keep_their_json_text(spark):
+    written = ["12345678.9", "1.50", "1e3", "-0", "true", '{"a:":[1.50,":b\\"",null,"2:",""]}']
+    strings = ["1.50", ":", "7:", '"1":2', "{}", "\\", "x" * 30_000, '"' * 30_000]
+    values = written + [json.dumps(text) for text in strings]
+    rows = parse_bodies(spark, [GOOD_BODY.replace('"C1"', value) for value in values])
+    assert [row.sender_id for row in rows] == written + strings
+
+
+def test_whole_cents_are_judged_by_the_digits_of_a_json_number(spark):
+    cases = {"1e-400": True, "1.99900000000000000001e1": True, "12.500": False, "1.999e1": False}
+    rows = [(n, datetime(2025, 3, 3), GOOD_BODY.replace("5", text)) for n, text in enumerate(cases)]
+    flags = validate_requests(frame(spark, schemas.REQUESTS, rows)).orderBy("request_id")
+    assert [row.bad_amount for row in flags.collect()] == list(cases.values())
+
+
 def test_damaged_bodies_are_judged_like_a_strict_json_parser(spark):
     def is_object(body):
         try:
