@@ -87,8 +87,9 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
 class LatentSpace:
     """Each term's inverse passage frequency, and the leading singular values and right vectors.
 
-    A direction that is stronger than one benchmark passage is scaled down to that strength, so the
-    few that all prose has in common do not make every two passages look alike.
+    A direction that several benchmark passages share is scaled down to the strength of one, so
+    what all prose has in common does not make every two passages look alike. The corpus has no say
+    in that, or an item would fade the more often it had leaked.
     """
 
     idf: np.ndarray
@@ -147,7 +148,9 @@ def fit_latent_space(
     idf = (1 + np.log((1 + n_passages) / (1 + frequencies))).astype(np.float32)
     cores = texts.sparkSession.sparkContext.defaultParallelism
     texts = texts.coalesce(max(cores, int(n_passages // _PASSAGES_PER_TASK)))
-    items = term_matrix(block.terms, block.sections.cut(PASSAGE_WORDS), idf).unit_rows()
+    passages = block.sections.cut(PASSAGE_WORDS)
+    _, distinct = np.unique(passages.padded(block.terms, UNKNOWN), return_index=True, axis=0)
+    items = term_matrix(block.terms, passages.pick(distinct), idf).unit_rows()
 
     width = min(rank + _OVERSAMPLING, len(idf))
     probes = _orthonormal(np.random.default_rng(seed).normal(size=(len(idf), width)))
@@ -163,5 +166,5 @@ def fit_latent_space(
     solid = energy > 1e-6 * energy[-1]
     projected = product @ (axes[:, solid] / np.sqrt(energy[solid]))
     vectors, values, _ = np.linalg.svd(projected, full_matrices=False)
-    basis = vectors / np.maximum(values * np.sqrt(items.shape[0]), 1)
+    basis = vectors / np.maximum(np.linalg.norm(items @ vectors, axis=0), 1)
     return LatentSpace(idf, values[:rank], np.ascontiguousarray(basis[:, :rank], np.float32))

@@ -46,6 +46,17 @@ def test_reworded_items_are_found_in_any_block_but_shuffled_words_are_not(spark)
     assert sorted(found) == [(n, n) for n in range(60)]
 
 
+def test_items_that_fill_a_third_of_the_corpus_are_still_found(spark):
+    draw = random.Random(8)
+    items = [prose(draw, 20) for _ in range(200)]
+    texts = [prose(draw, 9) + items[0] + prose(draw, 30)] * 300
+    texts += [prose(draw, draw.randrange(40)) + items[1] + prose(draw, 30) for _ in range(300)]
+    texts += [prose(draw, 60) for _ in range(300)]
+    table = spark.createDataFrame([(n, " ".join(words), None) for n, words in enumerate(items)], ITEMS)
+    found = find_leaks(documents(spark, map(" ".join, texts)), table).select("doc_id", "item_id")
+    assert sorted(found.collect()) == [(n, n // 300) for n in range(600)]
+
+
 def test_half_a_question_counts_only_with_its_answer(spark):
     # The question is made up.
     question = "which river runs past the old mill north of town according to local maps"
