@@ -1,12 +1,13 @@
 """Rapid runs of requests from one sender.
 
-Requests are first counted in fixed slots as long as the longest pause within a burst. A slot thus
-belongs to a single burst, and a sender has at most one row per slot, however much it sends.
+A run is a row ``sender_id, first_at, last_at, request_count, max_amount`` for requests with no long
+pause between them. Runs of different requests can be joined in any order and grouping, with the
+same result. A burst is a run with enough requests.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyguard.operators.requests import is_valid
@@ -15,37 +16,39 @@ LONGEST_PAUSE = timedelta(minutes=10)
 LEAST_REQUESTS = 5
 
 
-def request_slots(parsed: DataFrame) -> DataFrame:
-    """Summarise each sender's valid requests per slot. The requests may be a stream."""
-    slot = F.window("received_at", f"{LONGEST_PAUSE.seconds} seconds")
-    return (
-        parsed.where(is_valid())
-        .groupBy("sender_id", slot)
-        .agg(
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-            F.count("*").alias("request_count"),
-            F.max("amount").alias("max_amount"),
-        )
-        .withColumn("slot_start", F.col("window.start"))
-        .drop("window")
+def request_runs(parsed: DataFrame) -> DataFrame:
+    """The runs of the valid requests."""
+    singles = parsed.where(is_valid()).select(
+        "sender_id",
+        F.col("received_at").alias("first_at"),
+        F.col("received_at").alias("last_at"),
+        F.lit(1).alias("request_count"),
+        F.col("amount").alias("max_amount"),
     )
+    return join_runs(singles)
 
 
-def chain_slots(slots: DataFrame) -> DataFrame:
-    """Join each sender's slots into bursts, and keep those with enough requests."""
+def join_runs(runs: DataFrame) -> DataFrame:
+    """Join each sender's runs that overlap or follow each other within the longest pause.
+
+    Runs that begin in the same slot of that length belong together anyway. They are combined
+    first, so the window sees at most one row per slot, however much a sender sends.
+    """
+    slot = F.window("first_at", f"{LONGEST_PAUSE.seconds} seconds")
     timeline = Window.partitionBy("sender_id").orderBy("first_at")
-    starts_burst = F.col("first_at") > F.lag("last_at").over(timeline) + F.lit(LONGEST_PAUSE)
-    return (
-        slots.withColumn("starts_burst", starts_burst)
-        .withColumn("burst_no", F.count_if("starts_burst").over(timeline))
-        .groupBy("sender_id", "burst_no")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("request_count").alias("request_count"),
-            F.max("max_amount").alias("max_amount"),
-        )
-        .where(F.col("request_count") >= LEAST_REQUESTS)
-        .drop("burst_no")
+    busy_until = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = (
+        _combine(runs.groupBy("sender_id", slot))
+        .withColumn("starts_run", F.col("first_at") > busy_until + F.lit(LONGEST_PAUSE))
+        .withColumn("run_no", F.count_if("starts_run").over(timeline))
+    )
+    return _combine(numbered.groupBy("sender_id", "run_no")).drop("run_no")
+
+
+def _combine(runs: GroupedData) -> DataFrame:
+    return runs.agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("request_count").alias("request_count"),
+        F.max("max_amount").alias("max_amount"),
     )

@@ -81,22 +81,33 @@ def transfer_cash_out_pairs(log: DataFrame) -> DataFrame:
     )
 
 
-def exact_cash_outs(transfer_legs: DataFrame, withdrawal_legs: DataFrame) -> DataFrame:
+def exact_cash_outs(
+    transfer_legs: DataFrame, withdrawal_legs: DataFrame, salts: int = 1
+) -> DataFrame:
     """Pair transfers with withdrawals of the same amount from the same account within a day.
 
-    The join key includes the day, so only legs of the same or of neighbouring days ever meet.
-    Both sides come straight from a shuffle, so adaptive execution splits a heap of equal legs.
+    The join key includes the day, so only legs of the same or of neighbouring days ever meet. On
+    tables, adaptive execution splits a heap of equal legs. Streams do without it, so there each
+    side is dealt into ``salts`` parts, and each pair of parts meets in a task of its own.
     """
+
+    def salted(legs: DataFrame, own: str, other: str) -> DataFrame:
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+        return legs.withColumn(own, F.pmod(F.hash("row_id"), F.lit(salts))).withColumn(other, every_salt)
+
     day = day_no("step")
-    transfers = transfer_legs.where(F.col("is_transfer")).select(
+    parts = ["transfer_part", "withdrawal_part"]
+    transfers = salted(transfer_legs.where(F.col("is_transfer")), *parts).select(
         "account_id",
         "amount",
+        *parts,
         F.explode(F.array(day, day + 1)).alias("day_no"),
         F.col("row_id").alias("transfer_row_id"),
         F.col("step").alias("transfer_step"),
     )
-    withdrawals = withdrawal_legs.where(~F.col("is_transfer")).withColumn("day_no", day)
-    pairs = withdrawals.join(transfers, ["account_id", "amount", "day_no"]).select(
+    withdrawals = salted(withdrawal_legs.where(~F.col("is_transfer")), *reversed(parts))
+    key = ["account_id", "amount", "day_no", *parts]
+    pairs = withdrawals.withColumn("day_no", day).join(transfers, key).select(
         "transfer_row_id",
         F.col("row_id").alias("cash_out_row_id"),
         "account_id",

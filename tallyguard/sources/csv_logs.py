@@ -37,7 +37,7 @@ def read_csv_lines(
     """
     literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
     text = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
-    if not text.inputFiles():
+    if not files.input_file_count(text):
         raise MissingInputError(f"There is no CSV log in {folder}")
     # Scan positions depend on how Spark divides the files, so they are taken once and stored.
     scanned = scratch.keep(

@@ -7,7 +7,7 @@ from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyguard.errors import JobError, MissingInputError
@@ -44,6 +44,11 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def input_file_count(scan: DataFrame) -> int:
+    """How many files a scan reads, counted without fetching their names."""
+    return len(scan._jdf.inputFiles())
+
+
 def require_replaceable(spark: SparkSession, path: str, own_names: str) -> None:
     """Stop if ``path`` holds anything but an earlier output, so that a typo cannot wipe it.
 

@@ -25,6 +25,12 @@ from tallyguard.sources import files
 LOAD_NO = "load_no"
 
 
+def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, its row with the highest ``load_no``."""
+    values = (F.max_by(name, LOAD_NO).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class LoadTable:
     """The table at ``path``.
@@ -75,9 +81,7 @@ class LoadTable:
         if among is not None:
             key = F.struct(*among.columns)
             rows = rows.join(among.select(key.alias("_key")), key == F.col("_key"), "left_semi")
-        values = [LOAD_NO, *(name for name in self.schema.names if name not in keys)]
-        newest = (F.max_by(name, LOAD_NO).alias(name) for name in values)
-        return rows.groupBy(*keys).agg(*newest).select(*self.schema.names, LOAD_NO)
+        return newest(rows, keys)
 
     def replace(self, rows: DataFrame, load_id: str) -> None:
         """Make ``rows`` the table's only load."""

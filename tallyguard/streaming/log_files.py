@@ -10,8 +10,8 @@ from tallyguard.operators import log_parsing
 from tallyguard.session import run_together
 from tallyguard.sources import files
 from tallyguard.sources.csv_logs import read_csv_lines
-from tallyguard.sources.load_table import LoadTable
 from tallyguard.sources.scratch import scratch_space
+from tallyguard.sources.stream_table import StreamTable
 from tallyguard.streaming.runner import FILES_PER_BATCH, for_each_batch
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
@@ -30,17 +30,17 @@ _LOAD_REPORT = schemas.struct(
 class LogTables(NamedTuple):
     """The accepted rows, the rejected lines, and one report row for each file."""
 
-    log: LoadTable
-    quarantine: LoadTable
-    report: LoadTable
+    log: StreamTable
+    quarantine: StreamTable
+    report: StreamTable
 
 
 def log_tables(spark: SparkSession, folder: str) -> LogTables:
     """The tables that :func:`load_arriving_logs` keeps in ``folder``."""
     return LogTables(
-        LoadTable(spark, files.child(folder, "log"), schemas.INGESTED_LOG),
-        LoadTable(spark, files.child(folder, "quarantine"), schemas.QUARANTINED_LINES),
-        LoadTable(spark, files.child(folder, "report"), _LOAD_REPORT),
+        StreamTable(spark, folder, "log", schemas.INGESTED_LOG),
+        StreamTable(spark, folder, "quarantine", schemas.QUARANTINED_LINES),
+        StreamTable(spark, folder, "report", _LOAD_REPORT),
     )
 
 

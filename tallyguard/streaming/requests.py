@@ -1,8 +1,9 @@
 """Streaming jobs on raw scoring requests. A request counts once, however often it is delivered."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,20 +12,13 @@ from tallyguard.functions.money import money_sum
 from tallyguard.ml.scoring import REPLIES, score_requests
 from tallyguard.operators import bursts
 from tallyguard.operators.requests import amount_alerts, enrich_requests, is_valid, parse_requests
-from tallyguard.sources import files
-from tallyguard.sources.load_table import LOAD_NO, LoadTable
+from tallyguard.sources.load_table import newest
 from tallyguard.sources.models import load_model
+from tallyguard.sources.scratch import materialize
+from tallyguard.sources.stream_table import StreamTable
 from tallyguard.sources.tables import read_profiles
 from tallyguard.streaming.runner import for_each_batch
 
-_BURSTS = {
-    "sender_id": schemas.TEXT,
-    "first_at": schemas.TIME,
-    "last_at": schemas.TIME,
-    "request_count": schemas.LONG,
-    "max_amount": schemas.DOUBLE,
-}
-
 # The tables that these jobs keep in their output folders.
 _SCHEMAS = {
     "replies": REPLIES,
@@ -49,13 +43,24 @@ _SCHEMAS = {
         invalid_count=schemas.LONG,
         requested_volume=schemas.DOUBLE,
     ),
-    "slots": schemas.struct(slot_start=schemas.TIME, **_BURSTS),
-    "bursts": schemas.struct(**_BURSTS),
+    "bursts": schemas.struct(
+        sender_id=schemas.TEXT,
+        first_at=schemas.TIME,
+        last_at=schemas.TIME,
+        request_count=schemas.LONG,
+        max_amount=schemas.DOUBLE,
+    ),
 }
+_MERGES = {"windows": partial(newest, keys=["window_start"]), "bursts": bursts.join_runs}
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> LoadTable:
-    return LoadTable(spark, files.child(folder, name), _SCHEMAS[name])
+def _table(spark: SparkSession, folder: str, name: str) -> StreamTable:
+    return StreamTable(spark, folder, name, _SCHEMAS[name], _MERGES.get(name))
+
+
+def _profile_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """A copy in the shared folder, so that the profiles can be rebuilt while a stream runs."""
+    return materialize(read_profiles(spark, path), "profile-snapshot")
 
 
 def _answer_each(
@@ -83,7 +88,7 @@ def score_stream(
 ) -> StreamingQuery:
     """Reply to each request. Model and profiles are loaded once; a restart picks up new ones."""
     spark = requests.sparkSession
-    model, profiles = load_model(spark, model_path), read_profiles(spark, profiles_path)
+    model, profiles = load_model(spark, model_path), _profile_snapshot(spark, profiles_path)
     return _answer_each(
         requests, folder, "replies", lambda new: score_requests(new, profiles, model), interval
     )
@@ -91,14 +96,14 @@ def score_stream(
 
 def read_replies(spark: SparkSession, folder: str) -> DataFrame:
     """All replies of :func:`score_stream`."""
-    return _table(spark, folder, "replies").read().drop(LOAD_NO)
+    return _table(spark, folder, "replies").read()
 
 
 def log_request_features(
     requests: DataFrame, profiles_path: str, run_no: int, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Record the sender features of each request, with the ``run_no`` whose profiles gave them."""
-    profiles = read_profiles(requests.sparkSession, profiles_path)
+    profiles = _profile_snapshot(requests.sparkSession, profiles_path)
 
     def answer(parsed: DataFrame) -> DataFrame:
         return enrich_requests(parsed, profiles).withColumn("run_no", F.lit(run_no))
@@ -108,7 +113,7 @@ def log_request_features(
 
 def read_request_features(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of :func:`log_request_features`, from every run."""
-    return _table(spark, folder, "features").read().drop(LOAD_NO)
+    return _table(spark, folder, "features").read()
 
 
 def alert_on_amounts(
@@ -119,7 +124,7 @@ def alert_on_amounts(
     factor: float = 10.0,
 ) -> StreamingQuery:
     """Alert when a known sender's ``amount_vs_avg`` is above ``factor``."""
-    profiles = read_profiles(requests.sparkSession, profiles_path)
+    profiles = _profile_snapshot(requests.sparkSession, profiles_path)
     return _answer_each(
         requests, folder, "alerts", lambda new: amount_alerts(new, profiles, factor), interval
     )
@@ -127,7 +132,7 @@ def alert_on_amounts(
 
 def read_amount_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """All alerts of :func:`alert_on_amounts`."""
-    return _table(spark, folder, "alerts").read().drop(LOAD_NO)
+    return _table(spark, folder, "alerts").read()
 
 
 def track_load(requests: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -148,30 +153,19 @@ def track_load(requests: DataFrame, folder: str, interval: str | None = None) ->
 
 def read_load(spark: SparkSession, folder: str) -> DataFrame:
     """The current figures of every window of :func:`track_load`."""
-    return _table(spark, folder, "windows").latest("window_start").drop(LOAD_NO)
+    return _table(spark, folder, "windows").read()
 
 
 def track_bursts(requests: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Find senders' rapid runs of requests, those still open included.
 
-    A late request may extend a burst or join two. So each batch chains anew the slots of the
-    senders that it touches, and their bursts supersede the ones stored before.
+    A batch stores only the runs among its own requests, and reads nothing back. Runs that touch
+    are joined when the table is compacted or read, so a late request can still join two bursts.
     """
-    spark = requests.sparkSession
-    slot_table, burst_table = _table(spark, folder, "slots"), _table(spark, folder, "bursts")
-
-    def store(changed: DataFrame, load_id: str) -> None:
-        slot_table.append(changed, load_id)
-        senders = changed.select("sender_id").distinct()
-        touched = slot_table.latest("sender_id", "slot_start", as_of=load_id, among=senders)
-        burst_table.append(bursts.chain_slots(touched), load_id)
-
-    slots = bursts.request_slots(parse_requests(requests))
-    return for_each_batch(slots, folder, store, interval, "update")
+    return _answer_each(requests, folder, "bursts", bursts.request_runs, interval)
 
 
 def read_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """The current bursts of :func:`track_bursts`: for each sender, those stored last."""
-    last_load = F.max(LOAD_NO).over(Window.partitionBy("sender_id"))
-    stored = _table(spark, folder, "bursts").read().withColumn("last_load", last_load)
-    return stored.where(F.col(LOAD_NO) == F.col("last_load")).select(*_BURSTS)
+    """The current bursts of :func:`track_bursts`."""
+    runs = _table(spark, folder, "bursts").read()
+    return runs.where(F.col("request_count") >= bursts.LEAST_REQUESTS)

@@ -59,7 +59,10 @@ def frame(spark: SparkSession, schema: StructType, rows: Iterable[Mapping | tupl
 
 def write_rows(path: Path, schema: StructType, rows: Iterable[Mapping | tuple]) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schema, rows), path)
+    # Written under a hidden name first, as a stream may be watching the folder.
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(arrow_table(schema, rows), draft)
+    draft.replace(path)
     return str(path)
 
 

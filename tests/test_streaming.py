@@ -8,6 +8,7 @@ from tallyguard import schemas
 from tallyguard.operators.features import log_profiles
 from tallyguard.queries import inputs, streams
 from tallyguard.queries.warehouse import stored_payments
+from tallyguard.sources import stream_table
 from tallyguard.sources.tables import write_table
 from tallyguard.sources.warehouse import read_warehouse
 from tallyguard.streaming import log_files, payments, requests
@@ -53,7 +54,8 @@ JOBS = {
 
 
 @pytest.mark.parametrize("table", JOBS)
-def test_a_restart_gives_the_unbroken_result(spark, awkward_dir, tmp_path, table):
+def test_a_restart_gives_the_unbroken_result(spark, awkward_dir, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(stream_table, "BATCHES_PER_SEAL", 2)
     source, job, read, definition = JOBS[table]
     stream = replay(source(spark, awkward_dir), str(tmp_path / "inbox"))
     folder = str(tmp_path / "out")
@@ -104,6 +106,26 @@ def test_a_late_request_joins_two_bursts(spark, tmp_path):
     assert bursts_after("2", [14, 3]) == [(timedelta(minutes=28), 11)]
 
 
+def test_a_compaction_that_is_stopped_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_table, "BATCHES_PER_SEAL", 2)
+    table = stream_table.StreamTable(spark, str(tmp_path), "ids", spark.range(1).schema)
+
+    def append(number):
+        table.append(spark.range(number, number + 1), f"batch-{number}")
+
+    for number in (0, 1, 1):
+        append(number)
+    for marked in (False, True):
+        with stop_at_load("sealed/ids", 0, marked):
+            append(2)
+        assert table.read().count() == 2
+    for number in (2, 2, 3, 4):
+        append(number)
+    assert sorted(row.id for row in table.read().collect()) == list(range(5))
+    assert table.row_count() == table.batch_count() == 5
+    assert not any("open-0" in path or "open-1" in path for path in table.read().inputFiles())
+
+
 def test_each_arriving_file_is_loaded_once(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
