@@ -79,7 +79,8 @@ class BenchmarkBlock:
             start=np.where(stated.length, stated.start, closing),
             length=np.where(stated.length, stated.length, _CLOSING_WORDS),
         )
-        usable = questions._replace(length=questions.length * (questions.length >= LEAST_ITEM_WORDS))
+        long_enough = questions.length >= LEAST_ITEM_WORDS
+        usable = questions._replace(length=np.where(long_enough, questions.length, 0))
         item_ids = items["item_id"].to_numpy()
         return cls(item_ids, vocabulary, terms.astype(np.int32), usable.cut(SECTION_WORDS), answers)
 

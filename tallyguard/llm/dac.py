@@ -124,7 +124,8 @@ class Code:
             if level is self._levels[-1]:
                 break
             block, bit = divmod(place, _BLOCK)
-            bits, rank = divmod(self._number(_DIRECTORY.itemsize, level.directory_at, block), 1 << 64)
+            entry = self._number(_DIRECTORY.itemsize, level.directory_at, block)
+            bits, rank = divmod(entry, 1 << 64)
             if not bits >> bit & 1:
                 break
             place, shift = rank + (bits & (1 << bit) - 1).bit_count(), shift + level.width
@@ -141,7 +142,8 @@ class Code:
             values = _unpack(packed, level.width, level.count)
             if higher is not None:
                 directory = self._file.read_at(level.directory_size, level.directory_at)
-                bits = np.unpackbits(np.frombuffer(directory, _DIRECTORY)["bits"], bitorder="little")
+                bitmap = np.frombuffer(directory, _DIRECTORY)["bits"]
+                bits = np.unpackbits(bitmap, bitorder="little")
                 values[np.flatnonzero(bits.view(bool))] |= higher << level.width
             higher = values
         return higher

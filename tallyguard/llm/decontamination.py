@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.records import union_all
-from tallyguard.llm.benchmarks import PASSAGE_WORDS, UNKNOWN, BenchmarkBlock, Spans, benchmark_blocks
+from tallyguard.llm.benchmarks import (
+    PASSAGE_WORDS,
+    UNKNOWN,
+    BenchmarkBlock,
+    Spans,
+    benchmark_blocks,
+)
 from tallyguard.llm.latent_space import LatentSpace, fit_latent_space, unit_vectors
 from tallyguard.llm.tasks import Batches, Columns, map_task, text_batches
 from tallyguard.llm.words import texts_of
@@ -141,7 +147,7 @@ def find_leaks(
 
 
 def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For every row: whether it is ``contaminated``, by which ``item_ids``, and its best overlap."""
+    """For every row: whether it is ``contaminated``, by which ``item_ids``, and how closely."""
     per_document = leaks.groupBy("doc_id").agg(
         F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.max("overlap").alias("overlap")
     )

@@ -212,7 +212,10 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     spark = documents.sparkSession
     scorer = spark.sparkContext.broadcast(model.scorer)
     scored = map_texts(
-        texts_of(documents), lambda batch: scorer.value.score(batch), _PARTIAL_SCORES, _COUNTING_BYTES
+        texts_of(documents),
+        lambda batch: scorer.value.score(batch),
+        _PARTIAL_SCORES,
+        _COUNTING_BYTES,
     )
     with scratch_space(spark, "scores") as scratch:
         partial = scratch.keep(scored.withColumn("row", F.monotonically_increasing_id()))

@@ -63,7 +63,7 @@ def standard_catalog(spark: SparkSession) -> DataFrame:
 
 def _known_digests(catalog: DataFrame) -> DataFrame:
     """One row per digest; a wording may be listed under several licences."""
-    digests = catalog.select(_digest(canonical_lines(F.col("text"))).alias("digest"), "license", "kind")
+    digests = catalog.withColumn("digest", _digest(canonical_lines(F.col("text"))))
     strictness = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     return (
         digests.where((F.col("digest") != _digest(F.lit(""))) & F.col("license").isNotNull())
@@ -80,7 +80,8 @@ def _unit_digests(documents: DataFrame) -> DataFrame:
         texts_of(documents)
         .select("doc_id", canonical_lines(F.col("text")).alias("canonical"))
         .select("doc_id", F.posexplode_outer(F.array_distinct(units)).alias("place", "unit"))
-        .select("doc_id", (F.col("place") == 0).alias("whole"), _digest(F.col("unit")).alias("digest"))
+        .withColumns({"whole": F.col("place") == 0, "digest": _digest(F.col("unit"))})
+        .drop("place", "unit")
     )
 
 

@@ -52,7 +52,9 @@ class LogBilinear:
         predicted[:, -1] = 1
         return predicted
 
-    def gradient(self, trigrams: np.ndarray, noise: np.ndarray, log_noise: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, trigrams: np.ndarray, noise: np.ndarray, log_noise: np.ndarray
+    ) -> np.ndarray:
         """The gradient of the loss of telling real targets from noise.
 
         Args:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyguard.functions.records import as_rows, record
 from tallyguard.llm.words import WORD, texts_of
 
 WINDOW_WORDS = 5
@@ -96,7 +97,7 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
         return F.sequence(entry["start"], entry["start"] + (WINDOW_WORDS - 1))
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0)))
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))
+    placed = F.transform(windows, lambda text, place: record(window=text, start=place))
     any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
     places = F.array_distinct(F.flatten(F.transform(F.filter(ordered, has_twin), covered)))
     return (
@@ -160,7 +161,11 @@ def apply_policy(ledger: DataFrame, version: int = LATEST_POLICY) -> DataFrame:
     enforced = [rule for rule in Rule if rule in POLICIES[version]]
     names = (F.when(_failed_bits(rule) != 0, rule.name.lower()) for rule in enforced)
     return ledger.withColumns(
-        {"kept": passes(version), "policy": F.lit(version), "failed_rules": F.concat_ws(",", *names)}
+        {
+            "kept": passes(version),
+            "policy": F.lit(version),
+            "failed_rules": F.concat_ws(",", *names),
+        }
     )
 
 
@@ -175,15 +180,10 @@ def ablations(ledger: DataFrame) -> DataFrame:
         F.count("*").alias("documents"), F.sum("n_words").alias("words")
     )
     cases = [
-        F.struct(
-            F.lit(version).alias("policy"),
-            F.lit(rule.name.lower()).alias("rule"),
-            F.lit(rule.value).alias("bit"),
-            _failed_bits(enforced).alias("failed"),
-        )
-        for version, enforced in POLICIES.items()
+        record(policy=version, rule=rule.name.lower(), bit=rule.value, failed=_failed_bits(rules))
+        for version, rules in POLICIES.items()
         for rule in Rule
-        if rule in enforced
+        if rule in rules
     ]
 
     def total(column: str, condition: Column) -> Column:
@@ -191,7 +191,7 @@ def ablations(ledger: DataFrame) -> DataFrame:
 
     failed, bit = F.col("failed"), F.col("bit")
     return (
-        patterns.select("documents", "words", F.inline(F.array(*cases)))
+        patterns.select("documents", "words", as_rows(cases))
         .groupBy("policy", "rule")
         .agg(
             total("documents", failed == 0).alias("kept"),

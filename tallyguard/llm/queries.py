@@ -1,4 +1,4 @@
-"""Each corpus operator, ready to run on one folder of tables, beside its definition in plain SQL."""
+"""Each corpus operator, ready to run on one folder of tables, with SQL where that can state it."""
 
 import os
 

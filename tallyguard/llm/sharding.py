@@ -3,7 +3,9 @@
 Each pass counts the exact bytes and rows between candidate key boundaries, over a narrow table of
 keys. Ranges that still hide a shard boundary, or are too heavy for one task, get finer probes.
 Then the documents are exchanged once. The counts also say where each range starts in its shard, so
-a shard is numbered by many tasks. See Solomonik and Kalé, "Highly scalable parallel sorting" (2010).
+a shard is numbered by many tasks.
+
+See Solomonik and Kalé, "Highly scalable parallel sorting" (2010).
 """
 
 import math

@@ -74,7 +74,8 @@ class Similarity:
                 shared = np.count_nonzero(present.take(sets[other]))
                 if self._reached(int(shared), int(sizes[row] + sizes[other] - shared)):
                     pair = (roots[row], roots[other])
-                    roots[(roots == pair[0]) | (roots == pair[1])] = hub if hub in pair else min(pair)
+                    joined = hub if hub in pair else min(pair)
+                    roots[(roots == pair[0]) | (roots == pair[1])] = joined
                     others = others[roots[others] != roots[row]]
             present[sets[row]] = False
         return pa.table({"hub": tile["hub"], "doc_id": ids, "root": roots}).filter(~attached)

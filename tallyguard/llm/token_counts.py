@@ -65,7 +65,7 @@ def _scan(blocks: DataFrame, separator: int, dtype: np.dtype, block_tokens: int)
 
 
 def _prefix_scan(scanned: DataFrame) -> DataFrame:
-    """For each block but a file's first: the documents that end before it, and the last such end."""
+    """For each block but a file's first: how many documents end before it, and the last end."""
     in_slices = {SLICE: F.floor(F.col("block") / _BLOCKS_PER_SLICE)}
     summaries = scanned.select("file", "block", "n_ends", "last_end").withColumns(in_slices)
     counted = running_counts(summaries, ["block"], ["n_ends"], group_by=["file"])

@@ -104,12 +104,12 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def _seek(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
-        by_segment = pa.table(batch).group_by(["file", "code_at"]).aggregate([("position", "list"), ("start", "min")])
-        for segment in by_segment.to_pylist():
+        by_segment = pa.table(batch).group_by(["file", "code_at", "start"])
+        for segment in by_segment.aggregate([("position", "list")]).to_pylist():
             positions = segment["position_list"]
             with binary_files.open_for_seeking(segment["file"]) as file:
                 code = dac.Code(file, segment["code_at"])
-                ids = [code[position - segment["start_min"]] for position in positions]
+                ids = [code[position - segment["start"]] for position in positions]
             yield {"position": positions, "token_id": ids}
 
 

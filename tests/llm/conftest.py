@@ -24,7 +24,9 @@ def benchmark(small_dir: str) -> pa.Table:
 
 
 @pytest.fixture(scope="session")
-def corpus_dir(small_dir: str, benchmark: pa.Table, tmp_path_factory: pytest.TempPathFactory) -> str:
+def corpus_dir(
+    small_dir: str, benchmark: pa.Table, tmp_path_factory: pytest.TempPathFactory
+) -> str:
     given = pq.read_table(Path(small_dir, "documents.parquet")).to_pydict()
     odd = range(len(corpus.ODD_TEXTS))
     documents = corpus.table(

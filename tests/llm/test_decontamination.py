@@ -16,6 +16,11 @@ from tests.llm.corpus import documents, edited, prose
 ITEMS = "item_id long, text string, answer string"
 
 
+def table_of(spark, items):
+    rows = [(number, " ".join(words), None) for number, words in enumerate(items)]
+    return spark.createDataFrame(rows, ITEMS)
+
+
 def block_of(items):
     texts = [" ".join(words) for words in items]
     columns = {"item_id": range(len(texts)), "text": texts, "answer": [""] * len(texts)}
@@ -41,7 +46,7 @@ def test_reworded_items_are_found_in_any_block_but_shuffled_words_are_not(spark)
     texts = [prose(draw, draw.randrange(300)) + words + prose(draw, 40) for words in planted]
     texts[0] = prose(draw, 300_000) + texts[0]
     corpus = documents(spark, [", ".join(words).upper() for words in texts])
-    table = spark.createDataFrame([(n, " ".join(words), None) for n, words in enumerate(items)], ITEMS)
+    table = table_of(spark, items)
     found = find_leaks(corpus, table, block_bytes=20_000).select("doc_id", "item_id").collect()
     assert sorted(found) == [(n, n) for n in range(60)]
 
@@ -52,7 +57,7 @@ def test_items_that_fill_a_third_of_the_corpus_are_still_found(spark):
     texts = [prose(draw, 9) + items[0] + prose(draw, 30)] * 300
     texts += [prose(draw, draw.randrange(40)) + items[1] + prose(draw, 30) for _ in range(300)]
     texts += [prose(draw, 60) for _ in range(300)]
-    table = spark.createDataFrame([(n, " ".join(words), None) for n, words in enumerate(items)], ITEMS)
+    table = table_of(spark, items)
     found = find_leaks(documents(spark, map(" ".join, texts)), table).select("doc_id", "item_id")
     assert sorted(found.collect()) == [(n, n // 300) for n in range(600)]
 
@@ -79,8 +84,9 @@ def test_the_randomised_decomposition_is_close_to_the_exact_one(spark):
     texts = [" ".join(prose(draw, 200)) for _ in range(60)]
     space = fit_latent_space(documents(spark, texts).select("text"), block, 20, passes=2, seed=0)
     terms, spans = block.read(pa.array(texts))
+    identity = np.eye(len(space.idf))
     parts = [
-        term_matrix(words, owners.cut(PASSAGE_WORDS), space.idf).unit_rows() @ np.eye(len(space.idf))
+        term_matrix(words, owners.cut(PASSAGE_WORDS), space.idf).unit_rows() @ identity
         for words, owners in ((terms, spans), (block.terms, block.sections))
     ]
     exact = np.linalg.svd(np.vstack([part / np.sqrt(len(part)) for part in parts])).S[:20]

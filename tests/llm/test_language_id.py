@@ -39,7 +39,7 @@ def test_held_out_accuracy(spark, corpus_dir, corpus_rows):
 
 
 def test_the_whole_text_decides(spark):
-    labelled = documents(spark, ["ab ba " * 99, "xy yx " * 99, "12", "q"], lang=["a", "x", "n", None])
+    labelled = documents(spark, ["ab ba " * 99, "xy yx " * 99, "12", "q"], lang=[*"axn", None])
     identifier = train_identifier(labelled, steps=40)
     assert identifier.languages == ("a", "x")
     mixed = "ab ba " * 1000 + "xy yx " * 3000

@@ -40,7 +40,8 @@ def test_the_gradient_matches_finite_differences(network):
         return np.logaddexp(0, -log_odds(trigrams[2])).sum() + fakes
 
     change = (loss(network.weights + step) - loss(network.weights - step)) / 2
-    assert change == pytest.approx((network.gradient(trigrams, noise, log_noise) * step).sum(), 1e-4)
+    gradient = network.gradient(trigrams, noise, log_noise)
+    assert change == pytest.approx((gradient * step).sum(), rel=1e-4)
 
 
 def test_counts_and_base_scores(spark, corpus_dir, corpus_rows):

@@ -18,11 +18,12 @@ NOTICES = {
 
 def test_every_notice_line_is_found(spark, corpus_dir, corpus_rows):
     expected = {
-        doc_id: sorted({NOTICES[line] for line in (row["text"] or "").split("\n") if line in NOTICES})
+        doc_id: sorted(map(NOTICES.get, NOTICES.keys() & (row["text"] or "").split("\n")))
         for doc_id, row in corpus_rows.items()
     }
     assert any(expected.values())
-    assert dict(document_licenses(spark, corpus_dir).select("doc_id", "licenses").collect()) == expected
+    found = document_licenses(spark, corpus_dir).select("doc_id", "licenses")
+    assert dict(found.collect()) == expected
 
 
 def test_layout_does_not_matter_but_wording_does(spark):
@@ -49,7 +50,7 @@ def test_layout_does_not_matter_but_wording_does(spark):
 
 
 def test_a_catalogue_of_ones_own(spark, no_broadcast):
-    entries = [("Own", "restricted", "Keep out!"), ("Twin", None, "keep  out"), ("Blank", None, None)]
+    entries = [("Own", "restricted", "Keep out!"), ("Twin", None, "keep  out"), ("No", None, None)]
     catalog = spark.createDataFrame(entries, "license string, kind string, text string")
     found = scan_licenses(documents(spark, ["KEEP OUT.", ""]), catalog).collect()
     assert sorted(row[:3] for row in found) == [(0, ["Own", "Twin"], "restricted"), (1, [], None)]

@@ -49,7 +49,8 @@ def test_documents_are_drawn_in_proportion_to_their_priority(spark):
     assert sum(row.copies for row in rows) == 11_250
     for rest, share in enumerate((0.125, 0.25, 0.375)):
         assert rows[rest].inclusion == pytest.approx(share)
-        assert sum(row.copies - 1 for row in rows[rest::3]) / 3000 == pytest.approx(share, abs=0.025)
+        drawn = sum(row.copies - 1 for row in rows[rest::3])
+        assert drawn / 3000 == pytest.approx(share, abs=0.025)
     assert sorted(plan_mix(corpus.repartition(5), [1], **options).collect()) == rows
 
 

@@ -22,7 +22,8 @@ def test_every_decision_takes_effect(spark, corpus_dir, corpus_rows, benchmark):
     with_letters = {n for n, row in corpus_rows.items() if any(map(str.isalpha, row["text"] or ""))}
     labelled = {n for n in with_letters if corpus_rows[n]["lang"]}
     assert labelled <= dict(identified).keys() <= with_letters
-    assert sorted(dict(distinct)) == [row[0] for row in brute_force(dict(identified), 5, 80) if row[3]]
+    groups = brute_force(dict(identified), 5, 80)
+    assert sorted(dict(distinct)) == [doc_id for doc_id, _, _, kept in groups if kept]
     items = benchmark["text"].to_pylist()
     assert set(clean) == {row for row in distinct if not any(item in row[1] for item in items)}
     assert len(clean) < len(distinct) < len(identified) < len(corpus_rows)

@@ -31,7 +31,8 @@ def test_overlapping_repeats_and_repeated_rows(spark, tmp_path):
     plan = quality.measure(corpus.repartition(2))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
     rows = quality.write_ledger(corpus, str(tmp_path / "ledger")).collect()
-    assert sorted((row.n_repeat_words, row.failure_bits) for row in rows) == [(0, 1), (6, 19), (6, 19)]
+    found = sorted((row.n_repeat_words, row.failure_bits) for row in rows)
+    assert found == [(0, 1), (6, 19), (6, 19)]
 
 
 def test_an_ablation_is_what_the_policy_keeps_without_the_rule(spark, corpus_dir, tmp_path):
