@@ -18,7 +18,7 @@ from tallyguard.sources.scratch import materialize, scratch_space
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text is in none of the languages that the corpus is labelled with."""
+    """Drop the documents whose text is in none of the languages that the corpus has labels for."""
     return keep_identified(docs, train_identifier(docs))
 
 
