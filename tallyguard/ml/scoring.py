@@ -5,12 +5,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard import schemas
+from tallyguard.functions.labels import risk_percent
+from tallyguard.functions.money import amount_vs_avg
 from tallyguard.ml.classifier import predict
 from tallyguard.operators.features import MISSING_TEXT
 from tallyguard.operators.requests import enrich_requests, is_valid
 
 REPLIES = schemas.struct(
     request_id=schemas.LONG,
+    sender_id=schemas.TEXT,
+    tx_type=schemas.TEXT,
+    amount=schemas.DOUBLE,
     known_sender=schemas.BOOL,
     sender_tx_count=schemas.LONG,
     sender_avg_amount=schemas.DOUBLE,
@@ -20,6 +25,9 @@ REPLIES = schemas.struct(
     error=schemas.TEXT,
 )
 
+# The multiples of a sender's usual amount that are tried to find a limit.
+TRIAL_MULTIPLES = (1, 2, 5, 10, 20, 50, 100)
+
 # What the caller is told, by the field at fault.
 _ERRORS = {
     "body": "the body is not one JSON object",
@@ -40,3 +48,44 @@ def score_requests(parsed: DataFrame, profiles: DataFrame, model: PipelineModel)
     messages = F.create_map(*(F.lit(text) for pair in _ERRORS.items() for text in pair))
     answers = (F.when(is_valid(), F.col(name)).alias(name) for name in REPLIES.names[1:-1])
     return scored.select("request_id", *answers, messages[F.col("failed_field")].alias("error"))
+
+
+def reply_verdicts(replies: DataFrame) -> DataFrame:
+    """Each reply as it is shown: a percentage, and ``safe``, ``danger`` or ``error``."""
+    is_error = F.col("error").isNotNull()
+    verdict = F.when(is_error, "error").when(F.col("is_fraud") == 1, "danger").otherwise("safe")
+    return replies.select(
+        "request_id",
+        is_error.alias("is_error"),
+        "sender_id",
+        "tx_type",
+        "amount",
+        "risk_score",
+        risk_percent("risk_score").alias("risk_percent"),
+        verdict.alias("verdict"),
+    )
+
+
+def risk_limits(profiles: DataFrame, model: PipelineModel) -> DataFrame:
+    """For each sender and payment type, the lowest tried amount that the model calls a fraud.
+
+    The amounts are :data:`TRIAL_MULTIPLES` of the sender's mean, or of 1 if that is more. Risk
+    need not rise with the amount, so all are tried. If none is flagged, there is no limit.
+    """
+    usual, multiple = F.greatest("sender_avg_amount", F.lit(1.0)), F.col("multiple")
+    trials = (
+        profiles.withColumn("tx_type", F.explode(F.lit(list(schemas.PAYMENT_TYPES))))
+        .withColumn("multiple", F.explode(F.lit(list(TRIAL_MULTIPLES))))
+        .withColumn("amount", multiple * usual)
+        .withColumn("amount_vs_avg", amount_vs_avg("amount", "sender_avg_amount"))
+    )
+    scores = (F.max(F.when(multiple == tried, F.col("risk_score"))) for tried in TRIAL_MULTIPLES)
+    return (
+        predict(model, trials)
+        .groupBy("sender_id", "tx_type", "sender_tx_count", "sender_avg_amount")
+        .agg(
+            F.array(*scores).alias("risk_scores"),
+            F.min(F.when(F.col("is_fraud") == 1, multiple)).alias("limit_multiple"),
+        )
+        .withColumn("limit_amount", F.col("limit_multiple") * usual)
+    )

@@ -25,9 +25,14 @@ def labelled_rows(payments: DataFrame) -> DataFrame:
     return payments.fillna(0, "isfraud").where(F.col("isfraud").isin(0, 1))
 
 
+def count_classes() -> Column:
+    """Aggregate: an array of the numbers of safe and of fraudulent rows."""
+    return F.array(*(F.count_if(F.col("isfraud") == label) for label in (0, 1)))
+
+
 def class_sizes(labelled: DataFrame) -> tuple[int, int]:
     """The numbers of safe and of fraudulent rows."""
-    return tuple(labelled.agg(*(F.count_if(F.col("isfraud") == c) for c in (0, 1))).first())
+    return tuple(labelled.agg(count_classes()).first()[0])
 
 
 def require_both_classes(sizes: Sequence[int], least: int) -> None:
@@ -77,10 +82,16 @@ def class_weights(labelled: DataFrame, test_share: Fraction = TEST_SHARE) -> Dat
 
 
 def stratified_split(
-    labelled: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED
+    labelled: DataFrame,
+    test_share: Fraction = TEST_SHARE,
+    seed: int = SEED,
+    sizes: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Add ``split``, ``train`` or ``test``, with the classes in the same proportion in both."""
-    sizes = class_sizes(labelled)
+    """Add ``split``, ``train`` or ``test``, with the classes in the same proportion in both.
+
+    ``sizes`` may give the :func:`class_sizes`, if they are known.
+    """
+    sizes = sizes or class_sizes(labelled)
     require_both_classes(sizes, 2)
     ends = {label: [quota] for label, quota in enumerate(training_quotas(sizes, test_share))}
     part = _part_no(labelled, ends, seed)

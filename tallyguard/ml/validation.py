@@ -18,9 +18,10 @@ from tallyguard.ml.classifier import (
 )
 from tallyguard.ml.splits import labelled_rows, stratified_folds
 from tallyguard.operators.evaluation import ranking_metrics
+from tallyguard.operators.features import MISSING_TEXT
 from tallyguard.operators.history import point_in_time_features
 from tallyguard.session import run_together
-from tallyguard.sources.scratch import materialize
+from tallyguard.sources.scratch import materialize, scratch_space
 
 # The settings compared by default, simplest first. Short ensembles are enough to rank them.
 CANDIDATES = tuple(
@@ -82,9 +83,12 @@ def out_of_time_backtest(
     log: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING, training_percent: int = 80
 ) -> DataFrame:
     """Train on the earlier hours and score the later ones, with features that see no future."""
-    rows = materialize(labelled_rows(point_in_time_features(log)), "point-in-time-features")
-    cutoff = F.lit(cutoff_step(rows, training_percent)).cast("long")
-    model = train_classifier(rows.where(F.col("step") <= cutoff), settings)
-    return predict(model, rows.where(F.col("step") > cutoff)).select(
-        "transaction_id", cutoff.alias("cutoff_step"), "isfraud", "risk_score", "is_fraud"
-    )
+    with scratch_space(log.sparkSession, "backtest") as scratch:
+        features = point_in_time_features(log).fillna(MISSING_TEXT, "tx_type")
+        rows = scratch.keep(labelled_rows(features))
+        cutoff = F.lit(cutoff_step(rows, training_percent)).cast("long")
+        model = train_classifier(rows.where(F.col("step") <= cutoff), settings)
+        later = predict(model, rows.where(F.col("step") > cutoff)).select(
+            "transaction_id", cutoff.alias("cutoff_step"), "isfraud", "risk_score", "is_fraud"
+        )
+        return materialize(later, "backtest-scores")

@@ -20,7 +20,7 @@ from tallyguard.functions.money import money_sum
 from tallyguard.functions.numbers import share, sum_or_zero
 from tallyguard.functions.records import as_rows, record
 from tallyguard.operators.ordering import running_counts, slice_by_value
-from tallyguard.sources.scratch import materialize
+from tallyguard.sources.scratch import materialize, scratch_space
 
 _CLASSES = (0, 1)
 _MEASURES = ("class_precision", "class_recall", "f1")
@@ -170,7 +170,12 @@ def ranking_metrics(scored: DataFrame, group_by: Sequence[str] = ()) -> DataFram
 
     A measure is null where a class that it needs is absent.
     """
-    tally = materialize(score_tally(scored, group_by), "score-tally")
+    with scratch_space(scored.sparkSession, "score-tally") as scratch:
+        tally = scratch.keep(score_tally(scored, group_by))
+        return materialize(_rank_tally(tally, group_by), "ranking-metrics")
+
+
+def _rank_tally(tally: DataFrame, group_by: Sequence[str]) -> DataFrame:
     ranked = running_counts(
         slice_by_value(tally, "risk_score"),
         ["risk_score"],

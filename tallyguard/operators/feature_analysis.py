@@ -10,7 +10,7 @@ from tallyguard.functions.records import as_rows, record
 from tallyguard.operators.ordering import slice_by_value
 from tallyguard.operators.quantiles import exact_medians, values_at_places
 from tallyguard.operators.rollups import fraud_rate
-from tallyguard.sources.scratch import materialize
+from tallyguard.sources.scratch import materialize, scratch_space
 
 # Lower bounds of amount_vs_avg for ratio bands 1 to 5.
 RATIO_BOUNDS = (0.5, 1.0, 2.0, 5.0, 10.0)
@@ -40,7 +40,12 @@ def fraud_by_ratio_band(features: DataFrame) -> DataFrame:
 def feature_summary_by_class(features: DataFrame) -> DataFrame:
     """Mean, deviation, extremes and exact median of each numeric predictor in each class."""
     labelled = features.where(F.col("isfraud").isin(0, 1))
-    stored = materialize(labelled.select("isfraud", *schemas.NUMERIC_PREDICTORS), "predictors")
+    with scratch_space(features.sparkSession, "predictors") as scratch:
+        stored = scratch.keep(labelled.select("isfraud", *schemas.NUMERIC_PREDICTORS))
+        return materialize(_summarise(stored), "predictor-summary")
+
+
+def _summarise(stored: DataFrame) -> DataFrame:
     values = stored.unpivot("isfraud", list(schemas.NUMERIC_PREDICTORS), "feature_name", "value")
     group = ["feature_name", "isfraud"]
     moments = values.groupBy(*group).agg(

@@ -16,7 +16,7 @@ from tallyguard.ml.classifier import DEFAULT_BOOSTING, BoostingSettings
 from tallyguard.plans.features import build_feature_table, build_profile_table
 from tallyguard.plans.ingest import ingest_logs
 from tallyguard.plans.reports import publish_stats
-from tallyguard.plans.training import train_model
+from tallyguard.plans.training import refresh_model
 from tallyguard.plans.warehouse import build_warehouse
 from tallyguard.sources import files
 from tallyguard.sources.tables import read_features, read_records, read_stats
@@ -65,7 +65,9 @@ def full_refresh(
         "warehouse": partial(build_warehouse, spark, out.log, out.warehouse, sample_size),
         "features": partial(build_feature_table, spark, out.warehouse, out.features),
         "profiles": partial(build_profile_table, spark, out.warehouse, out.profiles),
-        "model": partial(train_model, spark, out.features, out.model, out.model_report, settings),
+        "model": partial(
+            refresh_model, spark, out.features, out.model, out.model_report, settings
+        ),
         "stats": partial(publish_stats, spark, out.log, out.stats),
     }
     digest = files.listing_digest(spark, csv_path)

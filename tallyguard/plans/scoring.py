@@ -1,4 +1,4 @@
-"""Jobs: parse and score tables of requests, and score whole logs."""
+"""Jobs: parse and score tables of requests, present the replies, and score whole logs."""
 
 from functools import partial
 
@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from tallyguard import schemas
 from tallyguard.ml.classifier import predict
-from tallyguard.ml.scoring import score_requests
+from tallyguard.ml.scoring import REPLIES, reply_verdicts, risk_limits, score_requests
 from tallyguard.operators.features import log_features
 from tallyguard.operators.requests import is_valid, parse_requests
-from tallyguard.session import run_together
+from tallyguard.session import run_together, shuffle_width
 from tallyguard.sources.models import load_model
 from tallyguard.sources.scratch import scratch_space
+from tallyguard.sources.stream_table import StreamTable
 from tallyguard.sources.tables import (
     export_records,
     read_log,
     read_profiles,
+    read_records,
     read_requests,
     write_table,
 )
@@ -49,6 +51,25 @@ def score_request_table(
         return export_records(score_requests(scratch.keep(parsed), profiles, model), replies_path)
 
 
+def publish_verdicts(spark: SparkSession, replies_path: str, verdicts_path: str) -> DataFrame:
+    """Store a verdict for each reply of the batch job or of the stream, without scoring again."""
+    streamed = StreamTable(spark, replies_path, "replies", REPLIES)
+    if streamed.batch_count():
+        return export_records(reply_verdicts(streamed.read()), verdicts_path)
+    replies = read_records(spark, replies_path, REPLIES, "table of replies")
+    return export_records(reply_verdicts(replies), verdicts_path)
+
+
+def store_risk_limits(
+    spark: SparkSession, profiles_path: str, model_path: str, limits_path: str
+) -> DataFrame:
+    """Replace the table of how much each sender can pay before the model says danger."""
+    model, profiles = load_model(spark, model_path), read_profiles(spark, profiles_path)
+    # Each profile is scored 35 times. Spreading them first also spares shuffling those trials.
+    spread = profiles.repartition(shuffle_width(spark), "sender_id")
+    return write_table(risk_limits(spread, model), limits_path)
+
+
 def score_log(spark: SparkSession, log_path: str, model_path: str, scores_path: str) -> DataFrame:
     """Score every payment of a log, with sender features from that log, and store the scores."""
     model = load_model(spark, model_path)

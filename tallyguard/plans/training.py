@@ -1,4 +1,4 @@
-"""Jobs: train, tune and calibrate the fraud classifier."""
+"""Jobs: train, tune, promote and calibrate the fraud classifier."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 from tallyguard import schemas
 from tallyguard.ml.calibration import fit_calibration
 from tallyguard.ml.classifier import DEFAULT_BOOSTING, BoostingSettings, predict, train_classifier
-from tallyguard.ml.splits import class_sizes, labelled_rows, stratified_split
+from tallyguard.ml.splits import count_classes, labelled_rows, stratified_split, training_quotas
 from tallyguard.ml.validation import CANDIDATES, cross_validate
-from tallyguard.operators.evaluation import class_outcomes
-from tallyguard.sources.models import load_calibration, load_model, save_model
-from tallyguard.sources.scratch import materialize
-from tallyguard.sources.tables import export_records, read_features
+from tallyguard.operators.evaluation import class_outcomes, ranking_metrics
+from tallyguard.operators.features import log_features
+from tallyguard.sources.models import load_calibration, load_model, record_decision, save_model
+from tallyguard.sources.scratch import Scratch, materialize, new_folder, scratch_space
+from tallyguard.sources.tables import export_records, read_features, read_log
 
 
 class TrainingRun(NamedTuple):
-    """A fitted classifier, and every labelled row with its ``split``."""
+    """A fitted classifier, each labelled row with its ``split``, and the training class sizes."""
 
     model: PipelineModel
     rows: DataFrame
+    train_sizes: tuple[int, int]
 
     @property
     def scored(self) -> DataFrame:
@@ -35,21 +37,28 @@ class TrainingRun(NamedTuple):
 
     def report(self) -> DataFrame:
         """Per class, ``train_rows`` and the held-out confusion counts, precision, recall and F1."""
-        safe, fraud = class_sizes(self.rows.where(F.col("split") == "train"))
+        safe, fraud = self.train_sizes
         is_safe = F.col("class_name") == schemas.CLASS_NAMES[0]
         train_rows = F.when(is_safe, safe).otherwise(fraud).cast("long")
         return class_outcomes(self.held_out()).withColumn("train_rows", train_rows)
 
 
 def train_and_evaluate(
-    features: DataFrame, settings: BoostingSettings = DEFAULT_BOOSTING
+    features: DataFrame,
+    settings: BoostingSettings = DEFAULT_BOOSTING,
+    scratch: Scratch | None = None,
 ) -> TrainingRun:
-    """Fit on a stratified four fifths of the labelled rows, and score all of them."""
-    # Splitting and fitting make several narrow passes, which a columnar copy serves best.
-    labelled = materialize(labelled_rows(features).drop("sender_id"), "labelled-features")
-    split = stratified_split(labelled, seed=settings.seed)
-    model = train_classifier(split.where(F.col("split") == "train"), settings)
-    return TrainingRun(model, split)
+    """Fit on a stratified four fifths of the labelled rows, and score all of them.
+
+    The run's rows are a stored copy, which lasts as long as ``scratch`` if that is given.
+    """
+    scratch = scratch or Scratch(new_folder(features.sparkSession, "labelled-features"))
+    rows = labelled_rows(features).drop("sender_id")
+    labelled, sizes = scratch.keep_measured(rows, count_classes())
+    split = stratified_split(labelled, seed=settings.seed, sizes=sizes)
+    quotas = training_quotas(sizes)
+    model = train_classifier(split.where(F.col("split") == "train"), settings, quotas)
+    return TrainingRun(model, split, quotas)
 
 
 def train_model(
@@ -58,33 +67,90 @@ def train_model(
     model_path: str,
     report_path: str,
     settings: BoostingSettings = DEFAULT_BOOSTING,
+    scratch: Scratch | None = None,
 ) -> TrainingRun:
     """Train on the stored feature table, and replace the saved model and its JSON report.
 
     Report and scores come from the model as loaded again, which is the one that scoring will use.
     """
-    fitted = train_and_evaluate(read_features(spark, features_path), settings)
+    fitted = train_and_evaluate(read_features(spark, features_path), settings, scratch)
     save_model(fitted.model, model_path)
-    run = TrainingRun(load_model(spark, model_path), fitted.rows)
+    run = fitted._replace(model=load_model(spark, model_path))
     export_records(run.report(), report_path)
     return run
 
 
+def refresh_model(
+    spark: SparkSession,
+    features_path: str,
+    model_path: str,
+    report_path: str,
+    settings: BoostingSettings = DEFAULT_BOOSTING,
+) -> None:
+    """Run :func:`train_model` for its stored outputs alone, leaving no copy of the features."""
+    with scratch_space(spark, "labelled-features") as scratch:
+        train_model(spark, features_path, model_path, report_path, settings, scratch)
+
+
+def _with_score(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+    return predict(model, rows).withColumnRenamed("risk_score", name).drop("is_fraud")
+
+
+def retrain_and_promote(
+    spark: SparkSession,
+    log_path: str,
+    model_path: str,
+    settings: BoostingSettings = DEFAULT_BOOSTING,
+) -> DataFrame:
+    """Train a candidate on a new log, and put it in service only if it beats the serving model.
+
+    Both are judged by their exact ROC area on the same held-out rows. The areas and the decision
+    are stored with the model. Returns them with each labelled row's score from both models and
+    from the one that is in service afterwards.
+    """
+    current, features = load_model(spark, model_path), log_features(read_log(spark, log_path))
+    with scratch_space(spark, "retraining") as scratch:
+        run = train_and_evaluate(features, settings, scratch)
+        both = _with_score(_with_score(run.rows, current, "current"), run.model, "candidate")
+        scored = scratch.keep(both)
+        rivals = ["current", "candidate"]
+        tested = scored.where(F.col("split") == "test")
+        held_out = tested.unpivot("isfraud", rivals, "model", "risk_score")
+        areas = dict(ranking_metrics(held_out, ["model"]).select("model", "roc_area").collect())
+        promoted = None not in areas.values() and areas["candidate"] > areas["current"]
+        figures = {f"{rival}_roc_area": areas[rival] for rival in rivals}
+        record_decision(spark, model_path, figures, run.model if promoted else None)
+        report = _with_score(scored, load_model(spark, model_path), "serving_score").select(
+            F.col("transaction_id").alias("row_id"),
+            "isfraud",
+            "split",
+            *(F.col(rival).alias(f"{rival}_score") for rival in rivals),
+            "serving_score",
+            *(F.lit(area).cast("double").alias(name) for name, area in figures.items()),
+            F.lit(promoted).alias("promoted"),
+        )
+        return materialize(report, "retraining-scores")
+
+
 def train_final_model(
     features: DataFrame, model_path: str, settings: BoostingSettings = DEFAULT_BOOSTING
 ) -> None:
     """Fit on all labelled rows, holding none out, and replace the saved model."""
-    save_model(train_classifier(labelled_rows(features), settings), model_path)
+    with scratch_space(features.sparkSession, "labelled-features") as scratch:
+        rows = labelled_rows(features).drop("sender_id")
+        labelled, sizes = scratch.keep_measured(rows, count_classes())
+        save_model(train_classifier(labelled, settings, sizes), model_path)
 
 
 def tune_model(
     features: DataFrame, model_path: str, candidates: Sequence[BoostingSettings] = CANDIDATES
 ) -> DataFrame:
     """Cross-validate the candidates, save the best refitted on all rows, and return the trials."""
-    labelled = materialize(labelled_rows(features).drop("sender_id"), "labelled-features")
-    trials = materialize(cross_validate(labelled, candidates), "tuning-trials")
-    best = trials.where("is_best").first()["candidate_no"]
-    train_final_model(labelled, model_path, candidates[best])
+    with scratch_space(features.sparkSession, "tuning") as scratch:
+        labelled = scratch.keep(labelled_rows(features).drop("sender_id"))
+        trials = materialize(cross_validate(labelled, candidates), "tuning-trials")
+        best = trials.where("is_best").first()["candidate_no"]
+        save_model(train_classifier(labelled, candidates[best]), model_path)
     return trials.drop("candidate_no")
 
 

@@ -1,5 +1,6 @@
 """Queries that prepare training data, train the fraud classifier and use it."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tallyguard.plans.refresh import Outputs
 from tallyguard.queries import inputs
 from tallyguard.queries import sql_parts as sql
 from tallyguard.sources.models import save_model
-from tallyguard.sources.scratch import materialize, new_folder
+from tallyguard.sources.scratch import materialize, new_folder, scratch_space
 from tallyguard.sources.tables import write_features, write_table
 from tallyguard.sources.warehouse import read_warehouse
 
@@ -23,12 +24,27 @@ def _by_row_id(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(F.col("transaction_id").alias("row_id"), *columns)
 
 
+def _log_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    with scratch_space(spark, "labelled-features") as scratch:
+        return training.train_and_evaluate(_log_features(spark, data_dir), scratch=scratch).model
+
+
+def _save_warehouse_model(spark: SparkSession, data_dir: str) -> str:
+    stored, model_path = read_warehouse(spark, data_dir), new_folder(spark, "model")
+    training.train_final_model(features.build_features(stored.facts, stored.accounts), model_path)
+    return model_path
+
+
+def _store_replies(spark: SparkSession, data_dir: str, replies_path: str) -> DataFrame:
+    out, source = prepare_scoring(spark, data_dir), inputs.table_path(data_dir, "score_requests")
+    return scoring.score_request_table(spark, source, out.profiles, out.model, replies_path)
+
+
 def prepare_scoring(spark: SparkSession, data_dir: str) -> Outputs:
     """Store what scoring loads, the log's sender profiles and a model trained on the log."""
     out = Outputs.under(new_folder(spark, "scoring"))
-    log = inputs.payment_log(spark, data_dir)
-    write_table(features.log_profiles(log), out.profiles)
-    save_model(training.train_and_evaluate(features.log_features(log)).model, out.model)
+    write_table(features.log_profiles(inputs.payment_log(spark, data_dir)), out.profiles)
+    save_model(_log_model(spark, data_dir), out.model)
     return out
 
 
@@ -96,14 +112,14 @@ def train_fraud_model(
 
 def evaluate_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier on the log, and report how it does on each held-out class."""
-    run = training.train_and_evaluate(_log_features(spark, data_dir))
-    return evaluation.class_outcomes(run.held_out())
+    with scratch_space(spark, "labelled-features") as scratch:
+        run = training.train_and_evaluate(_log_features(spark, data_dir), scratch=scratch)
+        return materialize(evaluation.class_outcomes(run.held_out()), "class-outcomes")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier on the log, and show how much it relies on each predictor."""
-    run = training.train_and_evaluate(_log_features(spark, data_dir))
-    return classifier.feature_importance(spark, run.model)
+    return classifier.feature_importance(spark, _log_model(spark, data_dir))
 
 
 def tune_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,26 +135,43 @@ def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the whole stored warehouse, and score the log with the saved model."""
-    stored, model_path = read_warehouse(spark, data_dir), new_folder(spark, "model")
-    training.train_final_model(features.build_features(stored.facts, stored.accounts), model_path)
+    model_path = _save_warehouse_model(spark, data_dir)
     log_path = inputs.table_path(data_dir, "payment_log")
     return scoring.score_log(spark, log_path, model_path, new_folder(spark, "scores"))
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve a model of the warehouse, and replace it if one trained on the log does better."""
+    log_path = inputs.table_path(data_dir, "payment_log")
+    return training.retrain_and_promote(spark, log_path, _save_warehouse_model(spark, data_dir))
+
+
 def score_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with a risk score or an error, and return the stored replies."""
+    stored = _store_replies(spark, data_dir, new_folder(spark, "replies"))
+    return stored.drop("known_sender", *requests.REQUEST_FIELDS)
+
+
+def request_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk percentage and the verdict that each stored reply is shown with."""
+    replies_path = new_folder(spark, "replies")
+    _store_replies(spark, data_dir, replies_path)
+    return scoring.publish_verdicts(spark, replies_path, new_folder(spark, "verdicts"))
+
+
+def sender_risk_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far above their usual amount each sender of the log can go, per payment type."""
     out = prepare_scoring(spark, data_dir)
-    source, replies = inputs.table_path(data_dir, "score_requests"), new_folder(spark, "replies")
-    stored = scoring.score_request_table(spark, source, out.profiles, out.model, replies)
-    return stored.drop("known_sender")
+    return scoring.store_risk_limits(spark, out.profiles, out.model, new_folder(spark, "limits"))
 
 
 def explain_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request scored as fraud, how much each predictor raised or lowered its risk."""
     log = inputs.payment_log(spark, data_dir)
-    run = training.train_and_evaluate(features.log_features(log))
-    arrivals = inputs.score_requests(spark, data_dir)
-    valid = requests.request_features(arrivals, features.log_profiles(log))
-    flagged = classifier.predict(run.model, valid).where(F.col("is_fraud") == 1)
-    baseline = explain.typical_safe_payment(run.rows)
-    return explain.explain_scores(materialize(flagged, "flagged-requests"), run.model, baseline)
+    with scratch_space(spark, "explaining") as scratch:
+        run = training.train_and_evaluate(features.log_features(log), scratch=scratch)
+        arrivals = inputs.score_requests(spark, data_dir)
+        valid = requests.request_features(arrivals, features.log_profiles(log), scratch)
+        flagged = classifier.predict(run.model, valid).where(F.col("is_fraud") == 1)
+        baseline = explain.typical_safe_payment(run.rows)
+        return explain.explain_scores(materialize(flagged, "flagged-requests"), run.model, baseline)

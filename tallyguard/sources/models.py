@@ -1,4 +1,13 @@
-"""Saved models."""
+"""Saved models.
+
+A classifier's folder may also hold later ``versions`` and the ``decisions`` about them. The last
+decision names the version in service. It is written last and at once, so a reader always finds one
+whole model, wherever a promotion was stopped.
+"""
+
+import uuid
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import IsotonicRegressionModel
@@ -10,14 +19,33 @@ from tallyguard.sources import files
 
 def save_model(model: MLWritable, path: str) -> None:
     """Replace the model at ``path``. A classifier is saved together with its encoder."""
-    files.require_replaceable(SparkSession.active(), path, "metadata|stages|data")
+    own_names = "metadata|stages|data|versions|decisions"
+    files.require_replaceable(SparkSession.active(), path, own_names)
     model.write().overwrite().save(path)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Load a saved fraud classifier."""
+    """Load the fraud classifier that is in service at ``path``."""
     files.require(spark, path, "fraud model")
-    return PipelineModel.load(path)
+    version = last_decision(spark, path).get("version")
+    return PipelineModel.load(files.child(path, "versions", version) if version else path)
+
+
+def last_decision(spark: SparkSession, path: str) -> dict[str, Any]:
+    """What :func:`record_decision` stored last; empty if the model was never challenged."""
+    return files.last_note(spark, files.child(path, "decisions"))
+
+
+def record_decision(
+    spark: SparkSession, path: str, figures: Mapping[str, Any], successor: PipelineModel | None
+) -> None:
+    """Store the figures of a comparison, and put the ``successor`` in service if there is one."""
+    version, folder = last_decision(spark, path).get("version"), files.child(path, "decisions")
+    if successor:
+        version = uuid.uuid4().hex
+        successor.save(files.child(path, "versions", version))
+    decision = {**figures, "promoted": successor is not None, "version": version}
+    files.publish_note(spark, folder, f"{len(files.visible_names(spark, folder)):010d}", decision)
 
 
 def load_calibration(spark: SparkSession, path: str) -> IsotonicRegressionModel:

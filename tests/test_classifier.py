@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 from functools import reduce
 from itertools import permutations, product
 from operator import add
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyguard import schemas
 from tallyguard.errors import MissingInputError
-from tallyguard.ml import explain, validation
+from tallyguard.ml import encoding, explain, validation
 from tallyguard.ml.classifier import BoostingSettings, feature_importance, predict, train_classifier
-from tallyguard.ml.scoring import score_requests
+from tallyguard.ml.scoring import TRIAL_MULTIPLES, risk_limits, score_requests
 from tallyguard.ml.splits import labelled_rows
 from tallyguard.operators.features import log_features, log_profiles
 from tallyguard.operators.requests import parse_requests
@@ -22,10 +23,15 @@ from tallyguard.plans import scoring, training
 from tallyguard.plans.refresh import Outputs
 from tallyguard.queries import inputs, models, streams
 from tallyguard.queries.requests import REQUEST_FEATURES_SQL
-from tallyguard.sources.models import load_model, save_model
-from tallyguard.sources.tables import write_features
+from tallyguard.sources import files
+from tallyguard.sources.models import last_decision, load_model, save_model
+from tallyguard.sources.scratch import shared_folder
+from tallyguard.sources.tables import write_features, write_table
+from tallyguard.streaming.requests import read_replies, score_stream
+from tallyguard.streaming.runner import watch_folder
 from tests.comparison import assert_matches_sql, assert_same_rows, roc_area
-from tests.sample_data import frame, read_rows, request, worked_log
+from tests.failures import stop_at_load
+from tests.sample_data import frame, payment, read_rows, request, worked_log, write_rows
 
 PREDICTORS = schemas.struct(**{c: schemas.FEATURES[c].dataType for c in schemas.PREDICTORS})
 
@@ -89,7 +95,7 @@ def test_odd_requests_are_scored_and_bad_ones_answered(spark, run):
     assert [row.error for row in valid] == [None] * 4
     assert all(0 <= row.risk_score <= 1 for row in valid)
     assert valid[0].risk_score == valid[1].risk_score
-    assert bad == (4, None, None, None, None, None, None, "amount is not a finite number")
+    assert bad == (4, *[None] * 9, "amount is not a finite number")
 
 
 def test_contributions_are_the_mean_over_all_orders(spark, run):
@@ -146,7 +152,10 @@ def test_batch_and_stream_give_the_same_replies(spark, small_dir, short_boosting
     columns = ", ".join(["request_id", *schemas.SENDER_FEATURES])
     expected = f"SELECT {columns} FROM ({REQUEST_FEATURES_SQL})"
     assert_matches_sql(batch.where("error IS NULL"), expected, small_dir, whole=False)
-    stream = streams.score_request_stream(spark, small_dir).drop("known_sender")
+    stream = streams.score_request_stream(spark, small_dir)
+    known = f"SELECT request_id, known_sender FROM ({REQUEST_FEATURES_SQL})"
+    assert_matches_sql(stream.where("error IS NULL"), known, small_dir, whole=False)
+    stream = stream.drop("known_sender")
     assert_same_rows(stream.collect(), batch.select(*stream.columns).collect())
     assert batch.count() == len({r["request_id"] for r in read_rows(small_dir, "score_requests")})
 
@@ -187,3 +196,146 @@ def test_tuning_scores_each_row_once_and_saves_the_best(spark, small_dir, tmp_pa
     assert constant == (0, 10, *sizes, 0.5, False)
     assert real[:4] == (3, 10, *sizes) and real.mean_roc_area > 0.8 and real.is_best
     assert load_model(spark, str(tmp_path / "model")).stages[-1].getMaxDepth() == 3
+
+
+def near_a_limit(spark):
+    """Frauds stay just under 10,000, and safe payments are just over it."""
+    rows = [(n, "C", 9900.0 + n, "TRANSFER", 1, 0.0, 0.0, 1) for n in range(97)]
+    rows += [(100 + n, "C", 10_050.0 + n / 10, "TRANSFER", 1, 0.0, 0.0, 0) for n in range(4000)]
+    return frame(spark, schemas.FEATURES, rows)
+
+
+def test_the_trees_see_the_real_amounts(spark):
+    run = training.train_and_evaluate(near_a_limit(spark), BoostingSettings(trees=3))
+    assert roc_area((row.isfraud, row.risk_score) for row in run.held_out().collect()) > 0.99
+    first = encoding.input_matrix(run.model, run.rows).orderBy("transaction_id").first()
+    assert first.inputs == [1, 9900, 1, 0, 0]
+
+
+def test_a_bounded_draw_keeps_the_rare_class_and_the_balance(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(
+        "tallyguard.ml.classifier._boost", lambda examples, *_: seen.extend(examples.collect())
+    )
+    train_classifier(near_a_limit(spark), BoostingSettings(rows_per_class=500))
+    safe, frauds = ([row.weight for row in seen if row.isfraud == label] for label in (0, 1))
+    assert len(frauds) == 97 and 420 < len(safe) < 580
+    assert sum(frauds) == pytest.approx(sum(safe))
+
+
+def test_the_training_and_evaluation_queries_agree(spark, medium_dir, short_boosting):
+    scored = models.train_fraud_model(spark, medium_dir)
+    assert scored.columns == ["row_id", "isfraud", "split", "risk_score", "is_fraud"]
+    assert scored.count() == len(read_rows(medium_dir, "payment_log"))
+    held_out = scored.where("split = 'test'").collect()
+    assert roc_area((row.isfraud, row.risk_score) for row in held_out) >= 0.8
+    cells = Counter((row.isfraud, row.is_fraud) for row in held_out)
+    frauds, safe = models.evaluate_fraud_model(spark, medium_dir).orderBy("class_name").collect()
+    assert (safe.predicted_safe, frauds.predicted_fraud) == (cells[0, 0], cells[1, 1])
+    assert frauds.class_recall >= 0.5
+
+
+def test_the_tuning_query_compares_four_settings_and_leaves_no_features(spark, medium_dir):
+    before = set(files.visible_names(spark, shared_folder(spark)))
+    trials = sorted(models.tune_fraud_model(spark, medium_dir).collect())
+    assert [row[:2] for row in trials] == [(3, 10), (3, 30), (6, 10), (6, 30)]
+    (best,) = (row for row in trials if row.is_best)
+    assert best.mean_roc_area == max(row.mean_roc_area for row in trials) >= 0.85
+    left = set(files.visible_names(spark, shared_folder(spark))) - before
+    summaries = {"ranking-metrics", "tuned-model", "tuning-trials"}
+    assert {name.rpartition("-")[0] for name in left} == summaries
+
+
+def test_only_a_better_model_is_promoted_and_a_stop_keeps_the_old_one(spark, small_dir, tmp_path):
+    path, log_path = str(tmp_path / "model"), inputs.table_path(small_dir, "payment_log")
+    training.train_final_model(near_a_limit(spark), path, BoostingSettings(trees=1, depth=0))
+
+    def retrain():
+        return training.retrain_and_promote(spark, log_path, path, BoostingSettings(2, 3)).collect()
+
+    def stop(*_):
+        raise OSError("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "publish_note", stop)
+        retrain()
+    better, equal = retrain(), retrain()
+    assert (better[0].current_roc_area, better[0].promoted, equal[0].promoted) == (0.5, True, False)
+    assert all(row.serving_score == row.candidate_score for row in better + equal)
+    area = roc_area((row.isfraud, row.candidate_score) for row in better if row.split == "test")
+    assert last_decision(spark, path)["current_roc_area"] == pytest.approx(area)
+
+
+def test_the_retraining_query_serves_the_winner(spark, small_dir, short_boosting):
+    rows = models.retrain_and_promote(spark, small_dir).collect()
+    assert len(rows) == len(read_rows(small_dir, "payment_log"))
+    for row in rows:
+        assert row.promoted == (row.candidate_roc_area > row.current_roc_area)
+        assert row.serving_score == (row.candidate_score if row.promoted else row.current_score)
+
+
+def test_verdicts_present_the_stored_replies(spark, small_dir, short_boosting, tmp_path):
+    rows = models.request_verdicts(spark, small_dir).collect()
+    assert {row.verdict for row in rows} == {"safe", "danger", "error"}
+    for row in rows:
+        if row.is_error:
+            assert row[2:] == (*[None] * 5, "error")
+        else:
+            percent = (Decimal(repr(row.risk_score)) * 100).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            assert row[-2:] == (float(percent), "danger" if row.risk_score > 0.5 else "safe")
+    with pytest.raises(MissingInputError, match="replies"):
+        scoring.publish_verdicts(spark, str(tmp_path / "none"), str(tmp_path / "verdicts"))
+
+
+def test_limits_are_what_the_same_requests_would_be_told(spark, run):
+    log = [payment(1, "C1", "M", amount=9000.0), payment(2, "C2", "M", amount=None)]
+    profiles = log_profiles(frame(spark, schemas.LOG, log))
+    usual = {"C1": 9000, "C2": 1}
+    trials = product(usual, schemas.PAYMENT_TYPES, TRIAL_MULTIPLES)
+    asked = [
+        request(n, sender_id=sender, type=kind, amount=usual[sender] * multiple)
+        for n, (sender, kind, multiple) in enumerate(trials)
+    ]
+    parsed, replies = parse_requests(frame(spark, schemas.REQUESTS, asked)), defaultdict(list)
+    for reply in sorted(score_requests(parsed, profiles, run.model).collect()):
+        replies[reply.sender_id, reply.tx_type].append(reply)
+    limits = risk_limits(profiles, run.model).collect()
+    assert len(limits) == 10 and any(row.limit_multiple for row in limits)
+    for row in limits:
+        tried = replies[row.sender_id, row.tx_type]
+        assert row.risk_scores == [reply.risk_score for reply in tried]
+        assert row.limit_amount == next((reply.amount for reply in tried if reply.is_fraud), None)
+
+
+def test_every_sender_gets_five_limits(spark, awkward_dir, short_boosting):
+    senders = {row["nameorig"] for row in read_rows(awkward_dir, "payment_log")} - {None}
+    found = models.sender_risk_limits(spark, awkward_dir).select("sender_id", "tx_type").collect()
+    assert sorted(found) == sorted(product(senders, schemas.PAYMENT_TYPES))
+
+
+def test_a_stream_takes_new_profiles_only_when_it_restarts(spark, run, out, tmp_path):
+    profiles, inbox, folder = str(tmp_path / "profiles"), tmp_path / "inbox", str(tmp_path / "out")
+
+    def store_profile_of(sender):
+        write_table(log_profiles(frame(spark, schemas.LOG, [payment(1, sender, "M")])), profiles)
+
+    def deliver(*numbers):
+        write_rows(inbox / str(max(numbers)), schemas.REQUESTS, map(request, numbers))
+
+    def start(interval=None):
+        stream = watch_folder(spark, str(inbox), schemas.REQUESTS)
+        return score_stream(stream, profiles, out.model, folder, interval)
+
+    store_profile_of("C2")
+    deliver(1)
+    with stop_at_load("replies", 2):
+        running = start("100 milliseconds")
+        running.processAllAvailable()
+        store_profile_of("other")
+        for numbers in ((1, 2), (2, 3)):
+            deliver(*numbers)
+            running.processAllAvailable()
+    deliver(3, 4)
+    start().awaitTermination()
+    replies = read_replies(spark, folder).select("request_id", "known_sender")
+    assert sorted(replies.collect()) == [(1, True), (2, True), (3, False), (4, False)]
