@@ -2,10 +2,13 @@
 
 This is the Louvain method (Blondel et al., 2008) with simultaneous moves. Accounts move to the
 neighbouring community that raises modularity most; the communities then become the nodes of a
-smaller graph, on which the same is done. Modularity discounts links to very busy accounts, so a
-large merchant does not pull the whole network into one community.
+smaller graph, on which the same is done. At the end single accounts may move once more, which
+corrects early merges. Modularity discounts links to very busy accounts, so a large merchant does
+not pull the whole network into one community.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from tallyguard.operators.lookup import KeySpread, lookup
 from tallyguard.sources.scratch import Scratch, materialize, scratch_space
 
 
-def account_communities(log: DataFrame, sweeps: int = 3, least_gain: float = 0.01) -> DataFrame:
+def account_communities(log: DataFrame, least_gain: float = 0.001) -> DataFrame:
     """Place every account in one community, and describe the community beside it.
 
     ``community_id`` is the community's first id. ``community_payments`` counts the payments with
@@ -25,11 +28,11 @@ def account_communities(log: DataFrame, sweeps: int = 3, least_gain: float = 0.0
     ``fraud_rate`` the percentage labelled as fraud.
 
     Args:
-        sweeps: How often nodes may move before the graph is contracted.
-        least_gain: Contraction ends once a level raises modularity by less than this.
+        least_gain: The rise in modularity that counts as negligible. Nodes move, and the graph
+            is contracted, until that brings less.
     """
-    if sweeps < 1 or not 0 < least_gain <= 1:
-        raise ValueError("Communities need at least one sweep and a least gain from above 0 to 1")
+    if not 0 < least_gain <= 1:
+        raise ValueError("Communities need a least gain from above 0 to 1")
     ends = ["nameorig", "namedest"]
     with scratch_space(log.sparkSession, "communities") as scratch:
         # A payment with one id missing becomes a link from the other account to itself.
@@ -39,19 +42,21 @@ def account_communities(log: DataFrame, sweeps: int = 3, least_gain: float = 0.0
             .agg(F.count("*").alias("payments"), F.count_if(labelled_fraud()).alias("frauds")),
             F.sum("payments"),
         )
-        levels, modularity, gain = [], -1.0, 1.0
+        levels, level_links, modularity, gain = [], links, -1.0, 1.0
         while gain >= least_gain:
-            grouping = _move_nodes(links, total, sweeps, scratch)
-            contracted = scratch.keep(
-                relabel(links, grouping)
-                .groupBy("node", "other")
-                .agg(F.sum("payments").alias("payments"), F.sum("frauds").alias("frauds"))
-            )
+            grouping = _move_nodes(level_links, total, least_gain, scratch)
+            contracted = scratch.keep(_contract(level_links, grouping))
             gain = _modularity(contracted, total) - modularity
             if gain > 0:
                 levels.append(grouping)
-                links, modularity = contracted, modularity + gain
-        return materialize(_describe(compose(levels, scratch), links), "account-communities")
+                level_links, modularity = contracted, modularity + gain
+        members = _move_nodes(links, total, least_gain, scratch, compose(levels, scratch))
+        return materialize(_describe(members, _contract(links, members)), "account-communities")
+
+
+def _contract(links: DataFrame, grouping: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("payments", "frauds"))
+    return relabel(links, grouping).groupBy("node", "other").agg(*sums)
 
 
 def _internal_payments() -> Column:
@@ -66,25 +71,35 @@ def _modularity(links: DataFrame, total: int) -> float:
     return by_node.agg(F.sum("excess")).first()[0] or 0.0
 
 
-def _move_nodes(links: DataFrame, total: int, sweeps: int, scratch: Scratch) -> DataFrame:
-    """Start with every node alone, and let nodes move ``sweeps`` times.
+def _move_nodes(
+    links: DataFrame,
+    total: int,
+    least_gain: float,
+    scratch: Scratch,
+    start: DataFrame | None = None,
+) -> DataFrame:
+    """Let nodes move from ``start``, or from being alone, until they settle; keep the best found.
 
     A sweep allows moves only to larger communities or only to smaller ones, in turn. Otherwise
     two nodes that move at the same time could trade places for ever.
     """
     edges = both_directions(links.drop("frauds"))
-    degree = F.sum("payments")
-    state = edges.groupBy("node").agg(
-        F.col("node").alias("group"), degree.alias("degree"), degree.alias("volume")
-    )
-    state = scratch.keep(state)
+    degrees = edges.groupBy("node").agg(F.sum("payments").alias("degree"))
+    alone = degrees.withColumn("group", F.col("node"))
+    groupings, scores = [scratch.keep(alone if start is None else degrees.join(start, "node"))], []
     edges = edges.where(F.col("node") != F.col("other"))
     spread = KeySpread(edges)
-    for sweep in range(sweeps):
-        moved = scratch.keep(_best_groups(edges, spread, state, total, upward=sweep % 2 == 0))
-        volumes = moved.groupBy("group").agg(F.sum("degree").alias("volume"))
-        state = lookup(moved, volumes, "group", salt_by="node")
-    return moved
+    for sweep in count():
+        volumes = groupings[-1].groupBy("group").agg(F.sum("degree").alias("volume"))
+        state = lookup(groupings[-1], volumes, "group", salt_by="node")
+        moved, merit = scratch.keep_measured(
+            _best_groups(edges, spread, state, total, upward=sweep % 2 == 0), F.sum("merit")
+        )
+        # Rounded, so that the order of a sum cannot decide anything.
+        scores.append(round(merit / (2 * total), 9) if total else 0.0)
+        if sweep >= 2 and max(scores[-2:]) < max(scores[:-2]) + least_gain:
+            return groupings[scores.index(max(scores))].select("node", "group")
+        groupings.append(moved.drop("merit"))
 
 
 def _best_groups(
@@ -93,6 +108,7 @@ def _best_groups(
     """Each node's best community among its own and those it may move to.
 
     ``state`` has each node's ``degree``, its ``group`` and that group's total degree, ``volume``.
+    The result's ``merit`` adds up to the modularity of ``state``, apart from scale and a constant.
     """
     options = state.select(
         F.col("node").alias("other"),
@@ -116,7 +132,7 @@ def _best_groups(
         lookup(ties, state, "node", salt_by="option", how="inner", spread=spread)
         .where(stays | (is_larger == upward))
         .groupBy("node", "degree")
-        .agg(F.max(choice)["group"].alias("group"))
+        .agg(F.max(choice)["group"].alias("group"), F.max(F.when(stays, gain)).alias("merit"))
     )
 
 

@@ -1,6 +1,7 @@
 """Where stolen money could have gone: reachability along transfers in time order."""
 
 from collections.abc import Iterator
+from itertools import count, islice, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ def trace_stolen_funds(log: DataFrame) -> DataFrame:
     A transfer passes money on if its sender was reached in that hour or before. Each pass follows
     only the accounts whose ``reached_step`` just improved, until none does. ``is_direct`` marks
     the receivers of the fraudulent transfers themselves.
+
+    Long trails are followed in phases. Each drops the routes that have become useless, such as
+    those into a hub that was reached long ago, and builds doubling shortcuts from the rest.
     """
     transfers = log.where(F.col("tx_type") == "TRANSFER").dropna(subset=["step", "namedest"])
     direct = (
@@ -29,18 +33,30 @@ def trace_stolen_funds(log: DataFrame) -> DataFrame:
     )
     with scratch_space(log.sparkSession, "tracing") as scratch:
         routes = scratch.keep(_routes(transfers))
-        spread = KeySpread(routes)
-        reached, improved = scratch.keep_measured(direct, F.count("*"))
-        shortcuts, hops = _growing_shortcuts(routes, scratch), 0
-        while improved:
-            hops += 1
-            arrivals = _follow(routes, reached.where("improved"), spread)
-            if hops > _PLAIN_HOPS:
-                arrivals = arrivals.union(_follow(next(shortcuts), reached))
-            reached, improved = scratch.keep_measured(
-                _merge(reached, arrivals), F.count_if("improved")
-            )
-        return materialize(reached.drop("improved"), "reached-accounts")
+        reached, shortcuts = scratch.keep(direct), repeat(None)
+        for passes in count(_PLAIN_HOPS, 2):
+            spread = KeySpread(routes)
+            for leaps in islice(shortcuts, passes):
+                arrivals = _follow(routes, reached.where("improved"), spread)
+                if leaps is not None:
+                    arrivals = arrivals.union(_follow(leaps, reached))
+                merged = _merge(reached, arrivals)
+                reached, improved = scratch.keep_measured(merged, F.count_if("improved"))
+                if not improved:
+                    return materialize(reached.drop("improved"), "reached-accounts")
+            useful = scratch.keep(_still_useful(routes, reached))
+            routes, shortcuts = useful.drop("is_new"), _growing_shortcuts(useful, scratch)
+
+
+def _still_useful(routes: DataFrame, reached: DataFrame) -> DataFrame:
+    """The routes that could yet improve their payee; ``is_new`` if it has not been reached."""
+    known = reached.select(F.col("account_id").alias("payee"), "reached_step")
+    is_new = F.col("reached_step").isNull()
+    return (
+        lookup(routes, known, "payee", salt_by="payer")
+        .where(is_new | (F.col("arrives") < F.col("reached_step")))
+        .select(*routes.columns, is_new.alias("is_new"))
+    )
 
 
 def _routes(transfers: DataFrame) -> DataFrame:
@@ -77,13 +93,15 @@ def _merge(reached: DataFrame, arrivals: DataFrame) -> DataFrame:
 def _growing_shortcuts(routes: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
     """Yield one route per account that spans up to 2, then 4, then 8 transfers, and so on.
 
-    They start from each account's last route to an account that pays in turn. A shortcut is a
-    real chain of transfers, so it only finds sooner what single hops would find.
+    They start from each account's last route to an account that pays in turn, if possible to one
+    not reached yet. A shortcut is a real chain of transfers, so it only finds sooner what single
+    hops would find.
     """
     payers = routes.select(F.col("payer").alias("payee")).distinct()
     onward = lookup(routes, payers, "payee", salt_by="payer", how="left_semi")
-    last = F.max(F.struct("departs", "arrives", "payee")).alias("route")
-    shortcuts = scratch.keep(onward.groupBy("payer").agg(last).select("payer", "route.*"))
+    last = F.max(F.struct("is_new", "departs", "arrives", "payee")).alias("route")
+    chosen = onward.groupBy("payer").agg(last).select("payer", "route.*")
+    shortcuts = scratch.keep(chosen.drop("is_new"))
     while True:
         shortcuts = scratch.keep(_doubled(shortcuts))
         yield shortcuts

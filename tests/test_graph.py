@@ -1,16 +1,18 @@
 """Network analyses against dense linear algebra and graphs with a known answer."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from tallyguard import schemas
+from tallyguard.graph import tracing
 from tallyguard.graph.communities import account_communities
 from tallyguard.graph.pagerank import account_pagerank
 from tallyguard.graph.rings import fraud_rings
 from tallyguard.graph.tracing import trace_stolen_funds
+from tallyguard.queries import inputs
 from tests.sample_data import frame, payment, read_rows
 
 
@@ -59,6 +61,28 @@ def test_a_long_trail_is_followed_until_time_runs_backward(spark):
     assert sorted(found) == sorted(on_trail + beside_it)
 
 
+def test_a_long_trail_whose_accounts_also_pay_a_hub_takes_few_passes(spark, monkeypatch):
+    trail = [payment(n, f"C{n}", f"C{n + 1}", step=n, isfraud=int(n == 0)) for n in range(1000)]
+    to_hub = [payment(1000 + n, f"C{n}", "hub", step=4000 - n) for n in range(1, 1001)]
+    passes, merge = [], tracing._merge
+    monkeypatch.setattr(tracing, "_merge", lambda *tables: passes.append(1) or merge(*tables))
+    log = frame(spark, schemas.LOG, [*trail, *to_hub, payment(9000, "hub", "out", step=3000)])
+    expected = [(f"C{n + 1}", n, n == 0) for n in range(1000)]
+    expected += [("hub", 3000, False), ("out", 3000, False)]
+    assert sorted(trace_stolen_funds(log).collect()) == sorted(expected)
+    assert len(passes) < 30
+
+
+def test_communities_of_supplied_payments_have_settled(spark, medium_dir):
+    log = inputs.payment_log(spark, medium_dir)
+    community = dict(account_communities(log).select("account_id", "community_id").collect())
+    ends = log.select("nameorig", "namedest").dropna().collect()
+    pairs = [(community[payer], community[payee]) for payer, payee in ends]
+    volumes = Counter(name for pair in pairs for name in pair)
+    by_chance = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
+    assert np.mean([one == other for one, other in pairs]) - by_chance >= 0.49
+
+
 def test_planted_communities_are_found_despite_a_common_merchant(spark):
     draw = random.Random(2)
     pairs = [
