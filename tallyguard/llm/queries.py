@@ -15,6 +15,7 @@ from tallyguard.llm.near_duplicates import find_near_duplicates
 from tallyguard.llm.sharding import assign_shards
 from tallyguard.llm.token_store import read_token_store, write_token_store
 from tallyguard.llm.tokenizing import TextEncoder
+from tallyguard.llm.words import text_or_empty
 from tallyguard.queries.inputs import table_path
 from tallyguard.sources.scratch import new_folder
 
@@ -43,7 +44,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(read_documents(spark, data_dir).select("doc_id", "text"), 8).select(
         "doc_id",
         "size",
-        F.crc32("text").alias("text_crc32"),
+        F.crc32(text_or_empty()).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -24,9 +24,8 @@ def test_every_document_has_one_place(spark, corpus_dir, corpus_rows):
     rows = document_shards(spark, corpus_dir).collect()
     assert sorted(row.doc_id for row in rows) == list(corpus_rows)
     for row in rows:
-        text = corpus_rows[row.doc_id]["text"]
-        assert row.size == len((text or "").encode()) + 1
-        assert row.text_crc32 == (None if text is None else zlib.crc32(text.encode()))
+        data = (corpus_rows[row.doc_id]["text"] or "").encode()
+        assert (row.size, row.text_crc32) == (len(data) + 1, zlib.crc32(data))
     sizes = shard_sizes(rows)
     assert set(sizes) <= set(range(8))
     assert max(sizes.values()) <= sizes.total() / 8 + max(row.size for row in rows)
