@@ -14,6 +14,8 @@ from tallyguard.errors import JobError
 from tallyguard.ml.classifier import DEFAULT_BOOSTING, BoostingSettings
 from tallyguard.plans import features, ingest, refresh, reports, scoring, training, warehouse
 from tallyguard.session import build_session
+from tallyguard.sources.models import last_decision
+from tallyguard.sources.tables import write_table
 from tallyguard.streaming import log_files, payments, requests
 from tallyguard.streaming.runner import watch_folder
 
@@ -69,14 +71,25 @@ def _add_batch_commands(add: Callable[..., None]) -> None:
     boosting.add_argument("--trees", type=int, default=DEFAULT_BOOSTING.trees)
     boosting.add_argument("--depth", type=int, default=DEFAULT_BOOSTING.depth)
     boosting.add_argument("--learning-rate", type=float, default=DEFAULT_BOOSTING.learning_rate)
+    boosting.add_argument(
+        "--rows-per-class",
+        type=int,
+        default=DEFAULT_BOOSTING.rows_per_class,
+        help="fit on a draw of about this many rows of each class; 0 for all",
+    )
 
     def settings(a: argparse.Namespace) -> BoostingSettings:
-        return BoostingSettings(a.trees, a.depth, a.learning_rate)
+        rows = a.rows_per_class or None
+        return BoostingSettings(a.trees, a.depth, a.learning_rate, rows_per_class=rows)
 
     def train(spark: SparkSession, a: argparse.Namespace) -> None:
-        training.train_model(spark, a.features, a.model, a.report, settings(a))
+        training.refresh_model(spark, a.features, a.model, a.report, settings(a))
         _show(spark.read.json(a.report))
 
+    def retrain(spark: SparkSession, a: argparse.Namespace) -> dict:
+        training.retrain_and_promote(spark, a.log, a.model, settings(a))
+        return last_decision(spark, a.model)
+
     add(
         "refresh csv output",
         "Run every job from raw CSV logs, resuming a stopped run.",
@@ -95,6 +108,14 @@ def _add_batch_commands(add: Callable[..., None]) -> None:
         lambda s, a: warehouse.build_warehouse(s, a.log, a.warehouse, a.sample_size),
         sampling,
     )
+    add(
+        "csv-warehouse csv warehouse quarantine",
+        "Build the star schema straight from CSV logs, setting bad lines aside.",
+        lambda s, a: warehouse.build_warehouse_from_csv(
+            s, a.csv, a.warehouse, a.quarantine, a.sample_size
+        ),
+        sampling,
+    )
     add(
         "append log warehouse",
         "Add a typed log to the warehouse, once.",
@@ -111,6 +132,17 @@ def _add_batch_commands(add: Callable[..., None]) -> None:
         lambda s, a: features.build_profile_table(s, a.warehouse, a.profiles),
     )
     add("train features model report", "Train, evaluate and save the classifier.", train, boosting)
+    add(
+        "retrain log model",
+        "Train on a new log, and replace the serving model only with a better one.",
+        retrain,
+        boosting,
+    )
+    add(
+        "limits profiles model limits",
+        "Write how much each sender can pay before the model says danger.",
+        lambda s, a: scoring.store_risk_limits(s, a.profiles, a.model, a.limits),
+    )
     add(
         "score requests profiles model replies",
         "Answer a table of requests.",
@@ -124,11 +156,23 @@ def _add_batch_commands(add: Callable[..., None]) -> None:
 
 
 def _add_report_commands(add: Callable[..., None]) -> None:
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="write the whole result there, as Parquet")
+
+    def sql(spark: SparkSession, a: argparse.Namespace) -> None:
+        result = reports.query_warehouse(spark, a.warehouse, a.statement)
+        _show(write_table(result, a.output) if a.output else result)
+
     add(
         "stats log stats",
         "Write the statistics document.",
         lambda s, a: reports.publish_stats(s, a.log, a.stats),
     )
+    add(
+        "csv-stats csv stats",
+        "Write the statistics document straight from CSV logs.",
+        lambda s, a: reports.publish_csv_stats(s, a.csv, a.stats),
+    )
     add(
         "dashboard stats",
         "Print the dashboard's figures.",
@@ -145,10 +189,26 @@ def _add_report_commands(add: Callable[..., None]) -> None:
         lambda s, a: reports.export_warehouse(s, a.warehouse, a.records),
     )
     add(
-        "sql warehouse statement",
-        "Print the start of a SQL result over dim_account, dim_time and fact_transaction.",
-        lambda s, a: _show(reports.query_warehouse(s, a.warehouse, a.statement)),
+        "senders warehouse records",
+        "Write and print the first senders, as choices for a risk check.",
+        lambda s, a: _show(reports.publish_senders(s, a.warehouse, a.records)),
+    )
+    add(
+        "sender warehouse records sender_id",
+        "Write and print the feature rows of one sender.",
+        lambda s, a: _show(reports.publish_sender_history(s, a.warehouse, a.records, a.sender_id)),
+    )
+    add(
+        "balances warehouse history",
+        "Write each account's balance history.",
+        lambda s, a: warehouse.store_balance_history(s, a.warehouse, a.history),
+    )
+    add(
+        "verdicts replies verdicts",
+        "Write and print the percentage and verdict of stored batch or stream replies.",
+        lambda s, a: _show(scoring.publish_verdicts(s, a.replies, a.verdicts)),
     )
+    add("sql warehouse statement", "Query dim_account, dim_time and fact_transaction.", sql, output)
 
 
 def _add_stream_commands(add: Callable[..., None]) -> None:

@@ -12,7 +12,7 @@ from tallyguard.functions.money import amount_vs_avg, money_sum
 from tallyguard.functions.numbers import finite, share
 from tallyguard.operators.lookup import KeySpread, lookup
 from tallyguard.operators.star import with_account_id
-from tallyguard.sources.scratch import materialize
+from tallyguard.sources.scratch import Scratch, new_folder
 
 # What a missing sender id or payment type becomes in the feature table.
 MISSING_TEXT = "0"
@@ -144,7 +144,13 @@ def build_features(facts: DataFrame, accounts: DataFrame) -> DataFrame:
 def sender_history(facts: DataFrame, accounts: DataFrame, sender_id: str) -> DataFrame:
     """The feature rows of one sender, computed from that sender's facts alone."""
     # Once stored, the sender's dimension row is known to be small, and no fact is shuffled for it.
-    sender = materialize(accounts.where(F.col("account_id") == sender_id), "sender")
-    own_facts = materialize(with_account_id(facts, sender, "sender"), "sender-facts")
+    stored = Scratch(new_folder(facts.sparkSession, "sender-history"))
+    sender, key_range = stored.keep_measured(
+        accounts.where(F.col("account_id") == sender_id),
+        F.array(F.min("account_key"), F.max("account_key")),
+    )
+    near = facts.where(F.col("sender_account_key").between(*key_range))
+    narrow = near.drop("time_key", *schemas.BALANCES)
+    own_facts = stored.keep(with_account_id(narrow, sender, "sender"))
     payments = with_account_id(own_facts, accounts, "receiver")
     return project_features(with_sender_profile(payments)).drop("sender_id")

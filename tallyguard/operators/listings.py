@@ -17,12 +17,15 @@ from tallyguard.operators.features import MISSING_TEXT, warehouse_sender_totals
 from tallyguard.operators.lookup import fits_broadcast
 from tallyguard.operators.ordering import first_rows
 from tallyguard.operators.star import denormalize, with_hour
-from tallyguard.sources.scratch import materialize
+from tallyguard.sources.scratch import Scratch, materialize, new_folder
 from tallyguard.sources.warehouse import Star
 
 # How many more candidates than places a top list starts with.
 _SPARE_CANDIDATES = 100
 
+# How many ids per place a list of the latest facts looks back, before it reads them all.
+_LOOKBACKS = (100, 100_000, 100_000_000)
+
 
 def _top_with_ids(
     facts: DataFrame,
@@ -45,9 +48,29 @@ def _top_with_ids(
     return first_rows(denormalize(facts, accounts), count, order_by, group_by)
 
 
-def recent_transactions(facts: DataFrame, accounts: DataFrame, count: int = 20) -> DataFrame:
-    """The ``count`` facts that were loaded last, whatever their hour, with their account ids."""
-    return _top_with_ids(facts, accounts, count, [F.desc("transaction_id")]).select(
+def _latest_facts(facts: DataFrame, accounts: DataFrame, count: int, next_id: int) -> DataFrame:
+    """Facts are stored in runs of ids, so a scan for a range of ids skips nearly all of them."""
+    latest_first = [F.desc("transaction_id")]
+    for lookback in _LOOKBACKS:
+        tail = facts.where(F.col("transaction_id") >= max(next_id - count * lookback, -(2**63)))
+        stored = Scratch(new_folder(facts.sparkSession, "latest-facts"))
+        top = _top_with_ids(tail, accounts, count, latest_first)
+        listed, found = stored.keep_measured(top, F.count("*"))
+        if found == count:
+            return listed
+    return _top_with_ids(facts, accounts, count, latest_first)
+
+
+def recent_transactions(
+    facts: DataFrame, accounts: DataFrame, count: int = 20, next_id: int | None = None
+) -> DataFrame:
+    """The ``count`` facts that were loaded last, whatever their hour, with their account ids.
+
+    ``next_id`` may give the id at which the facts end, to spare looking for it.
+    """
+    if next_id is None:
+        next_id = facts.agg(F.max("transaction_id")).first()[0] or 0
+    return _latest_facts(facts, accounts, count, next_id).select(
         "transaction_id",
         "list_position",
         "tx_type",

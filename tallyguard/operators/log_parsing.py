@@ -9,10 +9,11 @@ from tallyguard.functions.labels import labelled_fraud
 from tallyguard.functions.money import money_sum
 from tallyguard.functions.numbers import parse_amount, parse_integer
 from tallyguard.operators.lookup import lookup
-from tallyguard.operators.ordering import SLICE, running_counts, slice_by_range, slice_by_value
+from tallyguard.operators.ordering import running_counts, slice_by_range
 from tallyguard.sources.scratch import Scratch
 
 _NUMBER_COLUMNS = ("step", *schemas.MONEY_COLUMNS, "isfraud")
+_LINES_PER_PIECE = 100_000
 
 
 def check_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
@@ -22,8 +23,9 @@ def check_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     line keeps its ``line_text`` and has the first reason that applies: ``bad_header``,
     ``bad_quote``, ``field_count``, or ``bad_number`` with the ``bad_column`` at fault.
     """
-    firsts = scratch.keep(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
-    headers = scratch.keep(_describe_headers(lines.join(firsts, firsts.columns, "left_semi")))
+    first = F.min(F.struct("line_no", "line_text")).alias("first")
+    firsts = lines.groupBy("file_name").agg(first).select("file_name", "first.*")
+    headers = scratch.keep(_describe_headers(firsts))
     text = csv_fields.strip_carriage_return(F.col("line_text"))
     split = (
         lookup(lines, headers, "file_name", salt_by="line_no")
@@ -55,8 +57,8 @@ def accepted_rows(checked: DataFrame, scratch: Scratch, first_id: int = 0) -> Da
     Files are cut into pieces by line number. Only the pieces' sizes are put in order, and a line
     is numbered within its piece.
     """
-    accepted = slice_by_value(checked.where(F.col("reason").isNull()), "line_no")
-    pieces = accepted.withColumn("piece", F.struct("file_name", SLICE))
+    piece = F.struct("file_name", F.floor(F.col("line_no") / _LINES_PER_PIECE).alias("number"))
+    pieces = checked.where(F.col("reason").isNull()).withColumn("piece", piece)
     sizes = slice_by_range(pieces.groupBy("piece").count(), "piece", scratch)
     starts = running_counts(sizes, ["piece"], ["count"]).select(
         "piece", (F.col("count_so_far") - F.col("count") + first_id).alias("start")
@@ -85,6 +87,18 @@ def load_report(lines: DataFrame, checked: DataFrame) -> DataFrame:
     return report.fillna(0, ["accepted_lines", "rejected_lines", "volume", "fraud_count"])
 
 
+def delivery_report(report: DataFrame, delivery: Column) -> DataFrame:
+    """Add up a :func:`load_report` for logs that came in several files, by ``delivery``."""
+    return report.groupBy(delivery.alias("file_name")).agg(
+        F.sum("accepted_lines").alias("accepted_lines"),
+        F.sum("rejected_lines").alias("rejected_lines"),
+        money_sum("volume").alias("volume"),
+        F.sum("fraud_count").alias("fraud_count"),
+        F.min("first_step").alias("first_step"),
+        F.max("last_step").alias("last_step"),
+    )
+
+
 def _describe_headers(headers: DataFrame) -> DataFrame:
     """``places`` holds each required column's position, counted from 1, or 0 if it is absent."""
     text = csv_fields.strip_byte_order_mark(csv_fields.strip_carriage_return(F.col("line_text")))

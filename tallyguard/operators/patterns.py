@@ -93,7 +93,8 @@ def exact_cash_outs(
 
     def salted(legs: DataFrame, own: str, other: str) -> DataFrame:
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-        return legs.withColumn(own, F.pmod(F.hash("row_id"), F.lit(salts))).withColumn(other, every_salt)
+        own_salt = F.pmod(F.hash("row_id"), F.lit(salts))
+        return legs.withColumn(own, own_salt).withColumn(other, every_salt)
 
     day = day_no("step")
     parts = ["transfer_part", "withdrawal_part"]

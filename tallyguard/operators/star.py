@@ -31,10 +31,15 @@ def head_transactions(log: DataFrame, size: int) -> DataFrame:
 
 def log_fingerprint(log: DataFrame) -> str:
     """Identify a log by its rows, whatever their order and whichever files they came in."""
+    return measure_log(log)[0]
+
+
+def measure_log(log: DataFrame) -> tuple[str, int]:
+    """The :func:`log_fingerprint` and the number of rows, from one pass."""
     # A hash skips nulls, so their places are hashed too.
     parts = [*schemas.LOG.names, *(F.isnull(name) for name in schemas.LOG.names)]
     count, digest = log.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*parts)))).first()
-    return f"log-{count}-{digest or 0}"
+    return f"log-{count}-{digest or 0}", count
 
 
 def distinct_accounts(log: DataFrame, role: str) -> DataFrame:
@@ -139,9 +144,11 @@ def attach_account_key(
     return lookup(log, keys, column, salt_by="row_id", null_safe=True, spread=spread)
 
 
-def attach_keys(log: DataFrame, accounts: DataFrame, hours: DataFrame) -> DataFrame:
+def attach_keys(
+    log: DataFrame, accounts: DataFrame, hours: DataFrame, sample: DataFrame | None = None
+) -> DataFrame:
     """Add all three foreign keys, from dimensions that hold each id and step once."""
-    spread = KeySpread(log)
+    spread = KeySpread(log, sample)
     keyed = attach_time_key(log, hours, spread)
     for role in ROLE_COLUMNS:
         keyed = attach_account_key(keyed, accounts, role, spread)
@@ -160,15 +167,20 @@ def project_fact(keyed: DataFrame) -> DataFrame:
 
 
 def fact_rows(
-    log: DataFrame, accounts: DataFrame, hours: DataFrame, first_id: int = 0
+    log: DataFrame,
+    accounts: DataFrame,
+    hours: DataFrame,
+    first_id: int = 0,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """One fact per log row, numbered from ``first_id`` in ``row_id`` order.
 
     Numbering comes last, so that the facts are written in runs of ids and Parquet statistics
-    can skip most of the table for a range of ids.
+    can skip most of the table for a range of ids. A stored planning ``sample`` of the log serves
+    all joins and the numbering.
     """
-    sliced = slice_by_value(log, "row_id")
-    keyed = attach_keys(sliced, accounts, hours)
+    sliced = slice_by_value(log, "row_id", sample)
+    keyed = attach_keys(sliced, accounts, hours, sample)
     return project_fact(
         number_rows(keyed, ["row_id"], "transaction_id", start=first_id, counted=sliced)
     )

@@ -5,10 +5,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyguard.functions.records import union_all
 from tallyguard.operators.log_parsing import accepted_rows, check_lines, rejected_lines
 from tallyguard.session import run_together
 from tallyguard.sources.csv_logs import read_log_lines
-from tallyguard.sources.scratch import materialize, scratch_space
+from tallyguard.sources.scratch import new_folder, scratch_space
 from tallyguard.sources.tables import write_table
 
 
@@ -41,7 +42,10 @@ def screen_logs(spark: SparkSession, csv_path: str, quarantine_path: str) -> Dat
 
 
 def read_transactions(spark: SparkSession, csv_path: str) -> DataFrame:
-    """The accepted rows of CSV logs, for work that needs no lasting table or quarantine."""
-    with scratch_space(spark, "read") as scratch:
-        checked = scratch.keep(check_lines(read_log_lines(spark, csv_path, scratch), scratch))
-        return materialize(accepted_rows(checked, scratch), "transactions")
+    """Every data line of CSV logs, for work that needs no table at a place of its own.
+
+    An accepted line has a ``row_id`` and the log's columns. A rejected one has null there, and
+    instead its ``reason``, ``bad_column`` and ``line_text``.
+    """
+    folders = new_folder(spark, "transactions"), new_folder(spark, "rejected-lines")
+    return union_all(ingest_logs(spark, csv_path, *folders))

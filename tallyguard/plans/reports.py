@@ -1,8 +1,11 @@
 """Jobs: the documents and lists that the dashboard shows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyguard.operators import listings, sketches, stats
+from tallyguard.operators import features, listings, log_parsing, sketches, stats
+from tallyguard.sources.csv_logs import read_log_lines
+from tallyguard.sources.scratch import scratch_space
 from tallyguard.sources.tables import (
     export_records,
     read_log,
@@ -11,7 +14,7 @@ from tallyguard.sources.tables import (
     write_stats,
     write_table,
 )
-from tallyguard.sources.warehouse import read_warehouse, register_views
+from tallyguard.sources.warehouse import Warehouse, read_warehouse, register_views
 
 
 def publish_stats(spark: SparkSession, log_path: str, stats_path: str) -> DataFrame:
@@ -20,6 +23,18 @@ def publish_stats(spark: SparkSession, log_path: str, stats_path: str) -> DataFr
     return read_stats(spark, stats_path)
 
 
+def publish_csv_stats(spark: SparkSession, csv_path: str, stats_path: str) -> dict[str, int]:
+    """Write the statistics document straight from raw CSV logs, and report the rejected lines."""
+    with scratch_space(spark, "csv-stats") as scratch:
+        checked = log_parsing.check_lines(read_log_lines(spark, csv_path, scratch), scratch)
+        lines, rejected = scratch.keep_measured(
+            checked.select("tx_type", "amount", "isfraud", "reason"), F.count("reason")
+        )
+        totals = stats.type_totals(lines.where(F.col("reason").isNull()))
+        write_stats(stats.stats_document(totals), stats_path)
+    return {"rejected_lines": rejected}
+
+
 def dashboard(spark: SparkSession, stats_path: str) -> DataFrame:
     """The dashboard's figures, from the stored document alone."""
     return stats.dashboard_figures(read_stats(spark, stats_path))
@@ -31,7 +46,27 @@ def publish_recent(
     """Store the latest transactions as JSON records, and return them as stored."""
     register_views(read_warehouse(spark, warehouse_path))
     facts, accounts = spark.table("fact_transaction"), spark.table("dim_account")
-    return export_records(listings.recent_transactions(facts, accounts, count), records_path)
+    # A plain snapshot has no note of its highest id.
+    next_id = Warehouse(spark, warehouse_path).facts.next_key("transaction_id") or None
+    recent = listings.recent_transactions(facts, accounts, count, next_id)
+    return export_records(recent, records_path)
+
+
+def publish_senders(
+    spark: SparkSession, warehouse_path: str, records_path: str, count: int = 1000
+) -> DataFrame:
+    """Store the senders that are offered for a risk check as JSON records, and return them."""
+    star = read_warehouse(spark, warehouse_path)
+    return export_records(listings.first_senders(star.facts, star.accounts, count), records_path)
+
+
+def publish_sender_history(
+    spark: SparkSession, warehouse_path: str, records_path: str, sender_id: str
+) -> DataFrame:
+    """Store all feature rows of one sender as JSON records, and return them."""
+    star = read_warehouse(spark, warehouse_path)
+    history = features.sender_history(star.facts, star.accounts, sender_id)
+    return export_records(history, records_path)
 
 
 def export_warehouse(spark: SparkSession, warehouse_path: str, records_path: str) -> DataFrame:

@@ -1,12 +1,17 @@
 """Queries on the raw CSV logs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyguard import schemas
-from tallyguard.plans import ingest, refresh
+from tallyguard.operators.stats import flatten_stats
+from tallyguard.plans import ingest, refresh, reports, warehouse
 from tallyguard.queries import inputs
 from tallyguard.queries import sql_parts as sql
+from tallyguard.queries.dashboard import GLOBAL_STATS_SQL
+from tallyguard.queries.warehouse import LOADED_FACTS_SQL, stored_payments
 from tallyguard.sources.scratch import new_folder
+from tallyguard.sources.tables import read_stats
 
 _FIELD = '"(?:[^"]|"")*"|[^",][^,]*|'
 
@@ -77,6 +82,33 @@ FROM checked_lines WHERE reason IS NOT NULL
 """
 
 
+def warehouse_from_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema straight from the CSV logs, and return its facts with their values."""
+    out = refresh.Outputs.under(new_folder(spark, "csv-warehouse"))
+    source = inputs.table_path(data_dir, "log_lines")
+    warehouse.build_warehouse_from_csv(spark, source, out.warehouse, out.quarantine)
+    return stored_payments(spark, out.warehouse)
+
+
+_LINES_AS_LOG = f"{CHECKED_LINES}, payment_log AS (SELECT * FROM accepted_lines)"
+
+FACTS_FROM_LINES_SQL = f"WITH {_LINES_AS_LOG} {LOADED_FACTS_SQL}"
+
+
+def stats_from_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the statistics document of the CSV logs, and return it with the lines rejected."""
+    path = new_folder(spark, "stats")
+    report = reports.publish_csv_stats(spark, inputs.table_path(data_dir, "log_lines"), path)
+    rejected = F.lit(report["rejected_lines"]).cast("long")
+    return flatten_stats(read_stats(spark, path)).withColumn("rejected_lines", rejected)
+
+
+STATS_FROM_LOG_FILES_SQL = f"""
+WITH {_LINES_AS_LOG}
+SELECT *, (SELECT count(reason) FROM checked_lines) AS rejected_lines FROM ({GLOBAL_STATS_SQL})
+"""
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every job from the raw logs to the statistics, and return the control totals."""
     source = inputs.table_path(data_dir, "log_lines")

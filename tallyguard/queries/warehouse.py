@@ -177,3 +177,31 @@ FROM (
 )
 GROUP BY step, tx_type
 """
+
+
+def account_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the periods in which each account of the warehouse had one balance."""
+    return warehouse.store_balance_history(spark, data_dir, new_folder(spark, "balances"))
+
+
+ACCOUNT_BALANCE_HISTORY_SQL = """
+WITH sides AS (
+    SELECT transaction_id, time_key, 0 AS side, sender_account_key AS account_key,
+        oldbalanceorg AS earlier, newbalanceorig AS balance
+    FROM stored_facts
+    UNION ALL
+    SELECT transaction_id, time_key, 1, receiver_account_key, oldbalancedest, newbalancedest
+    FROM stored_facts
+), closing AS (
+    SELECT account_id, step AS from_step, balance, transaction_id
+    FROM sides JOIN stored_hours USING (time_key) JOIN stored_accounts USING (account_key)
+    WHERE step IS NOT NULL AND account_id IS NOT NULL AND isfinite(balance)
+        AND (earlier = 0 AND balance = 0) IS NOT TRUE
+    QUALIFY row_number()
+        OVER (PARTITION BY account_id, step ORDER BY transaction_id DESC, side DESC) = 1
+), changes AS (
+    SELECT * FROM closing
+    QUALIFY balance IS DISTINCT FROM lag(balance) OVER (PARTITION BY account_id ORDER BY from_step)
+)
+SELECT *, lead(from_step) OVER (PARTITION BY account_id ORDER BY from_step) AS to_step FROM changes
+"""

@@ -17,6 +17,9 @@ _LOSSLESS_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A CSV file whose values may hold line breaks is read by one task, so none may grow large.
+FEATURE_ROWS_PER_FILE = 1_000_000
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType, what: str) -> DataFrame:
     """Read the columns of ``schema`` from a Parquet table; ``what`` names it in errors."""
@@ -55,7 +58,8 @@ def write_features(features: DataFrame, path: str) -> None:
     """Replace the feature table, which is kept as headered CSV for use outside Spark."""
     files.require_replaceable(features.sparkSession, path, r"part-.*\.csv")
     columns = features.select(*schemas.FEATURES.names)
-    columns.write.options(**_LOSSLESS_CSV).csv(path, mode="overwrite")
+    writer = columns.write.options(maxRecordsPerFile=FEATURE_ROWS_PER_FILE, **_LOSSLESS_CSV)
+    writer.csv(path, mode="overwrite")
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:

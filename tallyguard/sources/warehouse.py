@@ -1,5 +1,6 @@
 """The stored star schema: an account dimension, a time dimension and a fact table."""
 
+import uuid
 from functools import partial
 from typing import NamedTuple
 
@@ -76,9 +77,11 @@ class Warehouse:
         return max(self.hours.next_key("time_key"), self.facts.next_key("time_key"))
 
 
-def write_warehouse(star: Star, path: str, load_id: str = "import") -> dict[str, int]:
+def write_warehouse(star: Star, path: str) -> dict[str, int]:
     """Replace the warehouse at ``path`` with ready-made tables and report their row counts."""
     warehouse = Warehouse(star.facts.sparkSession, path)
+    # An id of its own, so that the facts of an earlier import never pass for those of this one.
+    load_id = f"import-{uuid.uuid4().hex}"
     run_together(
         warehouse.spark,
         partial(warehouse.accounts.replace, star.accounts, load_id),

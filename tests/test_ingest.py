@@ -93,3 +93,14 @@ def test_missing_input_stops_the_job(spark, tmp_path, folder):
     (tmp_path / "empty").mkdir()
     with pytest.raises(MissingInputError, match="CSV log"):
         ingest_logs(spark, str(tmp_path / folder), str(tmp_path / "log"), str(tmp_path / "bad"))
+
+
+def test_reading_accounts_for_every_line(spark, tmp_path):
+    lines = [f"1,PAYMENT,{amount},C1,0,0,M1,0,0,0" for amount in ("1", "Infinity", "3")]
+    (tmp_path / "log.csv").write_text("\n".join([HEADER, *lines]))
+    rows = read_transactions(spark, str(tmp_path)).orderBy("line_no")
+    assert rows.select("row_id", "amount", "reason", "line_text").collect() == [
+        (0, 1.0, None, None),
+        (None, None, "bad_number", lines[1]),
+        (1, 3.0, None, None),
+    ]

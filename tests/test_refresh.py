@@ -8,6 +8,8 @@ import pytest
 from tallyguard import cli, schemas
 from tallyguard.ml.classifier import BoostingSettings
 from tallyguard.plans import refresh
+from tallyguard.sources.tables import read_stats
+from tallyguard.sources.warehouse import read_warehouse
 from tallyguard.streaming.requests import read_replies
 from tests.sample_data import HEADER, WORKED_EXAMPLE, request, worked_log, write_rows
 
@@ -33,7 +35,7 @@ def test_a_restart_resumes_and_new_input_starts_over(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, refresh.__name__)
     write_csv(tmp_path / "csv" / "1.csv")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(refresh, "train_model", stop_halfway)
+        patch.setattr(refresh, "refresh_model", stop_halfway)
         run()
     expected = [
         ("dim_account", 7, None, None),
@@ -65,6 +67,11 @@ def test_the_commands_lead_from_a_csv_file_to_scores(spark, tmp_path, capsys):
     assert json.loads(run("warehouse log star"))["fact_transaction"] == 8
     assert json.loads(run("append more star"))["fact_transaction"] == 16
     assert "1426.0" in run("sql star", "SELECT sum(amount) FROM fact_transaction")
+    run("sql star", "SELECT * FROM range(500)", "--output", str(tmp_path / "answer"))
+    assert spark.read.parquet(str(tmp_path / "answer")).count() == 500
+    assert "C5" in run("senders star choices")
+    assert run("sender star history", "C2").count("PAYMENT") == 6
+    run("balances star balances")
     assert "DEBIT" in run("recent star latest")
     run("export star records")
     run("stats log stats")
@@ -78,6 +85,23 @@ def test_the_commands_lead_from_a_csv_file_to_scores(spark, tmp_path, capsys):
     replies = spark.read.json(str(tmp_path / "replies"))
     live = read_replies(spark, str(tmp_path / "live")).select(*replies.columns)
     assert replies.count() == 2 and set(live.collect()) == set(replies.collect())
+    shown = [sorted(run(f"verdicts {name} verdicts").splitlines()) for name in ("replies", "live")]
+    assert shown[0] == shown[1] and any("|error" in line for line in shown[0])
+    run("limits profiles model limits")
+    assert spark.read.parquet(str(tmp_path / "limits")).count() == 25
+    assert "promoted" in json.loads(run("retrain log model", "--trees", "1"))
+
+
+def test_warehouse_and_statistics_come_straight_from_a_csv_file(spark, tmp_path, capsys):
+    csv, star, bad, stats = (str(tmp_path / name) for name in ("log.csv", "star", "bad", "stats"))
+    write_csv(tmp_path / "log.csv")
+    with open(csv, "a") as file:
+        file.write("\nthis line is broken on purpose")
+    for command in (["csv-warehouse", csv, star, bad], ["csv-stats", csv, stats]):
+        assert cli.main(command) == 0
+        assert json.loads(capsys.readouterr().out)["rejected_lines"] == 1
+    assert read_warehouse(spark, star).facts.count() == 8
+    assert read_stats(spark, stats).first().kpis == (8, 713.0, 2, 25.0)
 
 
 def test_a_missing_input_is_one_line_and_a_failure_status(spark, tmp_path, capsys):

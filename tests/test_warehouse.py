@@ -128,3 +128,12 @@ def test_missing_inputs_stop_the_jobs(spark, tmp_path, log_path, path):
         append_log(spark, log_path, path)
     with pytest.raises(UnusableInputError, match="amount"):
         build_warehouse(spark, write_rows(tmp_path / "hours", schemas.HOURS, []), path)
+
+
+def test_a_repeated_import_that_stops_before_its_facts_cannot_be_opened(spark, small_dir, tmp_path):
+    stored, path = read_warehouse(spark, small_dir), str(tmp_path / "star")
+    write_warehouse(stored, path)
+    with stop_at_load("dim_time", 0, marked=True):
+        write_warehouse(stored, path)
+    with pytest.raises(MissingInputError, match="did not finish"):
+        read_warehouse(spark, path)
