@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tallyguard.llm import arrays, gru
 from tallyguard.llm.tasks import Columns, map_texts
 from tallyguard.llm.words import texts_of
-from tallyguard.operators.ordering import first_rows
+from tallyguard.operators.lookup import lookup
+from tallyguard.sources.scratch import scratch_space
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 96
@@ -67,8 +68,8 @@ def train_identifier(
     """Learn from ``text`` and ``lang``. Rows without a language or without a letter are skipped.
 
     Args:
-        per_language: How many documents of each language are drawn. Each gives one excerpt of up
-            to 768 bytes from a random place.
+        per_language: About how many documents of each language are drawn. Each gives one excerpt
+            of up to 768 bytes from a random place.
         max_examples: The bound on the whole sample, which is fitted in memory.
         hidden: Units per direction. Raise it, and ``steps``, for more than a few languages.
     """
@@ -80,8 +81,12 @@ def train_identifier(
         draw.alias("draw"),
         F.substring(F.col("text").cast("binary"), start, _EXCERPT_BYTES).alias("excerpt"),
     )
-    drawn = first_rows(excerpts, per_language, ["draw"], ["lang"])
-    sample = drawn.orderBy("list_position", "lang").limit(max_examples).collect()
+    with scratch_space(labelled.sparkSession, "language-sizes") as scratch:
+        sizes = scratch.keep(labelled.groupBy("lang").count())
+        # A draw scaled to the size of its language is about the row's place in a random order.
+        place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+        drawn = lookup(excerpts, sizes, "lang", salt_by="draw").where(place <= per_language)
+        sample = drawn.orderBy(place, "lang").limit(max_examples).collect()
     if not sample:
         return LanguageIdentifier((UNDETERMINED,), None)
     languages, labels = np.unique(np.array([row.lang for row in sample], object), False, True)
