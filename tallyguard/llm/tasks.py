@@ -10,10 +10,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyguard.llm import arrays
 from tallyguard.sources import files
 from tallyguard.sources.scratch import new_folder
 
@@ -23,6 +26,9 @@ Columns = dict[str, object]
 BATCH_BYTES = 2 << 20
 
 _ARCHIVE = "tallyguard-tasks.zip"
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Arrays are added in slabs of this many numbers, from this many tasks at a time: 16 MB in all.
+_SLAB, _FAN_IN = 8192, 256
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -41,26 +47,41 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def text_batches(batches: Batches, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the ``text`` of each is at most ``limit`` bytes plus one document."""
+    """Regroup batches so that the ``text`` of each is at most ``limit`` bytes plus one document."""
+    pending, room = [], limit
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
-        _, starts, counts = np.unique(
-            (np.cumsum(sizes) - sizes) // limit, return_index=True, return_counts=True
-        )
-        for start, count in zip(starts, counts):
-            yield batch.slice(start, count)
+        # Even an empty text takes some memory to work on.
+        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 64
+        while len(batch):
+            count = int(np.searchsorted(np.cumsum(sizes), room)) + 1
+            pending.append(batch[:count])
+            room -= sizes[:count].sum()
+            batch, sizes = batch[count:], sizes[count:]
+            if room <= 0:
+                yield pa.concat_batches(pending)
+                pending, room = [], limit
+    if pending:
+        yield pa.concat_batches(pending)
 
 
 def map_task(
     rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Run ``task`` on the batches of each partition. It yields columns by name."""
-    ship_library(rows.sparkSession)
+    """Run ``task`` on the batches of each partition. It yields columns by name.
+
+    Unless the session says otherwise, Spark is told to hand over :data:`BATCH_BYTES` at a time.
+    Its default would hold some 64 MB of text outside the heap, several times for each task.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, BATCH_BYTES)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
             yield pa.RecordBatch.from_pydict(columns, layout)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -75,22 +96,37 @@ def map_texts(
     return map_task(rows, lambda batches: map(function, text_batches(batches, limit)), schema)
 
 
+def _add_slabs(slabs: pa.Table) -> pa.Table:
+    data, _ = arrays.bytes_of(slabs.sort_by("task")["values"].combine_chunks())
+    total = data.view(np.float64).reshape(len(slabs), -1).sum(0)
+    columns = slabs["slab"][:1], slabs["parent"][:1], pa.array([total.tobytes()])
+    return pa.table(columns, names=["slab", "task", "values"])
+
+
 def sum_over_tasks(
     rows: DataFrame, task: Callable[[Batches], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Add up the array that ``task`` makes of each partition.
 
-    The sum runs as a tree, so no machine receives more than a handful of arrays.
+    The executors add them slab by slab, as a tree and in a fixed order. Only the sum is fetched.
     """
+    total, schema = np.zeros(math.prod(shape)), "slab long, task long, values binary"
+    bounds = np.append(np.arange(0, len(total), _SLAB), len(total))
 
-    def partial_sum(batches: Batches) -> Iterator[Columns]:
+    def cut_into_slabs(batches: Batches) -> Iterator[Columns]:
         values = task(batches)
         if values.any():
-            yield {"values": [values.astype(np.float64).tobytes()]}
-
-    def add(total: np.ndarray | float, values: np.ndarray | float) -> np.ndarray | float:
-        return total + values
-
-    arrays = map_task(rows, partial_sum, "values binary").rdd.map(lambda row: np.frombuffer(row[0]))
-    depth = max(2, math.ceil(math.log(max(arrays.getNumPartitions(), 1), 8)))
-    return (np.zeros(math.prod(shape)) + arrays.treeAggregate(0.0, add, add, depth)).reshape(shape)
+            yield {
+                "slab": bounds[:-1],
+                "task": np.full(len(bounds) - 1, TaskContext.get().partitionId()),
+                "values": arrays.binary_rows(values.astype(np.float64).ravel(), bounds),
+            }
+
+    slabs, tasks = map_task(rows, cut_into_slabs, schema), rows.rdd.getNumPartitions()
+    while tasks > 1:
+        siblings = slabs.withColumn("parent", F.floor(F.col("task") / _FAN_IN))
+        slabs = siblings.groupBy("slab", "parent").applyInArrow(_add_slabs, schema)
+        tasks = math.ceil(tasks / _FAN_IN)
+    for start, _, values in slabs.collect():
+        total[start : start + _SLAB] = np.frombuffer(values)
+    return total.reshape(shape)
