@@ -125,7 +125,12 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
 def keep_identified(
     documents: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.4
 ) -> DataFrame:
-    """The rows, with all their columns, whose text is in one of the learned languages."""
+    """The rows, with all their columns, whose text is in one of the learned languages.
+
+    If nothing was learned, no language can be ruled out, and only texts without a letter go.
+    """
+    if identifier.network is None:
+        return documents.where(F.col("text").rlike(_LETTER))
     rows = documents.where(F.col("text").isNotNull()).select(F.struct("*").alias("row"), "text")
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return _predict(rows, identifier, "row").where(accepted).select("row.*")

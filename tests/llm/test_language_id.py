@@ -51,6 +51,8 @@ def test_the_whole_text_decides(spark):
 
 def test_nothing_to_learn_from(spark, empty_corpus_dir):
     corpus = documents(spark, ["some text", ""])
-    found = identify_languages(corpus, train_identifier(corpus)).collect()
+    identifier = train_identifier(corpus)
+    assert keep_identified(corpus, identifier).collect() == corpus.collect()[:1]
+    found = identify_languages(corpus, identifier).collect()
     assert sorted(found) == [(0, "und", 0.0), (1, "und", 0.0)]
     assert document_languages(spark, empty_corpus_dir).collect() == []
