@@ -48,7 +48,7 @@ def _candidates(sets: DataFrame, texts: DataFrame, banding: Banding, scratch: Sc
         .agg(F.collect_set("leader").alias("leaders"), F.sum("n").alias("centrality"))
     )
     weight = F.octet_length("text").cast("long") + _ROW_BYTES
-    sets, texts = only_listed(sets, members), only_listed(texts, members)
+    sets, texts = (only_listed(rows, members).dropDuplicates(["doc_id"]) for rows in (sets, texts))
     return members.join(sets, "doc_id").join(texts, "doc_id").withColumn("weight", weight)
 
 
@@ -145,8 +145,7 @@ def _link_sets(
     sets: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int, scratch: Scratch
 ) -> DataFrame:
     """Rows ``doc_id, root`` that connect the same documents as all verified pairs would."""
-    found = _candidates(sets, texts, similarity.banding, scratch)
-    candidates = scratch.keep(found.dropDuplicates(["doc_id"]))
+    candidates = scratch.keep(_candidates(sets, texts, similarity.banding, scratch))
     members = scratch.keep(_clusters(candidates, scratch))
     blocks = members.groupBy("hub").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
     sizes, crowded = scratch.keep_measured(blocks, F.count_if(F.col("blocks") > 1))
