@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyguard import schemas
+from tallyguard.errors import JobError
 from tallyguard.ml.classifier import predict
 from tallyguard.ml.scoring import REPLIES, reply_verdicts, risk_limits, score_requests
 from tallyguard.operators.features import log_features
 from tallyguard.operators.requests import is_valid, parse_requests
 from tallyguard.session import run_together, shuffle_width
+from tallyguard.sources import files
 from tallyguard.sources.models import load_model
 from tallyguard.sources.scratch import scratch_space
 from tallyguard.sources.stream_table import StreamTable
@@ -53,6 +55,8 @@ def score_request_table(
 
 def publish_verdicts(spark: SparkSession, replies_path: str, verdicts_path: str) -> DataFrame:
     """Store a verdict for each reply of the batch job or of the stream, without scoring again."""
+    if files.locate(spark, replies_path)[1] == files.locate(spark, verdicts_path)[1]:
+        raise JobError(f"Refusing to replace the replies at {replies_path} with their verdicts")
     streamed = StreamTable(spark, replies_path, "replies", REPLIES)
     if streamed.batch_count():
         return export_records(reply_verdicts(streamed.read()), verdicts_path)
