@@ -53,7 +53,7 @@ class _Histogram:
 
 
 def _sort_key(seed: int) -> Column:
-    text, row = (F.xxhash64(F.lit(seed), column) for column in ("text", "doc_id"))
+    text, row = (F.xxhash64(F.lit(seed), column) for column in (text_or_empty(), "doc_id"))
     leading = F.shiftleft(F.shiftrightunsigned(text, 64 - _TEXT_BITS), _ID_BITS)
     return leading + F.shiftrightunsigned(row, 64 - _ID_BITS)
 
