@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from tallyguard.llm.arrays import offsets_of
 from tallyguard.llm.words import text_or_empty
 from tallyguard.session import shuffle_width
-from tallyguard.sources.scratch import scratch_space
+from tallyguard.sources.scratch import materialize, scratch_space
 
 # A key is a hash of the text followed by a hash of the id. Its 52 bits are exact as a double.
 _TEXT_BITS, _ID_BITS = 32, 20
 _PROBES_PER_RANGE = 32
 _RANGES_PER_TASK = 8
+# A key that probing has singled out is divided further if more rows than this have it.
+_ROWS_PER_KEY = 100
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,10 @@ class _Histogram:
         differs = self.highest[:-1] >> _ID_BITS != self.lowest[1:] >> _ID_BITS
         return np.flatnonzero(np.concatenate(([True], differs, [True])))
 
+    def crowded_keys(self) -> list[int]:
+        crowded = (self.lowest == self.highest) & (np.diff(self.rows_below) > _ROWS_PER_KEY)
+        return self.lowest[crowded].tolist()
+
     def nearest(self, cuts: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the edges is nearest to each cut, and by how many bytes it misses."""
         places = self.bytes_below[edges]
@@ -58,6 +64,18 @@ def _sort_key(seed: int) -> Column:
     return leading + F.shiftrightunsigned(row, 64 - _ID_BITS)
 
 
+def _spread_repeats(keyed: DataFrame, crowded: list[int]) -> DataFrame:
+    """Deal the rows of crowded keys over all keys of their text.
+
+    Only its position tells such a row from the others. They are stored, so that a task that is run
+    again finds them with the keys that were counted.
+    """
+    key = F.col("key")
+    position = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - _ID_BITS)
+    spread = keyed.where(key.isin(crowded)).withColumn("key", key.bitwiseXOR(position))
+    return keyed.where(~key.isin(crowded)).union(materialize(spread, "repeated-rows"))
+
+
 def _probes_within(lowest: int, highest: int, count: int) -> np.ndarray:
     """Evenly spaced boundaries. They part equal texts only in a range that holds nothing else."""
     shift = _ID_BITS if lowest >> _ID_BITS != highest >> _ID_BITS else 0
@@ -122,7 +140,8 @@ def assign_shards(
     ``size`` is the UTF-8 bytes of the text plus 1, so null and empty texts weigh 1. ``slot``
     counts from 0 within a shard, in a seeded random order that does not depend on partitioning.
     A document is never cut, however long; with too few of them some shards stay empty. Rows equal
-    in id and text take neighbouring slots. An empty table gives no rows.
+    in id and text take neighbouring slots, unless they are so many that they have to be divided.
+    A null id is an id like any other. An empty table gives no rows.
 
     Args:
         tolerance: How far a boundary may lie from its ideal place, as a share of a shard, unless
@@ -139,8 +158,15 @@ def assign_shards(
         (F.octet_length(text_or_empty()).cast("long") + 1).alias("size"),
     )
     with scratch_space(spark, "shard-keys") as scratch:
-        keys = scratch.keep(keyed.select("key", "size"))
-        found, splitters = _find_splitters(keys, shards, tolerance, copy_tolerance)
+
+        def split(rows: DataFrame) -> tuple[_Histogram, np.ndarray]:
+            keys = scratch.keep(rows.select("key", "size"))
+            return _find_splitters(keys, shards, tolerance, copy_tolerance)
+
+        found, splitters = split(keyed)
+        if crowded := found.crowded_keys():
+            keyed = _spread_repeats(keyed, crowded)
+            found, splitters = split(keyed)
 
     ranges = np.arange(len(found.lowest))
     shard = np.searchsorted(splitters, ranges, "right").astype(np.int32)

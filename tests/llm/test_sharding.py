@@ -43,6 +43,16 @@ def test_a_third_of_the_rows_with_one_text_is_divided_in_one_exchange(spark):
     assert sorted(assign_shards(corpus.repartition(3), 7).collect()) == sorted(rows)
 
 
+def test_one_row_repeated_in_a_third_of_the_table_is_divided(spark):
+    own = F.when(F.col("id") % 3 > 0, F.col("id"))
+    text = F.coalesce(F.repeat(own, 8), F.lit("copy " * 10))
+    rows = assign_shards(spark.range(30_000).select(own.alias("doc_id"), text.alias("text")), 7)
+    rows = rows.collect()
+    sizes = shard_sizes(rows)
+    assert len(rows) == 30_000 and sum(row.doc_id is None for row in rows) == 10_000
+    assert list(sizes.values()) == pytest.approx([sizes.total() / 7] * 7, rel=0.021)
+
+
 @pytest.mark.parametrize("shards", [1, 20])
 def test_repeated_rows_and_other_columns_are_kept(spark, shards):
     corpus = documents(spark, ["a", "a", "a", None, "b"], doc_id=[1, 1, 1, 2, None])
