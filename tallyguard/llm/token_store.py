@@ -2,9 +2,9 @@
 
 A store is a folder of ``.dac`` files, whose names and contents follow ``doc_id``, and a Parquet
 table ``segments``. A file is a run of segments. A segment lists its documents, each as id and token
-count (two little-endian i64), and then holds their tokens as one code of :mod:`tallyguard.llm.dac`.
-The table says where each segment lies and how many tokens come before it. It is written last, so a
-store whose writing was stopped cannot be opened.
+count (two little-endian i64) and a byte that is 1 if the id is missing. It then holds their tokens
+as one code of :mod:`tallyguard.llm.dac`. The table says where each segment lies and how many tokens
+come before it. It is written last, so a store whose writing was stopped cannot be opened.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,7 @@ from tallyguard.session import shuffle_width
 from tallyguard.sources import files
 from tallyguard.sources.scratch import scratch_space
 
-_DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8")])
+_DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8"), ("no_id", "?")])
 _WRITTEN = "file string, documents_at long, code_at long, n_tokens long"
 _PAGE_BITS = 20
 
@@ -35,8 +35,8 @@ def write_token_store(
     """Encode all texts into a new store.
 
     A null or empty text is just the end id. A document is never split, however long. Rows with
-    equal ids are all written, in the order of their texts; a row without an id has no place and is
-    left out. An empty table gives a store without documents.
+    equal ids are all written, in an order that their texts fix, and rows without an id come
+    last. An empty table gives a store without documents.
 
     Args:
         segment_bytes: About how much text a task encodes at a time, as one segment.
@@ -50,7 +50,8 @@ def write_token_store(
         with binary_files.publish(files.child(address, name)) as stream:
             for batch in text_batches(batches, segment_bytes):
                 ids, counts = shared.value.encode(batch["text"])
-                listed = np.rec.fromarrays([batch["doc_id"].to_numpy(), counts], _DOCUMENT)
+                fields = batch["doc_id"].fill_null(0), counts, batch["doc_id"].is_null()
+                listed = np.rec.fromarrays(fields, _DOCUMENT)
                 at = stream.tell()
                 stream.write(listed.tobytes() + dac.encode(ids))
                 yield {
@@ -60,10 +61,11 @@ def write_token_store(
                     "n_tokens": [len(ids)],
                 }
 
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     in_order = (
-        texts_of(documents.where(F.col("doc_id").isNotNull()))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        texts_of(documents)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .withColumn("text", F.make_valid_utf8("text"))
     )
     with scratch_space(spark, "token-segments") as scratch:
@@ -89,7 +91,7 @@ def _decode(batches: Batches) -> Iterator[Columns]:
             ids = dac.Code(file, segment["code_at"]).read_all()
         offsets = arrays.offsets_of(listed["n_tokens"])
         yield {
-            "doc_id": listed["doc_id"].copy(),
+            "doc_id": pa.array(listed["doc_id"].copy(), mask=listed["no_id"].copy()),
             "start": segment["start"] + offsets[:-1],
             "n_tokens": np.diff(offsets),
             "ids": arrays.binary_rows(ids.astype("<u4", copy=False), offsets),

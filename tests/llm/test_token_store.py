@@ -66,9 +66,10 @@ def test_any_token_is_found_across_files_and_segments(spark, encode, tmp_path):
     corpus = documents(spark, texts, doc_id=[*range(10), 9, None])
     encoder = TextEncoder.from_file(word_tokenizer_file(), 1)
     write_token_store(corpus, encoder, folder, segment_bytes=10)
-    ids = [token for text in texts[:-1] for token in encode(text)]
+    ids = [token for text in texts for token in encode(text)]
     stored = read_token_store(spark, folder).orderBy("start").collect()
     assert np.frombuffer(b"".join(row.ids for row in stored), "<u4").tolist() == ids
+    assert [row.doc_id for row in stored] == [*range(10), 9, None]
     positions = spark.range(-2, len(ids) + 2).toDF("position")
     assert sorted(tokens_at(positions, folder).collect()) == list(enumerate(ids))
     with pytest.raises(JobError, match="not empty"):
