@@ -57,7 +57,7 @@ OF SUCH DAMAGE."""
 BSD_2_CLAUSE = "\n\n".join([_BSD_CONDITIONS, _BSD_DISCLAIMER])
 BSD_3_CLAUSE = "\n\n".join([_BSD_CONDITIONS, _BSD_ENDORSEMENT, _BSD_DISCLAIMER])
 
-# The opening paragraphs of the standard file headers of two long licences.
+# The opening paragraphs of the standard file headers of long licences.
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at"""
 
@@ -65,13 +65,25 @@ GPL_3_HEADER = """This program is free software: you can redistribute it and/or
 terms of the GNU General Public License as published by the Free Software Foundation, either
 version 3 of the License, or (at your option) any later version."""
 
+GPL_2_HEADER = GPL_3_HEADER.replace("version 3", "version 2")
+LGPL_3_HEADER = GPL_3_HEADER.replace("GNU General", "GNU Lesser General")
+AGPL_3_HEADER = GPL_3_HEADER.replace("GNU General", "GNU Affero General")
+
+MPL_2_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
+https://mozilla.org/MPL/2.0/."""
+
 _TEXTS = {
     "MIT": MIT,
     "ISC": ISC,
     "BSD-2-Clause": BSD_2_CLAUSE,
     "BSD-3-Clause": BSD_3_CLAUSE,
     "Apache-2.0": APACHE_HEADER,
+    "MPL-2.0": MPL_2_HEADER,
+    "LGPL-3.0": LGPL_3_HEADER,
+    "GPL-2.0": GPL_2_HEADER,
     "GPL-3.0": GPL_3_HEADER,
+    "AGPL-3.0": AGPL_3_HEADER,
 }
 
 # Each licence's identifier, its kind, and the names that it goes by.
@@ -93,6 +105,8 @@ _LICENSES = (
     ("CC-BY-ND-4.0", "restricted", ["Creative Commons Attribution-NoDerivatives 4.0 License"]),
 )
 
+KIND_OF = {identifier: kind for identifier, kind, _ in _LICENSES}
+
 # The parts of a one-sentence notice, which ends with a licence's name.
 _NOTICE_PARTS = (
     ("", "This work is", "This file is", "This project is", "This software is"),

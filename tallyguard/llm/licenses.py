@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyguard.llm.license_catalog import known_wordings
+from tallyguard.llm.license_catalog import KIND_OF, known_wordings
 from tallyguard.llm.words import texts_of
 from tallyguard.operators.lookup import lookup
+from tallyguard.sources import files
 from tallyguard.sources.scratch import materialize
 
 # From the least to the most restrictive.
@@ -61,6 +62,19 @@ def standard_catalog(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(columns, names=["license", "kind", "text"]))
 
 
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder of whole licence texts, named like ``GPL-3.0`` or ``GPL-3.0.txt``.
+
+    A licence that the built-in catalogue does not know has a null kind.
+    """
+    files.require(spark, folder, "folder of licence texts")
+    identifier = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    kinds = F.create_map(*(F.lit(text) for pair in KIND_OF.items() for text in pair))
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        identifier.alias("license"), kinds[identifier].alias("kind"), F.col("value").alias("text")
+    )
+
+
 def _known_digests(catalog: DataFrame) -> DataFrame:
     """One row per digest; a wording may be listed under several licences."""
     digests = catalog.withColumn("digest", _digest(canonical_lines(F.col("text"))))

@@ -3,7 +3,7 @@
 import textwrap
 
 from tallyguard.llm import license_catalog
-from tallyguard.llm.licenses import scan_licenses
+from tallyguard.llm.licenses import read_catalog, scan_licenses
 from tallyguard.llm.queries import document_licenses
 from tests.llm.corpus import documents
 
@@ -56,5 +56,31 @@ def test_a_catalogue_of_ones_own(spark, no_broadcast):
     assert sorted(row[:3] for row in found) == [(0, ["Own", "Twin"], "restricted"), (1, [], None)]
 
 
+def test_file_headers_tell_related_licences_apart(spark):
+    headers = {
+        "GPL-2.0": license_catalog.GPL_2_HEADER.replace(":", ";"),
+        "GPL-3.0": license_catalog.GPL_3_HEADER,
+        "LGPL-3.0": license_catalog.LGPL_3_HEADER,
+        "AGPL-3.0": license_catalog.AGPL_3_HEADER,
+        "MPL-2.0": license_catalog.MPL_2_HEADER.replace("https", "http"),
+    }
+    texts = [textwrap.indent(header, "# ") + "\n#\ncode()" for header in headers.values()]
+    found = sorted(scan_licenses(documents(spark, texts)).collect())
+    assert [row.licenses for row in found] == [[name] for name in headers]
+
+
+def test_a_catalogue_from_licence_files(spark, tmp_path):
+    # Both wordings are made up.
+    (tmp_path / "GPL-3.0.txt").write_text("Copyright <year> <name>\n\nShare this\nprogramme alike.")
+    (tmp_path / "House-1.0").write_text("Ask first.")
+    corpus = documents(spark, ["© 2020 Example\nShare this program alike!", "ASK FIRST", "Ask."])
+    found = scan_licenses(corpus, read_catalog(spark, str(tmp_path))).collect()
+    assert [row[1:4] for row in sorted(found)] == [
+        (["GPL-3.0"], "copyleft", True),
+        (["House-1.0"], None, True),
+        ([], None, False),
+    ]
+
+
 def test_no_documents(spark, empty_corpus_dir):
     assert document_licenses(spark, empty_corpus_dir).collect() == []
