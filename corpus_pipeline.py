@@ -1,45 +1,60 @@
 """From raw documents to the shards of a training corpus.
 
 Each stage takes all that the one before it kept. Its result is stored as Parquet in the session's
-shared folder, so a lost executor costs only the running tasks.
+shared folder, so a lost executor costs only the running tasks. Every stage reads whole texts, passes
+all further columns on, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyguard.llm.decontamination import find_leaks
+from tallyguard.llm.decontamination import without_leaks
 from tallyguard.llm.language_id import keep_identified, train_identifier
 from tallyguard.llm.mixing import apply_mix, plan_mix
-from tallyguard.llm.near_duplicates import find_near_duplicates
+from tallyguard.llm.near_duplicates import without_near_duplicates
 from tallyguard.llm.queries import read_benchmark, read_documents
-from tallyguard.llm.selection import without_listed
 from tallyguard.llm.sharding import assign_shards
 from tallyguard.sources.scratch import materialize, scratch_space
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text is in none of the languages that the corpus has labels for."""
+    """Drop the documents whose text is in none of the languages that the corpus has labels for.
+
+    A text that is null, empty or without a letter goes. A row without a label is judged like any
+    other, and repeated rows stay or go together.
+    """
     return keep_identified(docs, train_identifier(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of texts that share 80% of their five-word shingles."""
-    groups = find_near_duplicates(docs, shingle_words=5, threshold=0.8)
-    return without_listed(docs, groups.where(~F.col("kept")))
+    """Keep the lowest id of each group of texts that share 80% of their five-word shingles.
+
+    A null id counts as higher than the others, and a repeated row stays once. A text without words
+    is a copy of nothing.
+    """
+    return without_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
-    return without_listed(docs, find_leaks(docs, read_benchmark(spark, sf_dir)))
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    That goes for every repeat of such a row, with or without an id. Null and empty texts stay.
+    """
+    return without_leaks(docs, read_benchmark(spark, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources weigh 3, 1, 2 in turn, in 1.5 times the words."""
+    """Drop and repeat documents until the sources weigh 3, 1, 2 in turn, in 1.5 times the words.
+
+    Null is a source of its own. A null text has no words. Repeated rows are taken equally often.
+    """
     return apply_mix(docs, plan_mix(docs, (3, 1, 2), total_share=1.5, max_copies=2))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``size``, and its ``shard`` and ``slot`` among eight equal shards."""
+    """Add each row's ``size``, and its ``shard`` and ``slot`` among eight equal shards.
+
+    Every row gets a slot, also a repeated one or one of nulls. Columns of these names are replaced.
+    """
     return assign_shards(docs, 8)
 
 

@@ -23,6 +23,7 @@ from tallyguard.llm.benchmarks import (
     benchmark_blocks,
 )
 from tallyguard.llm.latent_space import LatentSpace, fit_latent_space, unit_vectors
+from tallyguard.llm.selection import identity, without_listed
 from tallyguard.llm.tasks import Batches, Columns, map_task, text_batches
 from tallyguard.llm.words import texts_of
 from tallyguard.sources.scratch import materialize, scratch_space
@@ -146,6 +147,17 @@ def find_leaks(
         return materialize(pairs.agg(*strongest, F.max("has_answer").alias("has_answer")), "leaks")
 
 
+def without_leaks(
+    documents: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()
+) -> DataFrame:
+    """The rows, with all their columns, in which :func:`find_leaks` finds no item.
+
+    Rows that share an id stay or go together. A row without an id is judged by its own text.
+    """
+    leaks = find_leaks(documents.withColumn("doc_id", identity()), benchmark, evidence=evidence)
+    return without_listed(documents, leaks, identity())
+
+
 def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """For every row: whether it is ``contaminated``, by which ``item_ids``, and how closely."""
     per_document = leaks.groupBy("doc_id").agg(

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from tallyguard.functions.records import record, union_all
 from tallyguard.llm.components import smallest_reachable
 from tallyguard.llm.hyperminhash import REGISTER, Banding
-from tallyguard.llm.selection import only_listed, without_listed
+from tallyguard.llm.selection import identity, only_listed, without_listed
 from tallyguard.llm.similarity import ROOT_COLUMNS, SHINGLE_COLUMNS, SKETCH_COLUMNS, Similarity
 from tallyguard.llm.tasks import map_texts
-from tallyguard.llm.words import texts_of
+from tallyguard.llm.words import WORD, texts_of
 from tallyguard.operators.lookup import lookup
 from tallyguard.session import shuffle_width
 from tallyguard.sources.scratch import Scratch, materialize, scratch_space
@@ -48,6 +48,7 @@ def _candidates(sets: DataFrame, texts: DataFrame, banding: Banding, scratch: Sc
         .agg(F.collect_set("leader").alias("leaders"), F.sum("n").alias("centrality"))
     )
     weight = F.octet_length("text").cast("long") + _ROW_BYTES
+    texts = texts.where(F.col("text").rlike(WORD))
     sets, texts = (only_listed(rows, members).dropDuplicates(["doc_id"]) for rows in (sets, texts))
     return members.join(sets, "doc_id").join(texts, "doc_id").withColumn("weight", weight)
 
@@ -178,7 +179,7 @@ def find_near_duplicates(
     one shingle. A text without words, also a null one, has none and is linked with nothing.
     ``component_id`` is the lowest id that a chain of links reaches, and that document is ``kept``.
     A pair exactly at the threshold is linked. Rows that share an id are taken as copies of one
-    document. An empty table gives no rows.
+    document, and a row without an id is linked with nothing. An empty table gives no rows.
 
     Args:
         miss_rate: The chance that banding overlooks a pair at the threshold; it falls steeply
@@ -218,3 +219,22 @@ def find_near_duplicates(
             component.eqNullSafe(F.col("doc_id")).alias("kept"),
         )
         return materialize(report, "near-duplicates")
+
+
+def without_near_duplicates(
+    documents: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """One row, with all its columns, of each group of :func:`find_near_duplicates`.
+
+    Of rows equal in id and text, one stays. Rows without an id are compared too, and one of them
+    stays only where its group has no other.
+    """
+    named = documents.withColumn("doc_id", identity())
+    groups = find_near_duplicates(named, shingle_words=shingle_words, threshold=threshold)
+    counted = groups.groupBy("doc_id", "kept").count()
+    surplus = materialize(counted.where(~F.col("kept") | (F.col("count") > 1)), "surplus")
+    single, repeated = without_listed(documents, surplus, identity()), surplus.where("kept")
+    if repeated.isEmpty():
+        return single
+    copies = only_listed(documents, repeated, identity())
+    return single.union(copies.dropDuplicates(["doc_id", "text"]))

@@ -1,25 +1,34 @@
 """Acting on a report about documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Up to 32 MB of ids are sent to every task, which spares shuffling the texts.
 _BROADCAST_IDS = 4_000_000
 
 
-def _join_ids(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    ids = listed.select("doc_id")
+def identity() -> Column:
+    """A row's ``doc_id`` or, if it has none, a stand-in above 2**62 that its text decides."""
+    return F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + 2**62)
+
+
+def _join_ids(documents: DataFrame, listed: DataFrame, key: Column | str, how: str) -> DataFrame:
+    ids = listed.select(F.col("doc_id").alias("key"))
     if ids.count() <= _BROADCAST_IDS:
         ids = F.broadcast(ids)
-    same = F.col("document.doc_id") == F.col("listed.doc_id")
-    return documents.alias("document").join(ids.alias("listed"), same, how)
+    # Numbered names cannot clash, and unlike a struct they leave the columns prunable.
+    places = [f"_{place}" for place in range(len(documents.columns))]
+    rows = documents.select(key, "*").toDF("key", *places)
+    return rows.join(ids, "key", how).select(places).toDF(*documents.columns)
 
 
-def only_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows, with all their columns, whose ``doc_id`` is in the stored table ``listed``."""
-    return _join_ids(documents, listed, "left_semi")
+def only_listed(documents: DataFrame, listed: DataFrame, key: Column | str = "doc_id") -> DataFrame:
+    """The rows, with all their columns, whose ``key`` is a ``doc_id`` of the stored ``listed``."""
+    return _join_ids(documents, listed, key, "left_semi")
 
 
-def without_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows, with all their columns, whose ``doc_id`` is not in the stored table ``listed``."""
-    return _join_ids(documents, listed, "left_anti")
+def without_listed(
+    documents: DataFrame, listed: DataFrame, key: Column | str = "doc_id"
+) -> DataFrame:
+    """The rows, with all their columns, whose ``key`` is no ``doc_id`` of the stored ``listed``."""
+    return _join_ids(documents, listed, key, "left_anti")

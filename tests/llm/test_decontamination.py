@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tallyguard.llm.benchmarks import PASSAGE_WORDS, BenchmarkBlock
-from tallyguard.llm.decontamination import find_leaks
+from tallyguard.llm.decontamination import find_leaks, without_leaks
 from tallyguard.llm.latent_space import fit_latent_space, term_matrix
 from tallyguard.llm.queries import benchmark_contamination
 from tests.llm.corpus import documents, edited, prose
@@ -78,6 +78,16 @@ def test_half_a_question_counts_only_with_its_answer(spark):
     ]
 
 
+def test_a_leak_without_an_id_goes_and_takes_no_clean_row_along(spark):
+    draw = random.Random(4)
+    item, clean = prose(draw, 30), " ".join(prose(draw, 50))
+    leak = " ".join(prose(draw, 10) + item)
+    corpus = documents(spark, [leak, clean, leak, clean, clean], doc_id=[None, None, 1, 2, 2])
+    kept = without_leaks(corpus, table_of(spark, [item])).orderBy("doc_id")
+    assert kept.columns == corpus.columns
+    assert kept.select("doc_id", "text").collect() == [(None, clean), (2, clean), (2, clean)]
+
+
 def test_the_randomised_decomposition_is_close_to_the_exact_one(spark):
     draw = random.Random(1)
     block = block_of([prose(draw, 30) for _ in range(20)])

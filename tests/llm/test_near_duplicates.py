@@ -8,7 +8,7 @@ import pytest
 
 from tallyguard.llm import arrays, hyperminhash
 from tallyguard.llm.components import smallest_reachable
-from tallyguard.llm.near_duplicates import find_near_duplicates
+from tallyguard.llm.near_duplicates import find_near_duplicates, without_near_duplicates
 from tallyguard.llm.queries import near_duplicate_groups
 from tallyguard.sources.scratch import scratch_space
 from tests.llm.corpus import documents, edited, prose, words_of
@@ -84,6 +84,21 @@ def test_the_threshold_itself_links_and_repeated_rows_agree(spark):
     ]
 
 
+def test_repeated_rows_and_copies_without_an_id_go(spark):
+    rows = [(5, "a b c d e"), (5, "a b c d e"), (None, "a b c d"), (None, "x y"), (None, "X Y")]
+    rows += [(None, "alone"), (8, None), (8, "k l m n o"), (9, " "), (9, "k l m n")]
+    corpus = documents(spark, [text for _, text in rows], doc_id=[doc_id for doc_id, _ in rows])
+    kept = without_near_duplicates(corpus, shingle_words=1)
+    assert kept.columns == corpus.columns
+    assert sorted(((row.text or "").lower(), row.doc_id) for row in kept.collect()) == [
+        ("", 8),
+        ("a b c d e", 5),
+        ("alone", None),
+        ("k l m n o", 8),
+        ("x y", None),
+    ]
+
+
 def test_a_graph_too_large_for_one_task_is_contracted(spark):
     nodes = random.Random(0).sample(range(400), 400)
     links = [*zip(nodes, nodes[1:]), *((1000, n) for n in range(900, 1000))]

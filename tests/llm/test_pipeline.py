@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 from tallyguard.llm import selection
 from tallyguard.llm.queries import read_documents
 from tallyguard.sources.scratch import materialize
-from tests.llm.corpus import documents, words_of
+from tests.llm.corpus import CLASHING, documents, table, words_of
 from tests.llm.test_near_duplicates import brute_force
 
 
@@ -33,6 +35,25 @@ def test_every_decision_takes_effect(spark, corpus_dir, corpus_rows, benchmark):
     assert sorted(sharded) == sorted(mixed)
 
 
+def test_nulls_in_every_column_and_repeated_rows(spark, corpus_rows, benchmark, tmp_path):
+    rows = [row for row in corpus_rows.values() if row["lang"]][:60] * 2
+    columns = {
+        name: [None if place % 60 % every == 0 else row[name] for place, row in enumerate(rows)]
+        for name, every in {"doc_id": 3, "source": 4, "lang": 5, "text": 7}.items()
+    }
+    item = benchmark["text"][0].as_py()
+    columns["text"][3] = f"{item} {item}"
+    given = table(columns.pop("text"), **columns)
+    pq.write_table(given, tmp_path / "documents.parquet")
+    pq.write_table(benchmark, tmp_path / "benchmark.parquet")
+
+    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert max(Counter(row.text for row in result).values()) == 2
+    assert all(row.text and item not in row.text for row in result)
+    assert all(any(row[name] is None for row in result) for name in columns)
+    assert all(row[name] == name for row in result for name in CLASHING if name != "size")
+
+
 def test_no_documents(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
 
