@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyguard.llm.decontamination import without_leaks
 from tallyguard.llm.language_id import keep_identified, train_identifier
-from tallyguard.llm.mixing import apply_mix, plan_mix
+from tallyguard.llm.mixing import apply_mix
 from tallyguard.llm.near_duplicates import without_near_duplicates
-from tallyguard.llm.queries import read_benchmark, read_documents
+from tallyguard.llm.queries import TRAINING_MIX, read_benchmark, read_documents
 from tallyguard.llm.sharding import assign_shards
 from tallyguard.sources.scratch import materialize, scratch_space
 
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source of its own. A null text has no words. Repeated rows are taken equally often.
     """
-    return apply_mix(docs, plan_mix(docs, (3, 1, 2), total_share=1.5, max_copies=2))
+    return apply_mix(docs, TRAINING_MIX)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,13 +5,18 @@ sample without replacement: documents are ranked by random odds over their inclu
 in that order until the sample has its fixed size. That size is fixed in words, so a source misses
 its target by at most half a document. See Rosén, "On sampling with probability proportional to
 size" (1997).
+
+A rank follows from the document alone, so the last rank taken describes a source's whole sample.
+Only a narrow table is shuffled to find it; the texts are then copied or dropped where they lie.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyguard.llm.selection import identity
 from tallyguard.llm.words import WORD, text_or_empty
 from tallyguard.operators.lookup import lookup
 from tallyguard.operators.ordering import SLICE, number_rows, running_counts, slice_by_range
@@ -21,11 +26,40 @@ from tallyguard.sources.scratch import Scratch, materialize, scratch_space
 _LEAST_ROWS_PER_SLICE = 50
 
 
-def _measure(documents: DataFrame, priority: Column | None) -> DataFrame:
-    size = F.sum(F.regexp_count(text_or_empty(), F.lit(WORD)))
-    given = F.log(size + 2) if priority is None else F.max(priority.cast("double"))
+@dataclass(frozen=True, eq=False)
+class Recipe:
+    """What a mix is to hold. The same recipe takes the same documents in every run.
+
+    Attributes:
+        weights: A table ``source, weight``, in which an absent source weighs 0, or numbers that
+            are dealt out in turn to the sources in code point order, null last.
+        total_share: The size of the mix, as a multiple of the corpus.
+        max_copies: How often a source may be read. What it cannot supply goes to the others.
+        priority: What the probability of one more copy is proportional to within a source; 1
+            where it is not a positive number. It must not be random. By default it grows with the
+            logarithm of the size, which prefers whole articles to fragments.
+    """
+
+    weights: DataFrame | Sequence[float]
+    total_share: float = 1.0
+    max_copies: int = 2
+    priority: Column | None = None
+    seed: int = 0
+
+
+def _measure(documents: DataFrame, recipe: Recipe, carried: Column | str) -> DataFrame:
+    """``carried`` with each row's ``source``, ``size``, ``priority`` and uniform ``draw``."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), identity()), 12)
+    measured = documents.select(
+        carried,
+        "source",
+        F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"),
+        F.lit(recipe.priority).cast("double").alias("priority"),
+        ((bits + 0.5) / 2.0**52).alias("draw"),
+    )
+    given = F.log(F.col("size") + 2) if recipe.priority is None else F.col("priority")
     usable = F.when((given > 0) & (given < float("inf")), given).otherwise(1.0)
-    return documents.groupBy("doc_id", "source").agg(size.alias("size"), usable.alias("priority"))
+    return measured.withColumn("priority", usable)
 
 
 def _with_weights(
@@ -62,85 +96,98 @@ def _odds(probability: Column) -> Column:
     return probability / (1 - probability)
 
 
-def _pareto_order(fraction: Column, inclusion: Column, seed: int) -> Column:
+def _pareto_order(draw: Column, inclusion: Column, fraction: Column) -> Column:
     """The Pareto rank, mapped in order onto 0 to 1 so that it is spread evenly.
 
     Documents whose inclusion is certain come first, between -1 and 0.
     """
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
     rank = _odds(draw) / _odds(inclusion) * _odds(fraction)
     return F.when(inclusion >= 1, draw - 1).when(inclusion > 0, rank / (1 + rank)).otherwise(draw)
 
 
-def plan_mix(
-    documents: DataFrame,
-    weights: DataFrame | Sequence[float],
-    *,
-    total_share: float = 1.0,
-    max_copies: int = 2,
-    priority: Column | None = None,
-    seed: int = 0,
-) -> DataFrame:
-    """Decide how often each document is taken. The same seed gives the same plan.
-
-    Returns ``doc_id, source, size, source_size, target, inclusion, copies, taken``. Sizes count
-    words, none for a null or empty text. Null is a source of its own. Rows equal in id and source
-    are one document whose size is their sum, and ties in rank go to the lower id. An empty table
-    gives no rows. Neither the sources nor one source's documents are gathered in one place.
-
-    Args:
-        weights: A table ``source, weight``, in which an absent source weighs 0, or numbers that
-            are dealt out in turn to the sources in code point order, null last.
-        total_share: The size of the mix, as a multiple of the corpus.
-        max_copies: How often a source may be read. What it cannot supply goes to the others.
-        priority: What the probability of one more copy is proportional to within a source; 1
-            where it is not a positive number. By default it grows with the logarithm of the size,
-            which prefers whole articles to fragments.
+def _rank(measured: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the columns of each row's source, its ``inclusion`` probability and its ``order``."""
+    fraction = F.col("fraction")
+    inclusion = fraction * F.col("priority") / F.coalesce("mean_priority", F.lit(1.0))
+    return (
+        lookup(measured, sources, "source", salt_by="draw", null_safe=True)
+        .withColumn("inclusion", F.least(inclusion, F.lit(1.0)))
+        .withColumn("order", _pareto_order(F.col("draw"), F.col("inclusion"), fraction))
+    )
+
+
+def _allocate(measured: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
+    """Each source's ``target``, as ``certain`` copies and a ``fraction`` of one more."""
+    totals = measured.groupBy("source").agg(
+        F.sum("size").alias("source_size"),
+        F.count("*").alias("source_rows"),
+        F.try_divide(F.sum(F.col("size") * F.col("priority")), F.sum("size"))
+        .cast("float")
+        .alias("mean_priority"),
+    )
+    sources = scratch.keep(_with_weights(scratch.keep(totals), recipe.weights, scratch))
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    return _with_targets(sources, recipe.total_share, recipe.max_copies).withColumns(
+        {"certain": F.floor(rate).cast("int"), "fraction": rate - F.floor(rate)}
+    )
+
+
+def _sample(measured: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
+    """Each source's allocation and ``cut_off``, the last order in its sample if it has one."""
+    sources = _allocate(measured, recipe, scratch)
+    most_slices = F.lit(4 * shuffle_width(measured.sparkSession))
+    slices = F.least(F.ceil(F.col("source_rows") / _LEAST_ROWS_PER_SLICE), most_slices)
+    ties = _rank(measured, sources).groupBy(
+        F.array("source").alias("stratum"),
+        (F.col("fraction") * F.col("source_size")).alias("wanted"),
+        F.floor(F.col("order") * slices).alias(SLICE),
+        "order",
+    )
+    ranks = ties.agg(F.sum("size").alias("size"))
+    cut_offs = (
+        running_counts(ranks, ["order"], ["size"], group_by=["stratum"])
+        .where(F.col("size_so_far") - F.col("size") / 2 < F.col("wanted"))
+        .groupBy("stratum")
+        .agg(F.max("order").alias("cut_off"))
+    )
+    return sources.withColumn("stratum", F.array("source")).join(cut_offs, "stratum", "left")
+
+
+def _with_copies(measured: DataFrame, samples: DataFrame) -> DataFrame:
+    sampled = F.when(F.col("order") <= F.col("cut_off"), 1).otherwise(0)
+    return _rank(measured, samples).withColumn("copies", F.col("certain") + sampled)
+
+
+def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
+    """``doc_id, source, size, source_size, target, inclusion, copies, taken`` for every row.
+
+    Sizes count words, none for a null or empty text. Null is a source of its own. A row without an
+    id is drawn by its text. Rows that tie in rank, as repeated rows do, are sampled as one
+    document. An empty table gives no rows. Neither the sources nor one source's documents are
+    gathered in one place.
     """
-    spark = documents.sparkSession
-    with scratch_space(spark, "mix") as scratch:
-        measured = scratch.keep(_measure(documents, priority))
-        totals = measured.groupBy("source").agg(
-            F.sum("size").alias("source_size"),
-            F.count("*").alias("source_rows"),
-            F.try_divide(F.sum(F.col("size") * F.col("priority")), F.sum("size"))
-            .cast("float")
-            .alias("mean_priority"),
-        )
-        sources = scratch.keep(_with_weights(scratch.keep(totals), weights, scratch))
-        targets = _with_targets(sources, total_share, max_copies)
-
-        rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-        fraction = rate - F.floor(rate)
-        inclusion = fraction * F.col("priority") / F.coalesce("mean_priority", F.lit(1.0))
-        slices = F.least(
-            F.ceil(F.col("source_rows") / _LEAST_ROWS_PER_SLICE), F.lit(4 * shuffle_width(spark))
-        )
-        ranked = (
-            lookup(measured, targets, "source", salt_by="doc_id", how="inner", null_safe=True)
-            .withColumn("inclusion", F.least(inclusion, F.lit(1.0)))
-            .withColumn("order", _pareto_order(fraction, F.col("inclusion"), seed))
-            .withColumns({SLICE: F.floor(F.col("order") * slices), "stratum": F.array("source")})
-        )
-        summed = running_counts(ranked, ["order", "doc_id"], ["size"], group_by=["stratum"])
-        sampled = F.col("size_so_far") - F.col("size") / 2 < fraction * F.col("source_size")
-        copies = (F.floor(rate) + sampled.cast("int")).cast("int")
-        plan = summed.select(
+    with scratch_space(documents.sparkSession, "mix") as scratch:
+        measured = scratch.keep(_measure(documents, recipe, "doc_id"))
+        plan = _with_copies(measured, scratch.keep(_sample(measured, recipe, scratch))).select(
             "doc_id",
             "source",
             "size",
             "source_size",
             "target",
             "inclusion",
-            copies.alias("copies"),
-            (copies * F.col("size")).alias("taken"),
+            "copies",
+            (F.col("copies") * F.col("size")).alias("taken"),
         )
         return materialize(plan, "mix-plan")
 
 
-def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of ``documents``, with all its columns, as often as the plan takes it."""
-    rows = documents.select(F.struct("*").alias("row"))
-    same = [F.col(f"row.{key}").eqNullSafe(F.col(key)) for key in ("doc_id", "source")]
-    taken = rows.join(plan.where(F.col("copies") > 0), same)
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+def apply_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each row, with all its columns, as often as :func:`plan_mix` takes it.
+
+    The texts are shuffled only if the sources are too many to broadcast.
+    """
+    with scratch_space(documents.sparkSession, "mix") as scratch:
+        measured = scratch.keep(_measure(documents, recipe, "doc_id"))
+        samples = materialize(_sample(measured, recipe, scratch), "mix-samples")
+    rows = _with_copies(_measure(documents, recipe, F.struct("*").alias("row")), samples)
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")

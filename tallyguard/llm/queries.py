@@ -10,7 +10,7 @@ from tallyguard.llm.decontamination import contamination_report, find_leaks
 from tallyguard.llm.language_id import identify_languages, train_identifier
 from tallyguard.llm.language_model import score_documents, train_language_model
 from tallyguard.llm.licenses import scan_licenses
-from tallyguard.llm.mixing import plan_mix
+from tallyguard.llm.mixing import Recipe, plan_mix
 from tallyguard.llm.near_duplicates import find_near_duplicates
 from tallyguard.llm.sharding import assign_shards
 from tallyguard.llm.token_store import read_token_store, write_token_store
@@ -19,6 +19,8 @@ from tallyguard.llm.words import text_or_empty
 from tallyguard.queries.inputs import table_path
 from tallyguard.sources.scratch import new_folder
 
+TRAINING_MIX = Recipe(weights=(3, 1, 2), total_share=1.5, max_copies=2)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus."""
@@ -72,7 +74,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix half as large again as the corpus takes of each document."""
-    return plan_mix(read_documents(spark, data_dir), (3, 1, 2), total_share=1.5, max_copies=2)
+    return plan_mix(read_documents(spark, data_dir), TRAINING_MIX)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Targets against exact fractions, and the sample against its inclusion probabilities."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyguard.llm.mixing import apply_mix, plan_mix
-from tallyguard.llm.queries import source_mix
+from tallyguard.llm.mixing import Recipe, apply_mix, plan_mix
+from tallyguard.llm.queries import TRAINING_MIX, read_documents, source_mix
 from tests.llm.corpus import documents, words_of
 
 
@@ -44,14 +44,14 @@ def test_documents_are_drawn_in_proportion_to_their_priority(spark):
     corpus = spark.range(9000).select(
         F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit("web").alias("source")
     )
-    options = {"total_share": 1.25, "priority": F.col("doc_id") % 3 + 1}
-    rows = sorted(plan_mix(corpus, [1], **options).collect())
+    recipe = Recipe([1], total_share=1.25, priority=F.col("doc_id") % 3 + 1)
+    rows = sorted(plan_mix(corpus, recipe).collect())
     assert sum(row.copies for row in rows) == 11_250
     for rest, share in enumerate((0.125, 0.25, 0.375)):
         assert rows[rest].inclusion == pytest.approx(share)
         drawn = sum(row.copies - 1 for row in rows[rest::3])
         assert drawn / 3000 == pytest.approx(share, abs=0.025)
-    assert sorted(plan_mix(corpus.repartition(5), [1], **options).collect()) == rows
+    assert sorted(plan_mix(corpus.repartition(5), recipe).collect()) == rows
 
 
 def test_a_table_of_weights_with_repeated_rows_and_other_columns(spark):
@@ -59,10 +59,24 @@ def test_a_table_of_weights_with_repeated_rows_and_other_columns(spark):
         spark, ["a", "a", "b c", "d e", None], doc_id=[1, 1, 2, None, 4], source=[*"xxy", None, "z"]
     )
     weights = spark.createDataFrame([("x", 1), (None, 1), ("z", 1)], "source string, weight int")
-    mixed = apply_mix(corpus, plan_mix(corpus, weights, total_share=5))
+    mixed = apply_mix(corpus, Recipe(weights, total_share=5))
     assert mixed.columns == corpus.columns
     assert sorted(row.text for row in mixed.collect()) == ["a"] * 4 + ["d e"] * 2
 
 
+def test_the_mix_holds_what_the_plan_takes_and_moves_no_text(spark, corpus_dir):
+    planned = Counter(dict(source_mix(spark, corpus_dir).select("doc_id", "copies").collect()))
+    mixed = apply_mix(read_documents(spark, corpus_dir), TRAINING_MIX)
+    physical = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hash" not in physical and physical.count("regexp_extract_all") == 1
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
+
+
+def test_rows_without_an_id_are_drawn_one_by_one(spark, no_broadcast):
+    corpus = documents(spark, [f"word{n}" for n in range(200)], doc_id=[None] * 200)
+    mixed = apply_mix(corpus, Recipe([1], total_share=0.25)).collect()
+    assert len(mixed) == len({row.text for row in mixed}) == 50
+
+
 def test_no_documents(spark, empty_corpus_dir):
     assert source_mix(spark, empty_corpus_dir).collect() == []
