@@ -3,6 +3,9 @@
 Arrays put the windows of a batch last and stack the two directions, so one step of the recurrence
 is a few matrix products over all of them. See Cho et al., "Learning phrase representations using
 RNN encoder-decoder" (2014), and Kocmi and Bojar, "LanideNN" (2017).
+
+Gates and candidates are squashed by the softsign (Glorot and Bengio, 2010). The usual logistic
+function needs an exponential for each, which numpy vectorises on only some processors.
 """
 
 from typing import NamedTuple
@@ -13,11 +16,27 @@ import numpy as np
 PADDING = 0xFF
 
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        result = np.exp(-values)
-    result += 1
-    return np.reciprocal(result, out=result)
+def _softsign(values: np.ndarray) -> np.ndarray:
+    """``x / (1 + |x|)``, in place."""
+    divisor = np.abs(values)
+    divisor += 1
+    return np.divide(values, divisor, out=values)
+
+
+def _slope(softsign: np.ndarray) -> np.ndarray:
+    """The derivative of :func:`_softsign`, from its result."""
+    return (1 - np.abs(softsign)) ** 2
+
+
+def _gate(values: np.ndarray) -> np.ndarray:
+    """The softsign moved to between 0 and 1, in place."""
+    values = _softsign(values)
+    values += 1
+    return np.multiply(values, 0.5, out=values)
+
+
+def _gate_slope(gate: np.ndarray) -> np.ndarray:
+    return _slope(2 * gate - 1) / 2
 
 
 class _Step(NamedTuple):
@@ -40,9 +59,9 @@ class ByteGru(NamedTuple):
 
     @classmethod
     def random(cls, labels: int, hidden: int, rng: np.random.Generator) -> "ByteGru":
-        """An untrained network. Its units start out remembering for 2 to 50 bytes."""
+        """An untrained network. Its units start out remembering for 2 to 24 bytes."""
         gate_bias = np.zeros((2, 3 * hidden, 1))
-        gate_bias[:, :hidden, 0] = np.linspace(0, 4, hidden)
+        gate_bias[:, :hidden, 0] = np.geomspace(1, 12, hidden) - 1
         scale = hidden**-0.5
         weights = (
             rng.normal(0, 1, (256, hidden)),
@@ -81,11 +100,10 @@ class ByteGru(NamedTuple):
         carried, to_input, to_memory = 0, [], []
         for step, before, direct in zip(steps[::-1], states[-2::-1], from_output[::-1]):
             total = carried + direct
-            let_in = total * (1 - step.keep)
-            candidate = let_in * (1 - step.candidate**2)
-            keep = let_in * step.keep * (before - step.candidate)
+            candidate = total * (1 - step.keep) * _slope(step.candidate)
+            keep = total * (before - step.candidate) * _gate_slope(step.keep)
             recalled = candidate * step.reset
-            reset = recalled * step.recalled * (1 - step.reset)
+            reset = candidate * step.recalled * _gate_slope(step.reset)
             to_input.append(np.concatenate((keep, reset, candidate), axis=1))
             to_memory.append(np.concatenate((keep, reset, recalled), axis=1))
             carried = total * step.keep + self.recurrent_weights.mT @ to_memory[-1]
@@ -109,10 +127,9 @@ class ByteGru(NamedTuple):
         fresh = self.input_weights @ self.embedding.take(symbols, axis=0).mT
         fresh += self.gate_bias
         memory = self.recurrent_weights @ state
-        gates = _sigmoid(fresh[:, : 2 * hidden] + memory[:, : 2 * hidden])
+        gates = _gate(fresh[:, : 2 * hidden] + memory[:, : 2 * hidden])
         keep, reset, recalled = gates[:, :hidden], gates[:, hidden:], memory[:, 2 * hidden :]
-        # This is tanh, which numpy computes more slowly than an exponential.
-        candidate = 2 * _sigmoid(2 * (fresh[:, 2 * hidden :] + reset * recalled)) - 1
+        candidate = _softsign(fresh[:, 2 * hidden :] + reset * recalled)
         return _Step(candidate + keep * (state - candidate), keep, reset, recalled, candidate)
 
     def _label(self, states: np.ndarray) -> np.ndarray:
