@@ -1,8 +1,8 @@
 """From raw documents to the shards of a training corpus.
 
 Each stage takes all that the one before it kept. Its result is stored as Parquet in the session's
-shared folder, so a lost executor costs only the running tasks. Every stage reads whole texts, passes
-all further columns on, and makes an empty table of an empty one.
+shared folder, so a lost executor costs only the running tasks. Every stage reads whole texts,
+passes all further columns on, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
