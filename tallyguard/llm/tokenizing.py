@@ -1,6 +1,7 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -16,6 +17,9 @@ from tallyguard.llm.words import Words
 
 _REMEMBERED_BYTES = 96 << 20
 _TEXTS_AT_ONCE = 1000
+_WORDS_AT_ONCE = 128
+# A word that nearly every vocabulary has as one id, and that prose seldom uses.
+_DIVIDER = "^"
 
 
 @dataclass
@@ -72,13 +76,34 @@ class TextEncoder:
         offsets = arrays.offsets_of(np.fromiter(map(len, lists), np.int64)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(lists), np.uint32))
 
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+    def _tokenize_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of each word. Starting a text costs more than a word, so runs go as one text.
+
+        A divider follows each word. If its id also turns up within a word, that run goes singly.
+        """
+        divider, gap = self._ids(_DIVIDER), f" {_DIVIDER} "
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            run = words[start : start + _WORDS_AT_ONCE]
+            ids = self._ids(gap.join(run.to_numpy(zero_copy_only=False)) + gap)
+            ends = np.flatnonzero(ids == divider) if len(divider) == 1 else ()
+            if len(ends) == len(run):
+                offsets = np.append(0, ends - np.arange(len(run))).astype(np.int32)
+                yield pa.ListArray.from_arrays(offsets, ids[ids != divider])
+            else:
+                yield self._tokenize(run)
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Beyond a bound, those unused for longest are forgotten."""
         known = self._remembered or pa.table({"word": words[:0], "ids": self._tokenize(words[:0])})
         places = pc.index_in(known["word"], words)
         used, found = places.is_valid(), places.drop_null().to_numpy()
         new = np.flatnonzero(np.bincount(found, minlength=len(words)) == 0)
-        ids = pa.concat_arrays([*known["ids"].filter(used).chunks, self._tokenize(words.take(new))])
+        parts = [*known["ids"].filter(used).chunks, *self._tokenize_words(words.take(new))]
+        ids = pa.chunked_array(parts, known["ids"].type).combine_chunks()
         ids = ids.take(np.argsort(np.concatenate([found, new])))
 
         recent_first = [pa.table({"word": words, "ids": ids}), known.filter(pc.invert(used))]

@@ -52,6 +52,18 @@ def test_remembering_and_forgetting_words_changes_no_id(encode, corpus_rows, mon
         assert encoder.encode(pa.array([text]))[0].tolist() == encode(text)
 
 
+@pytest.mark.parametrize("divider", ["^", "the", "unheardofword", " "])
+def test_words_sent_in_runs_keep_their_ids_whatever_divides_them(encode, monkeypatch, divider):
+    monkeypatch.setattr(tokenizing, "_DIVIDER", divider)
+    monkeypatch.setattr(tokenizing, "_WORDS_AT_ONCE", 3)
+    texts = [text or "" for text in ODD_TEXTS] + ["^", "x^2 ^^ a^ ^b the THE unheardofword it 's"]
+    encoder = TextEncoder.from_file(word_tokenizer_file(), 1, by_word=True)
+    for batch in ([""], texts, texts[::-1]):
+        ids, counts = encoder.encode(pa.array(batch))
+        assert ids.tolist() == [token for text in batch for token in encode(text)]
+        assert counts.tolist() == [len(encode(text)) for text in batch]
+
+
 def test_the_files_hold_what_the_tokenizer_gives(spark, encode, corpus_dir, corpus_rows):
     expected, start = [], 0
     for doc_id, row in corpus_rows.items():
