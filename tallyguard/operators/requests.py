@@ -23,6 +23,18 @@ def is_valid() -> Column:
     return F.col("failed_field").isNull()
 
 
+def _each_once(deliveries: DataFrame) -> DataFrame:
+    """One row per request, without sending all copies of a request to one task.
+
+    Spark first reduces the copies within each partition of a table, but not of a stream. There the
+    same is done by a second keyed state, which has at most one entry per delivery.
+    """
+    if deliveries.isStreaming:
+        marked = deliveries.withColumn("origin", F.spark_partition_id())
+        deliveries = marked.dropDuplicates(["request_id", "origin"]).drop("origin")
+    return deliveries.dropDuplicates(["request_id"])
+
+
 def body_fields(requests: DataFrame) -> DataFrame:
     """For every delivery, each field of the body, or null where it is absent or unusable."""
     body, request = F.col("body"), F.col("request")
@@ -62,7 +74,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         "failed_field",
         F.when(~is_valid(), F.col("body")).alias("failed_body"),
     )
-    return parsed.dropDuplicates(["request_id"])
+    return _each_once(parsed)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -78,7 +90,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         "bad_amount": (F.col("amount") >= 0) & is_whole_cents("amount_text"),
     }
     flags = ((~holds.eqNullSafe(True)).alias(name) for name, holds in rules.items())
-    return body_fields(requests).select("request_id", *flags).dropDuplicates(["request_id"])
+    return _each_once(body_fields(requests).select("request_id", *flags))
 
 
 def enrich_requests(parsed: DataFrame, profiles: DataFrame) -> DataFrame:

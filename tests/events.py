@@ -51,6 +51,12 @@ def batch_totals(events: list[dict], metric: str) -> list[int]:
     return list(by_batch.values())
 
 
+def shuffled_rows_by_task(events: list[dict]) -> list[int]:
+    """The rows that each task read from a shuffle."""
+    tasks = (e["Task Metrics"] for e in events if e["Event"] == "SparkListenerTaskEnd")
+    return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+
+
 def plans(events: list[dict]) -> list[str]:
     """The physical plan of each query that ran."""
     started = (event for event in events if event["Event"].endswith("SQLExecutionStart"))

@@ -13,7 +13,7 @@ from tallyguard.sources import tables
 from tallyguard.sources.warehouse import read_warehouse
 from tallyguard.streaming import payments, requests
 from tallyguard.streaming.runner import watch_folder
-from tests.events import batch_totals, plans, recorded_events, stage_totals
+from tests.events import batch_totals, plans, recorded_events, shuffled_rows_by_task, stage_totals
 from tests.sample_data import payment, request, write_rows
 
 BATCHES = 20
@@ -57,6 +57,20 @@ def test_a_batch_of_bursts_costs_what_it_holds(narrow, tmp_path):
     assert requests.read_bursts(narrow, str(tmp_path / "out")).count() == BATCHES
 
 
+def test_a_storm_of_redeliveries_is_spread_over_tasks(spark, tmp_path):
+    files, copies = 8, 500
+    for number in range(files):
+        rows = [request(0)] * copies + [request(number + 1)]
+        write_rows(tmp_path / "inbox" / str(number), schemas.REQUESTS, rows)
+    session, folder = spark.newSession(), str(tmp_path / "out")
+    session.conf.set("spark.sql.files.minPartitionNum", files)
+    stream = watch_folder(session, str(tmp_path / "inbox"), schemas.REQUESTS)
+    with recorded_events(session, tmp_path / "events") as events:
+        requests.track_load(stream, folder).awaitTermination()
+    assert {row.request_count for row in requests.read_load(session, folder).collect()} == {9}
+    assert max(shuffled_rows_by_task(events)) < files * copies / 2
+
+
 def test_a_large_warehouse_takes_six_reads_of_the_log(spark, small_dir, no_broadcast, tmp_path):
     with recorded_events(spark, tmp_path / "events") as events:
         built = build_warehouse(spark, inputs.table_path(small_dir, "payment_log"), f"{tmp_path}/w")
