@@ -18,7 +18,8 @@ BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 def spark() -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A task may be tried three times, so that tests can lose some.
+            "spark.master": "local[*,3]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
         }
