@@ -29,8 +29,8 @@ def make_empty_folder(spark: SparkSession, path: str) -> str:
 
 
 def partition_file(extension: str) -> str:
-    """The name of the running task's file, which is the same for each of its attempts."""
-    return f"part-{TaskContext.get().partitionId():06d}.{extension}"
+    """The running task's file name: the same for each attempt, and sorting as partitions do."""
+    return f"part-{TaskContext.get().partitionId():010d}.{extension}"
 
 
 @contextmanager
