@@ -23,7 +23,7 @@ from tallyguard.llm.benchmarks import (
     benchmark_blocks,
 )
 from tallyguard.llm.latent_space import LatentSpace, fit_latent_space, unit_vectors
-from tallyguard.llm.selection import identity, without_listed
+from tallyguard.llm.selection import identities, identity, without_listed
 from tallyguard.llm.tasks import Batches, Columns, map_task, text_batches
 from tallyguard.llm.words import texts_of
 from tallyguard.sources.scratch import materialize, scratch_space
@@ -147,6 +147,10 @@ def find_leaks(
         return materialize(pairs.agg(*strongest, F.max("has_answer").alias("has_answer")), "leaks")
 
 
+def _leaks_by_identity(documents: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
+    return find_leaks(documents.withColumn("doc_id", identity()), benchmark, evidence=evidence)
+
+
 def without_leaks(
     documents: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()
 ) -> DataFrame:
@@ -154,18 +158,23 @@ def without_leaks(
 
     Rows that share an id stay or go together. A row without an id is judged by its own text.
     """
-    leaks = find_leaks(documents.withColumn("doc_id", identity()), benchmark, evidence=evidence)
-    return without_listed(documents, leaks, identity())
+    return without_listed(documents, _leaks_by_identity(documents, benchmark, evidence), identity())
+
 
+def contamination_report(
+    documents: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()
+) -> DataFrame:
+    """For every row: whether it is ``contaminated``, by which ``item_ids``, and how closely.
 
-def contamination_report(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For every row: whether it is ``contaminated``, by which ``item_ids``, and how closely."""
-    per_document = leaks.groupBy("doc_id").agg(
+    Exactly the rows that :func:`without_leaks` drops are contaminated, also those without an id.
+    """
+    leaks = _leaks_by_identity(documents, benchmark, evidence)
+    per_document = leaks.groupBy(F.col("doc_id").alias("key")).agg(
         F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.max("overlap").alias("overlap")
     )
     return (
-        documents.select("doc_id")
-        .join(per_document, "doc_id", "left")
+        identities(documents)
+        .join(per_document, "key", "left")
         .select(
             "doc_id",
             F.col("item_ids").isNotNull().alias("contaminated"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyguard.llm import quality
-from tallyguard.llm.decontamination import contamination_report, find_leaks
+from tallyguard.llm.decontamination import contamination_report
 from tallyguard.llm.language_id import identify_languages, train_identifier
 from tallyguard.llm.language_model import score_documents, train_language_model
 from tallyguard.llm.licenses import scan_licenses
@@ -56,8 +56,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, copied or reworded, and which."""
-    documents = read_documents(spark, data_dir)
-    return contamination_report(documents, find_leaks(documents, read_benchmark(spark, data_dir)))
+    return contamination_report(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

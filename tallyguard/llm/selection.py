@@ -12,6 +12,16 @@ def identity() -> Column:
     return F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + 2**62)
 
 
+def identities(documents: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and, as ``key``, its :func:`identity`.
+
+    The two cases are separate scans, so that texts are read only where an id is missing.
+    """
+    missing = F.col("doc_id").isNull()
+    named = documents.where(~missing).select("doc_id", F.col("doc_id").cast("long").alias("key"))
+    return named.union(documents.where(missing).select("doc_id", identity()))
+
+
 def _join_ids(documents: DataFrame, listed: DataFrame, key: Column | str, how: str) -> DataFrame:
     ids = listed.select(F.col("doc_id").alias("key"))
     if ids.count() <= _BROADCAST_IDS:

@@ -1,6 +1,7 @@
 """Planted benchmark items are found, and the decomposition and alignment are exact."""
 
 import random
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tallyguard.llm.benchmarks import PASSAGE_WORDS, BenchmarkBlock
-from tallyguard.llm.decontamination import find_leaks, without_leaks
+from tallyguard.llm.decontamination import contamination_report, find_leaks, without_leaks
 from tallyguard.llm.latent_space import fit_latent_space, term_matrix
 from tallyguard.llm.queries import benchmark_contamination
 from tests.llm.corpus import documents, edited, prose
@@ -122,6 +123,16 @@ def test_subsequences_match_the_textbook_recursion():
     assert block.subsequence_shares(np.arange(3), regions, weights, 0) == pytest.approx(expected)
 
 
+def test_the_report_judges_rows_without_an_id_by_their_own_texts(spark):
+    draw = random.Random(8)
+    item, clean = (" ".join(prose(draw, 40)) for _ in range(2))
+    texts = [item, item, clean, None, item, clean]
+    corpus = documents(spark, texts, doc_id=[None, None, None, None, 1, 2])
+    report = contamination_report(corpus, spark.createDataFrame([(7, item)], ["item_id", "text"]))
+    found = Counter((row.doc_id, row.contaminated, *row.item_ids) for row in report.collect())
+    assert found == {(None, True, 7): 2, (None, False): 2, (1, True, 7): 1, (2, False): 1}
+
+
 def test_empty_tables(spark, empty_corpus_dir):
     assert benchmark_contamination(spark, empty_corpus_dir).collect() == []
     assert find_leaks(documents(spark, ["text"]), spark.createDataFrame([], ITEMS)).collect() == []
