@@ -70,6 +70,11 @@ class LoadTable:
             return self.spark.range(1).select(*nulls).where(F.lit(False))
         return self.spark.read.schema(schema).parquet(self.path).where(F.col(LOAD_NO) < finished)
 
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that one finished load brought."""
+        folder = files.child(self.path, f"{LOAD_NO}={self.load_ids().index(load_id)}")
+        return self.spark.read.schema(self.schema).parquet(folder)
+
     def latest(
         self, *keys: str, as_of: str | None = None, among: DataFrame | None = None
     ) -> DataFrame:

@@ -5,7 +5,7 @@ sealed table, and a new open table begins, so each row is rewritten once. Open t
 numbers are never read again and may expire.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +18,18 @@ from tallyguard.sources.load_table import LOAD_NO, LoadTable
 BATCHES_PER_SEAL = 500
 
 
+def is_stream_output(names: Collection[str]) -> bool:
+    """Whether a folder with these entries holds the tables of a stream."""
+    return "sealed" in names or "open-0" in names
+
+
 @dataclass(frozen=True)
 class StreamTable:
     """The table ``name`` in a stream's output ``folder``.
 
     ``merge`` reduces rows, whose ``load_no`` tells older from newer ones, to those that still
-    count. It is applied when the table is compacted and when it is read.
+    count. It is applied when the table is compacted and when it is read. The highest values of
+    the ``tracked`` columns are known without a scan.
     """
 
     spark: SparkSession
@@ -31,6 +37,7 @@ class StreamTable:
     name: str
     schema: StructType
     merge: Callable[[DataFrame], DataFrame] | None = None
+    tracked: Sequence[str] = ()
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add a batch, unless it is a repeat of the last one."""
@@ -47,6 +54,19 @@ class StreamTable:
         newer = current.read().withColumn(LOAD_NO, F.col(LOAD_NO) + seals)
         return self._merged(sealed.read().where(F.col(LOAD_NO) < seals).unionByName(newer))
 
+    def load_ids(self) -> list[str]:
+        """The ids of the batches since the last compaction, which include any that may repeat."""
+        return self._parts()[1].load_ids()
+
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that one of those batches brought."""
+        return self._parts()[1].read_load(load_id)
+
+    def next_key(self, *columns: str) -> int:
+        """One more than the highest value in any of the tracked ``columns``; 0 without rows."""
+        sealed, current, _ = self._parts()
+        return max(sealed.next_key(*columns), current.next_key(*columns))
+
     def row_count(self) -> int:
         """The number of stored rows, without reading them."""
         sealed, current, _ = self._parts()
@@ -63,7 +83,8 @@ class StreamTable:
         return sealed, self._table(f"open-{seals}"), seals
 
     def _table(self, part: str) -> LoadTable:
-        return LoadTable(self.spark, files.child(self.folder, part, self.name), self.schema)
+        path = files.child(self.folder, part, self.name)
+        return LoadTable(self.spark, path, self.schema, self.tracked)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return (self.merge(rows) if self.merge else rows).select(*self.schema.names)

@@ -5,12 +5,14 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyguard import schemas
-from tallyguard.errors import MissingInputError
+from tallyguard.errors import JobError, MissingInputError
 from tallyguard.session import run_together
 from tallyguard.sources import files
 from tallyguard.sources.load_table import LOAD_NO, LoadTable
+from tallyguard.sources.stream_table import StreamTable, is_stream_output
 from tallyguard.sources.tables import read_table
 
 # Folder and view names of the three tables, in the order of Star's fields.
@@ -46,14 +48,12 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        accounts, hours, facts = (files.child(path, name) for name in TABLE_NAMES)
+        accounts, hours, facts = TABLE_NAMES
         self.spark = spark
         self.path = path
-        self.accounts = account_table(spark, accounts)
-        self.hours = LoadTable(spark, hours, schemas.HOURS, ["time_key"])
-        self.facts = LoadTable(
-            spark, facts, schemas.FACTS, ["transaction_id", "time_key", *_ACCOUNT_KEYS]
-        )
+        self.accounts = self._table(accounts, schemas.ACCOUNTS, "account_key")
+        self.hours = self._table(hours, schemas.HOURS, "time_key")
+        self.facts = self._table(facts, schemas.FACTS, "transaction_id", "time_key", *_ACCOUNT_KEYS)
 
     def require_whole(self) -> None:
         """Stop unless there are facts and the dimensions belong to the same loads."""
@@ -76,6 +76,26 @@ class Warehouse:
         """The first free time key. Keys that only orphaned facts hold are not free."""
         return max(self.hours.next_key("time_key"), self.facts.next_key("time_key"))
 
+    def _table(self, name: str, schema: StructType, *tracked: str) -> LoadTable | StreamTable:
+        return LoadTable(self.spark, files.child(self.path, name), schema, tracked)
+
+
+class LiveWarehouse(Warehouse):
+    """A warehouse that one stream feeds. Its tables are compacted, and it is never rebuilt."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        if not set(files.visible_names(spark, path)).isdisjoint([*TABLE_NAMES, *SNAPSHOT_TABLES]):
+            raise JobError(f"A stream cannot share {path} with a warehouse that was loaded whole")
+        super().__init__(spark, path)
+
+    def require_whole(self) -> None:
+        """Stop unless a batch has finished."""
+        if not self.facts.batch_count():
+            raise MissingInputError(f"The warehouse is missing: {self.path}")
+
+    def _table(self, name: str, schema: StructType, *tracked: str) -> StreamTable:
+        return StreamTable(self.spark, self.path, name, schema, tracked=tracked)
+
 
 def write_warehouse(star: Star, path: str) -> dict[str, int]:
     """Replace the warehouse at ``path`` with ready-made tables and report their row counts."""
@@ -100,7 +120,8 @@ def read_warehouse(spark: SparkSession, path: str) -> Star:
             for name, schema in SNAPSHOT_TABLES.items()
         )
         return Star(*run_together(spark, *reads))
-    warehouse = Warehouse(spark, path)
+    is_live = names.isdisjoint(TABLE_NAMES) and is_stream_output(names)
+    warehouse = LiveWarehouse(spark, path) if is_live else Warehouse(spark, path)
     warehouse.require_whole()
     # Facts are listed first, so a load that finishes meanwhile can only add dimension rows.
     facts = warehouse.facts.read()

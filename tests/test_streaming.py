@@ -5,18 +5,19 @@ from datetime import timedelta
 import pytest
 
 from tallyguard import schemas
+from tallyguard.errors import JobError
 from tallyguard.operators.features import log_profiles
 from tallyguard.queries import inputs, streams
 from tallyguard.queries.warehouse import stored_payments
 from tallyguard.sources import stream_table
 from tallyguard.sources.tables import write_table
-from tallyguard.sources.warehouse import read_warehouse
+from tallyguard.sources.warehouse import read_warehouse, write_warehouse
 from tallyguard.streaming import log_files, payments, requests
 from tallyguard.streaming.replay import replay
 from tallyguard.streaming.runner import watch_folder
 from tests.comparison import assert_matches_sql
 from tests.failures import stop_at_load
-from tests.sample_data import HEADER, request, write_rows
+from tests.sample_data import HEADER, payment, request, write_rows
 
 # By the table that a job writes last: its input, the job, its reader and its definition.
 JOBS = {
@@ -92,6 +93,41 @@ def test_the_live_warehouse_keeps_its_keys_across_a_restart(spark, awkward_dir,
         assert len(keys) == len(set(keys)) == len(set(values))
 
 
+def test_the_live_warehouse_keeps_its_keys_when_it_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_table, "BATCHES_PER_SEAL", 2)
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "out")
+    paid = [(0, "A", "B"), (1, "B", "C"), (2, "A", "C"), (3, "C", "D")]
+
+    def feed(*rows):
+        for row in rows:
+            write_rows(inbox / str(row[0]), schemas.LOG, [payment(*row, step=row[0])])
+        stream = watch_folder(spark, str(inbox), schemas.LOG, files_per_batch=1)
+        payments.feed_warehouse(stream, folder).awaitTermination()
+
+    def stored():
+        rows = stored_payments(spark, folder).select("step", "sender_id", "receiver_id")
+        return sorted(rows.collect())
+
+    feed(*paid[:2])
+    # The stop comes when both dimensions are compacted, but the facts are not.
+    with stop_at_load("sealed/fact_transaction", 0):
+        feed(paid[2])
+    assert stored() == paid[:2]
+    feed(paid[3])
+    assert stored() == paid
+    star = read_warehouse(spark, folder)
+    assert sorted(row.account_key for row in star.accounts.collect()) == [0, 1, 2, 3]
+    assert not any("open-0" in file for table in star for file in table.inputFiles())
+
+
+def test_a_stream_does_not_feed_a_warehouse_that_was_loaded_whole(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "out")
+    write_warehouse(read_warehouse(spark, small_dir), folder)
+    (tmp_path / "inbox").mkdir()
+    with pytest.raises(JobError, match="cannot share"):
+        payments.feed_warehouse(watch_folder(spark, str(tmp_path / "inbox"), schemas.LOG), folder)
+
+
 def test_a_late_request_joins_two_bursts(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "out")
 
