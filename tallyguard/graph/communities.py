@@ -7,17 +7,16 @@ corrects early merges. Modularity discounts links to very busy accounts, so a la
 not pull the whole network into one community.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyguard.functions.labels import labelled_fraud
 from tallyguard.functions.numbers import percentage
-from tallyguard.functions.records import record
 from tallyguard.graph.links import both_directions, compose, relabel
-from tallyguard.operators.lookup import KeySpread, lookup
-from tallyguard.sources.scratch import Scratch, materialize, scratch_space
+from tallyguard.graph.moves import move_nodes
+from tallyguard.operators.lookup import lookup
+from tallyguard.operators.star import all_accounts, number_accounts
+from tallyguard.sources.scratch import materialize, scratch_space
 
 
 def account_communities(log: DataFrame, least_gain: float = 0.001) -> DataFrame:
@@ -35,23 +34,33 @@ def account_communities(log: DataFrame, least_gain: float = 0.001) -> DataFrame:
         raise ValueError("Communities need a least gain from above 0 to 1")
     ends = ["nameorig", "namedest"]
     with scratch_space(log.sparkSession, "communities") as scratch:
+        # Numbers are cheaper to shuffle than ids, and their hash order breaks ties without bias.
+        accounts = scratch.keep(number_accounts(all_accounts(log).select("account_id").dropna()))
         # A payment with one id missing becomes a link from the other account to itself.
-        links, total = scratch.keep_measured(
-            log.dropna(how="all", subset=ends)
-            .groupBy(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
-            .agg(F.count("*").alias("payments"), F.count_if(labelled_fraud()).alias("frauds")),
+        payments = log.dropna(how="all", subset=ends).select(
+            F.coalesce(*ends).alias("node"),
+            F.coalesce(*reversed(ends)).alias("other"),
+            labelled_fraud().alias("is_fraud"),
+        )
+        pairs, total = scratch.keep_measured(
+            payments.groupBy("node", "other").agg(
+                F.count("*").alias("payments"), F.count_if("is_fraud").alias("frauds")
+            ),
             F.sum("payments"),
         )
+        links = scratch.keep(_contract(pairs, accounts.toDF("node", "group")))
         levels, level_links, modularity, gain = [], links, -1.0, 1.0
         while gain >= least_gain:
-            grouping = _move_nodes(level_links, total, least_gain, scratch)
+            grouping = move_nodes(level_links, total, least_gain, scratch)
             contracted = scratch.keep(_contract(level_links, grouping))
             gain = _modularity(contracted, total) - modularity
             if gain > 0:
                 levels.append(grouping)
                 level_links, modularity = contracted, modularity + gain
-        members = _move_nodes(links, total, least_gain, scratch, compose(levels, scratch))
-        return materialize(_describe(members, _contract(links, members)), "account-communities")
+        members = move_nodes(links, total, least_gain, scratch, compose(levels, scratch))
+        named = accounts.join(members.withColumnRenamed("node", "account_key"), "account_key")
+        named = scratch.keep(named.select(F.col("account_id").alias("node"), "group"))
+        return materialize(_describe(named, _contract(links, members)), "account-communities")
 
 
 def _contract(links: DataFrame, grouping: DataFrame) -> DataFrame:
@@ -71,75 +80,6 @@ def _modularity(links: DataFrame, total: int) -> float:
     return by_node.agg(F.sum("excess")).first()[0] or 0.0
 
 
-def _move_nodes(
-    links: DataFrame,
-    total: int,
-    least_gain: float,
-    scratch: Scratch,
-    start: DataFrame | None = None,
-) -> DataFrame:
-    """Let nodes move from ``start``, or from being alone, until they settle; keep the best found.
-
-    A sweep allows moves only to larger communities or only to smaller ones, in turn. Otherwise
-    two nodes that move at the same time could trade places for ever.
-    """
-    edges = both_directions(links.drop("frauds"))
-    degrees = edges.groupBy("node").agg(F.sum("payments").alias("degree"))
-    alone = degrees.withColumn("group", F.col("node"))
-    groupings, scores = [scratch.keep(alone if start is None else degrees.join(start, "node"))], []
-    edges = edges.where(F.col("node") != F.col("other"))
-    spread = KeySpread(edges)
-    for sweep in count():
-        volumes = groupings[-1].groupBy("group").agg(F.sum("degree").alias("volume"))
-        state = lookup(groupings[-1], volumes, "group", salt_by="node")
-        moved, merit = scratch.keep_measured(
-            _best_groups(edges, spread, state, total, upward=sweep % 2 == 0), F.sum("merit")
-        )
-        # Rounded, so that the order of a sum cannot decide anything.
-        scores.append(round(merit / (2 * total), 9) if total else 0.0)
-        if sweep >= 2 and max(scores[-2:]) < max(scores[:-2]) + least_gain:
-            return groupings[scores.index(max(scores))].select("node", "group")
-        groupings.append(moved.drop("merit"))
-
-
-def _best_groups(
-    edges: DataFrame, spread: KeySpread, state: DataFrame, total: int, *, upward: bool
-) -> DataFrame:
-    """Each node's best community among its own and those it may move to.
-
-    ``state`` has each node's ``degree``, its ``group`` and that group's total degree, ``volume``.
-    The result's ``merit`` adds up to the modularity of ``state``, apart from scale and a constant.
-    """
-    options = state.select(
-        F.col("node").alias("other"),
-        F.col("group").alias("option"),
-        F.col("volume").alias("option_volume"),
-    )
-    staying = options.withColumnRenamed("other", "node").withColumn("payments", F.lit(0))
-    ties = (
-        lookup(edges, options, "other", salt_by="node", how="inner", spread=spread)
-        .select(*staying.columns)
-        .union(staying)
-        .groupBy("node", "option", "option_volume")
-        .agg(F.sum("payments").alias("payments"))
-    )
-    degree, stays = F.col("degree"), F.col("option") == F.col("group")
-    others_volume = F.col("option_volume") - F.when(stays, degree).otherwise(0)
-    gain = F.col("payments") - degree * (others_volume / (2.0 * F.lit(total)))
-    is_larger = _size_order("option", "option_volume") > _size_order("group", "volume")
-    choice = record(gain=gain, stays=stays, draw=F.xxhash64("option"), group=F.col("option"))
-    return (
-        lookup(ties, state, "node", salt_by="option", how="inner", spread=spread)
-        .where(stays | (is_larger == upward))
-        .groupBy("node", "degree")
-        .agg(F.max(choice)["group"].alias("group"), F.max(F.when(stays, gain)).alias("merit"))
-    )
-
-
-def _size_order(group: str, volume: str) -> Column:
-    return record(volume=F.col(volume), draw=F.xxhash64(group))
-
-
 def _describe(members: DataFrame, links: DataFrame) -> DataFrame:
     """Attach to each member the figures of its community, a node of ``links``."""
     touched = F.explode(F.array_distinct(F.array("node", "other")))

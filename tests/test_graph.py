@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 
 from tallyguard import schemas
-from tallyguard.graph import tracing
+from tallyguard.graph import moves, tracing
 from tallyguard.graph.communities import account_communities
 from tallyguard.graph.pagerank import account_pagerank
 from tallyguard.graph.rings import fraud_rings
 from tallyguard.graph.tracing import trace_stolen_funds
 from tallyguard.queries import inputs
+from tests.events import recorded_events, stage_totals
 from tests.sample_data import frame, payment, read_rows
 
 
@@ -83,6 +84,25 @@ def test_communities_of_supplied_payments_have_settled(spark, medium_dir):
     assert np.mean([one == other for one, other in pairs]) - by_chance >= 0.49
 
 
+def test_sweeps_do_not_shuffle_a_row_for_each_link(spark, tmp_path):
+    draw = random.Random(3)
+    towns = [draw.randrange(10) for _ in range(3000)]
+    pairs = [[f"C{town}-{draw.randrange(30)}" for _ in range(2)] for town in towns]
+    log = frame(spark, schemas.LOG, [payment(n, *pair) for n, pair in enumerate(pairs)])
+    with recorded_events(spark, tmp_path / "events") as events:
+        found = account_communities(log)
+    assert {row.community_size for row in found.collect()} == {30}
+    assert sum(stage_totals(events, "shuffle.write.recordsWritten").values()) < 3 * len(pairs)
+
+
+def test_communities_do_not_depend_on_blocks_or_on_splitting_a_hub(spark, monkeypatch):
+    pairs = [(f"C{n}", f"C{n - n % 10}") for n in range(60)] + [(f"C{n}", "M") for n in range(60)]
+    log = frame(spark, schemas.LOG, [payment(n, *pair) for n, pair in enumerate(pairs)])
+    whole = sorted(account_communities(log).collect())
+    monkeypatch.setattr(moves, "MOST_BLOCK_EDGES", 59)
+    assert sorted(account_communities(log).collect()) == whole
+
+
 def test_planted_communities_are_found_despite_a_common_merchant(spark):
     draw = random.Random(2)
     pairs = [
