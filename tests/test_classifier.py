@@ -9,12 +9,14 @@ from operator import add
 from statistics import mean
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tallyguard import schemas
 from tallyguard.errors import MissingInputError
 from tallyguard.ml import encoding, explain, validation
 from tallyguard.ml.classifier import BoostingSettings, feature_importance, predict, train_classifier
+from tallyguard.ml.leaf_tables import thresholds
 from tallyguard.ml.scoring import TRIAL_MULTIPLES, risk_limits, score_requests
 from tallyguard.ml.splits import labelled_rows
 from tallyguard.operators.features import log_features, log_profiles
@@ -74,6 +76,31 @@ def test_the_reloaded_model_gives_the_same_scores(spark, awkward_dir, tmp_path):
     assert sorted(again.collect()) == sorted(fitted.scored.collect())
 
 
+def assert_scores_of_the_trees(model, rows):
+    scored = predict(model, rows)
+    assert "UDF(features" not in scored._jdf.queryExecution().analyzed().toString()
+    walked = vector_to_array("probability")[1]
+    gap = F.max(F.abs(F.col("risk_score") - walked))
+    assert model.transform(scored).agg(gap).first()[0] < 1e-12
+
+
+def test_batch_scores_are_those_of_the_trees_at_every_threshold(spark, run):
+    rows = run.rows.select(*schemas.PREDICTORS)
+    some = frame(spark, PREDICTORS, rows.take(20)).replace("PAYMENT", "UNSEEN")
+    for name, cuts in thresholds(run.model.stages[-1]).items():
+        tried = [-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf]
+        values = frame(spark, schemas.struct(**{name: schemas.DOUBLE}), list(zip(tried)))
+        rows = rows.unionByName(some.drop(name).crossJoin(F.broadcast(values)))
+    assert_scores_of_the_trees(run.model, rows)
+
+
+def test_batch_scores_of_trees_with_many_leaves(spark, medium_dir):
+    rows = labelled_rows(log_features(inputs.payment_log(spark, medium_dir)))
+    model = train_classifier(rows, BoostingSettings(trees=2, depth=11, least_leaf_frauds=0))
+    assert max(tree.numNodes for tree in model.stages[-1].trees) > 2 * 64
+    assert_scores_of_the_trees(model, rows)
+
+
 def test_amount_matters_most(spark, run):
     rows = feature_importance(spark, run.model).orderBy("list_position").collect()
     assert rows[0].feature_name == "amount"
