@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyguard import schemas
 from tallyguard.errors import MissingInputError
+from tallyguard.functions.money import amount_vs_avg
 from tallyguard.ml import encoding, explain, validation
 from tallyguard.ml.classifier import BoostingSettings, feature_importance, predict, train_classifier
 from tallyguard.ml.leaf_tables import thresholds
@@ -334,6 +335,27 @@ def test_limits_are_what_the_same_requests_would_be_told(spark, run):
         assert row.limit_amount == next((reply.amount for reply in tried if reply.is_fraud), None)
 
 
+def test_senders_that_no_split_tells_apart_share_their_trials(spark, run, monkeypatch):
+    means = [9000 + n / 1e6 for n in range(300)] + [-5.0, -1.0, 0.0]
+    for cut in thresholds(run.model.stages[-1])["sender_avg_amount"][:20]:
+        means += [cut, math.nextafter(cut, math.inf)]
+    senders = [(f"C{n}", 1 + 50 * (n % 3), usual) for n, usual in enumerate(means * 3)]
+    columns = "sender_id string, sender_tx_count long, sender_avg_amount double"
+    profiles, trials = spark.createDataFrame(senders, columns), []
+    monkeypatch.setattr(
+        "tallyguard.ml.scoring.predict",
+        lambda model, rows: trials.append(rows.count()) or predict(model, rows),
+    )
+    limits = risk_limits(profiles, run.model)
+    assert sum(trials) < 35 * len(senders) / 5
+    amount = F.lit(list(TRIAL_MULTIPLES))[F.col("pos")] * F.greatest("sender_avg_amount", F.lit(1))
+    singly = limits.select("*", F.posexplode("risk_scores")).withColumns(
+        {"amount": amount, "amount_vs_avg": amount_vs_avg(amount, "sender_avg_amount")}
+    )
+    scores = predict(run.model, singly).select("col", "risk_score").collect()
+    assert len(scores) == 35 * len(senders) and all(shared == own for shared, own in scores)
+
+
 def test_every_sender_gets_five_limits(spark, awkward_dir, short_boosting):
     senders = {row["nameorig"] for row in read_rows(awkward_dir, "payment_log")} - {None}
     found = models.sender_risk_limits(spark, awkward_dir).select("sender_id", "tx_type").collect()
