@@ -33,6 +33,7 @@ from tallyguard.sources.tables import write_features, write_table
 from tallyguard.streaming.requests import read_replies, score_stream
 from tallyguard.streaming.runner import watch_folder
 from tests.comparison import assert_matches_sql, assert_same_rows, roc_area
+from tests.events import plans, recorded_events
 from tests.failures import stop_at_load
 from tests.sample_data import frame, payment, read_rows, request, worked_log, write_rows
 
@@ -226,6 +227,16 @@ def test_tuning_scores_each_row_once_and_saves_the_best(spark, small_dir, tmp_pa
     assert load_model(spark, str(tmp_path / "model")).stages[-1].getMaxDepth() == 3
 
 
+def test_more_candidates_take_no_more_reads_of_the_rows(spark, small_dir, tmp_path):
+    features = labelled_rows(log_features(inputs.payment_log(spark, small_dir)))
+    rows, reads = write_table(features, str(tmp_path / "rows")), []
+    for count in (1, 3):
+        with recorded_events(spark, tmp_path / f"events-{count}") as events:
+            validation.cross_validate(rows, [BoostingSettings(trees=1, depth=1)] * count)
+        reads.append("".join(plans(events)).count("ReadSchema"))
+    assert 0 < reads[0] == reads[1]
+
+
 def near_a_limit(spark):
     """Frauds stay just under 10,000, and safe payments are just over it."""
     rows = [(n, "C", 9900.0 + n, "TRANSFER", 1, 0.0, 0.0, 1) for n in range(97)]
