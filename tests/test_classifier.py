@@ -262,6 +262,17 @@ def test_a_bounded_draw_keeps_the_rare_class_and_the_balance(spark, monkeypatch)
     assert sum(frauds) == pytest.approx(sum(safe))
 
 
+def test_a_large_fit_takes_one_task_per_core(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr("tallyguard.ml.classifier._EXAMPLES_PER_TASK", 4)
+    monkeypatch.setattr(
+        "tallyguard.ml.classifier._boost",
+        lambda examples, *_: tasks.append(examples.rdd.getNumPartitions()),
+    )
+    train_classifier(near_a_limit(spark))
+    assert tasks == [spark.sparkContext.defaultParallelism]
+
+
 def test_the_training_and_evaluation_queries_agree(spark, medium_dir, short_boosting):
     scored = models.train_fraud_model(spark, medium_dir)
     assert scored.columns == ["row_id", "isfraud", "split", "risk_score", "is_fraud"]
