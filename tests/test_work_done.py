@@ -13,6 +13,7 @@ from tallyguard.sources import tables
 from tallyguard.sources.warehouse import read_warehouse
 from tallyguard.streaming import payments, requests
 from tallyguard.streaming.runner import watch_folder
+from tests.conftest import BROADCAST_THRESHOLD
 from tests.events import batch_totals, plans, recorded_events, shuffled_rows_by_task, stage_totals
 from tests.sample_data import payment, request, write_rows
 
@@ -27,6 +28,16 @@ def narrow(spark):
     return session
 
 
+@pytest.fixture
+def large_accounts(spark, no_broadcast):
+    """Let the hours of :func:`many_accounts` be broadcast, but not its accounts."""
+    spark.conf.set(BROADCAST_THRESHOLD, "10k")
+
+
+def many_accounts():
+    return [payment(n, f"C{n}" if n % 3 else None, f"C{n // 2}") for n in range(6000)]
+
+
 def assert_level_batches(session, folder, schema, rows_of, job):
     for batch in range(BATCHES):
         write_rows(folder / "inbox" / f"{batch:02}", schema, rows_of(batch))
@@ -78,6 +89,17 @@ def test_a_large_warehouse_takes_six_reads_of_the_log(spark, small_dir, no_broad
     assert 0 < reads.count(built["fact_transaction"]) <= 6
 
 
+def shuffles_of_amounts(events):
+    return sum(len(re.findall(r"\) Exchange\nInput .*\bamount#", plan)) for plan in plans(events))
+
+
+def test_a_large_build_shuffles_the_payments_once(spark, large_accounts, tmp_path):
+    write_rows(tmp_path / "log", schemas.LOG, many_accounts())
+    with recorded_events(spark, tmp_path / "events") as events:
+        build_warehouse(spark, str(tmp_path / "log"), f"{tmp_path}/w")
+    assert shuffles_of_amounts(events) == 1
+
+
 @pytest.mark.parametrize(
     ("listing", "arguments", "column"),
     [
