@@ -6,9 +6,10 @@ import pytest
 
 from tallyguard import schemas
 from tallyguard.operators import features, listings
-from tallyguard.plans.warehouse import build_warehouse
+from tallyguard.plans.warehouse import append_log, build_warehouse
 from tallyguard.queries import inputs
 from tallyguard.queries.features import DEFAULT_SENDER
+from tallyguard.queries.warehouse import stored_payments
 from tallyguard.sources import tables
 from tallyguard.sources.warehouse import read_warehouse
 from tallyguard.streaming import payments, requests
@@ -100,6 +101,21 @@ def test_a_large_build_shuffles_the_payments_once(spark, large_accounts, tmp_pat
     assert shuffles_of_amounts(events) == 1
 
 
+def test_a_large_append_shuffles_payments_once_and_hours_never(spark, large_accounts, tmp_path):
+    log, path = many_accounts(), f"{tmp_path}/w"
+    write_rows(tmp_path / "first", schemas.LOG, log[:100])
+    write_rows(tmp_path / "second", schemas.LOG, log[100:])
+    build_warehouse(spark, str(tmp_path / "first"), path)
+    with recorded_events(spark, tmp_path / "appending") as events:
+        append_log(spark, str(tmp_path / "second"), path)
+    assert shuffles_of_amounts(events) == 1
+    with recorded_events(spark, tmp_path / "reading") as events:
+        stored = stored_payments(spark, path).collect()
+    assert not re.search(r"\) Exchange\nInput .*hour_of_day#", "\n".join(plans(events)))
+    found = sorted((row.transaction_id, row.sender_id, row.receiver_id) for row in stored)
+    assert found == [(row["row_id"], row["nameorig"], row["namedest"]) for row in log]
+
+
 @pytest.mark.parametrize(
     ("listing", "arguments", "column"),
     [
