@@ -103,8 +103,8 @@ def transaction_report(payments: DataFrame) -> DataFrame:
 
 
 def transaction_records(star: Star) -> DataFrame:
-    """The whole warehouse as flat, readable records."""
-    named = denormalize(with_hour(star.facts, star.hours), star.accounts)
+    """A whole stored warehouse as flat, readable records."""
+    named = with_hour(denormalize(star.facts, star.accounts, in_place=True), star.hours)
     return transaction_report(named).select(
         "transaction_id",
         "step",

@@ -149,7 +149,7 @@ UNION ALL SELECT 'fact_transaction', count(*) FROM stored_facts
 def denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts with both account ids restored."""
     stored = warehouse.read_warehouse(spark, data_dir)
-    return star.denormalize(stored.facts, stored.accounts)
+    return star.denormalize(stored.facts, stored.accounts, in_place=True)
 
 
 DENORMALIZE_SQL = f"WITH {sql.NAMED_FACTS} SELECT * FROM named_facts"

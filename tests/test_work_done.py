@@ -116,6 +116,23 @@ def test_a_large_append_shuffles_payments_once_and_hours_never(spark, large_acco
     assert found == [(row["row_id"], row["nameorig"], row["namedest"]) for row in log]
 
 
+def test_a_large_live_warehouse_shuffles_accounts_but_no_payments(spark, large_accounts, tmp_path):
+    log = [{**row, "row_id": number} for number, row in enumerate(many_accounts() * 6)]
+    write_rows(tmp_path / "inbox" / "0", schemas.LOG, log[:3000])
+    write_rows(tmp_path / "inbox" / "1", schemas.LOG, log[3000:])
+    stream = watch_folder(spark, str(tmp_path / "inbox"), schemas.LOG, files_per_batch=1)
+    folder = str(tmp_path / "out")
+    with recorded_events(spark, tmp_path / "events") as events:
+        payments.feed_warehouse(stream, folder).awaitTermination()
+        stored = stored_payments(spark, folder).collect()
+        records = listings.transaction_records(read_warehouse(spark, folder)).collect()
+    for rows in (stored, records):
+        found = sorted((row.transaction_id, row.sender_id, row.receiver_id) for row in rows)
+        assert found == [(row["row_id"], row["nameorig"], row["namedest"]) for row in log]
+    assert shuffles_of_amounts(events) == 0
+    assert max(stage_totals(events, "shuffle.write.recordsWritten").values()) < len(log) / 3
+
+
 @pytest.mark.parametrize(
     ("listing", "arguments", "column"),
     [
