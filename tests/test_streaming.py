@@ -142,6 +142,26 @@ def test_a_late_request_joins_two_bursts(spark, tmp_path):
     assert bursts_after("2", [14, 3]) == [(timedelta(minutes=28), 11)]
 
 
+def test_windows_resume_whether_or_not_rows_of_state_are_counted(spark, tmp_path):
+    inbox, folder, counting = tmp_path / "inbox", str(tmp_path / "out"), spark.newSession()
+    counting.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    _, received_at, body = request(0)
+    # Made-up deliveries: without a body, with an empty one, without an id and without a time.
+    odd = [(1, received_at, None), (2, received_at, ""), (None, received_at, body), (3, None, body)]
+
+    def figures_after(session, new_id):
+        write_rows(inbox / str(new_id), schemas.REQUESTS, [*odd, request(new_id)] * 2)
+        query = requests.track_load(watch_folder(session, str(inbox), schemas.REQUESTS), folder)
+        query.awaitTermination()
+        counted = any(state.numRowsTotal for state in query.lastProgress.stateOperators)
+        assert counted == (session is counting)
+        return [row[1:] for row in requests.read_load(session, folder).collect()]
+
+    assert figures_after(counting, 4) == [(4, 2, 20.0)] * 4
+    assert figures_after(spark, 5) == [(5, 2, 30.0)] * 4
+    assert figures_after(counting, 6) == [(6, 2, 40.0)] * 4
+
+
 def test_a_compaction_that_is_stopped_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stream_table, "BATCHES_PER_SEAL", 2)
     table = stream_table.StreamTable(spark, str(tmp_path), "ids", spark.range(1).schema)

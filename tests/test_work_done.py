@@ -83,6 +83,16 @@ def test_a_storm_of_redeliveries_is_spread_over_tasks(spark, tmp_path):
     assert max(shuffled_rows_by_task(events)) < files * copies / 2
 
 
+def test_a_new_request_is_looked_up_once_in_each_state(narrow, tmp_path):
+    rows = [request(number) for number in range(200)]
+    write_rows(tmp_path / "inbox" / "0", schemas.REQUESTS, rows)
+    stream = watch_folder(narrow, str(tmp_path / "inbox"), schemas.REQUESTS)
+    query = requests.track_load(stream, str(tmp_path / "out"))
+    query.awaitTermination()
+    states = [s for s in query.lastProgress.stateOperators if s.operatorName == "dedupe"]
+    assert {state.customMetrics["rocksdbGetCount"] for state in states} == {len(rows)}
+
+
 def test_a_large_warehouse_takes_six_reads_of_the_log(spark, small_dir, no_broadcast, tmp_path):
     with recorded_events(spark, tmp_path / "events") as events:
         built = build_warehouse(spark, inputs.table_path(small_dir, "payment_log"), f"{tmp_path}/w")
