@@ -4,7 +4,11 @@ import json
 import random
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from tallyguard import schemas
+from tallyguard.functions.json_body import read_envelope, read_form
+from tallyguard.operators import requests
 from tallyguard.operators.features import log_profiles
 from tallyguard.operators.requests import parse_requests, request_features, validate_requests
 from tallyguard.plans.scoring import ingest_requests
@@ -12,6 +16,7 @@ from tests.comparison import assert_same_rows
 from tests.sample_data import frame, request, worked_log, write_rows
 
 GOOD_BODY = '{"sender_id":"C1","receiver_id":"M1","amount":5,"type":"debit","x":{"y":[1,"z"]}}'
+FORM_BODY = '{"sender_id":"C1","receiver_id":":M1:","amount":"5","type":"true"}'
 
 
 def parse_bodies(spark, bodies):
@@ -79,6 +84,25 @@ def test_damaged_bodies_are_judged_like_a_strict_json_parser(spark):
         assert (row.failed_field != "body") == is_object(body), body
 
 
+def test_bodies_of_only_strings_are_parsed_without_an_envelope(spark, monkeypatch):
+    refusal = F.raise_error("an envelope was read").cast("string")
+    monkeypatch.setattr(requests, "read_envelope", lambda body: read_envelope(refusal))
+    rows = parse_bodies(spark, [FORM_BODY, json.dumps(json.loads(FORM_BODY), indent=2)])
+    assert [row[2:7] for row in rows] == [("C1", ":M1:", 5.0, "TRUE", None)] * 2
+
+
+def test_bodies_are_read_alike_with_and_without_an_envelope(spark, monkeypatch):
+    members = ['"type":""', '"type":null', '"Type":"x"', '"malformed":"x"', '"\\u0074ype":"x"']
+    bodies = [None, "", "{}", FORM_BODY * 2, *(f"{FORM_BODY[:-1]},{last}}}" for last in members)]
+    # Made-up damage: every character is left out, and stray ones are put in at every place.
+    for at in range(len(FORM_BODY) + 1):
+        bodies.append(FORM_BODY[:at] + FORM_BODY[at + 1 :])
+        bodies += [FORM_BODY[:at] + stray + FORM_BODY[at:] for stray in '{}[",:\\ 0é\n\v']
+    found = parse_bodies(spark, bodies)
+    monkeypatch.setattr(requests, "read_form", lambda body: F.when(F.lit(False), read_form(body)))
+    assert found == parse_bodies(spark, bodies)
+
+
 def test_form_rules_are_flagged_one_by_one(spark):
     rows = [
         request(0, sender_id=" ", receiver_id=5, type="cash_in", amount=0),
