Halve the shuffle of account_flows

Symptom: account_flows shuffled three times as many bytes as the payment log holds.
Evidence: On 1.5 million payments (65 MB) it wrote and read 192 MB. Of that, 137 MB was every pair of accounts, sent once from each side with all its totals, only to count partners.
Fix: Totals are added up per account before the shuffle. Each pair travels once with just a count, and only pairs with several payments send a correction to their accounts' partner counts. There is no join or broadcast; the two id columns are scanned a second time.
Effect: at 1 GB of input CPU 346 -> 278 s, shuffle 2.04 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.37 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 638 -> 235 MB; at 6 GB of input CPU 1201 -> 884 s, shuffle 13.33 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 2.21 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 906 -> 436 MB; with hot keys, at 1 GB of input CPU 290 -> 259 s, shuffle 1.80 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.34 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 604 -> 210 MB.

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyguard.functions.hours import DAYS_PER_WEEK, day_no
 from tallyguard.functions.labels import labelled_fraud
 from tallyguard.functions.money import money_sum
-from tallyguard.functions.numbers import percentage
-from tallyguard.functions.records import as_rows, record
+from tallyguard.functions.numbers import percentage, sum_or_zero
+from tallyguard.functions.records import as_rows, record, union_all
 from tallyguard.operators.star import with_hour
 
 
@@ -77,11 +77,24 @@ def daily_fraud_trend(log: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_partners(log: DataFrame) -> DataFrame:
+    """For both accounts of a pair, its ``repeats``: the payments, either way, after the first."""
+    sender, receiver = F.col("nameorig"), F.col("namedest")
+    return (
+        log.where(sender != receiver)
+        .groupBy(F.least(sender, receiver).alias("low"), F.greatest(sender, receiver).alias("high"))
+        .agg((F.count("*") - 1).alias("repeats"))
+        .where(F.col("repeats") > 0)
+        .select(F.explode(F.array("low", "high")).alias("account_id"), "repeats")
+    )
+
+
 def account_flows(log: DataFrame) -> DataFrame:
     """Each account's payments, money, partners, fraud and active period, over both roles.
 
-    Payments are grouped by account and partner first. That divides a busy account among its
-    partners, and makes the number of partners a plain count.
+    A task reduces its payments to one row per account, however busy, before they are shuffled.
+    An account has as many partners as payments with others, less those that repeat a pair, so
+    pairs are shuffled only to be counted.
     """
     sender, receiver, sent = F.col("nameorig"), F.col("namedest"), F.col("sent")
     sides = as_rows(
@@ -91,27 +104,19 @@ def account_flows(log: DataFrame) -> DataFrame:
         ]
     )
     is_other = ~F.col("partner").eqNullSafe(F.col("account_id"))
-    by_partner = (
-        log.select(sides, "amount", "step", "isfraud")
-        .where(F.col("account_id").isNotNull())
-        .groupBy("account_id", "partner")
+    with_others = F.count_if(F.col("partner") != F.col("account_id"))
+    payments = log.select(sides, "amount", "step", "isfraud").where(F.col("account_id").isNotNull())
+    return (
+        union_all([payments, _repeated_partners(log)])
+        .groupBy("account_id")
         .agg(
             F.count_if(sent).alias("sent_count"),
             money_sum(F.when(sent, F.col("amount"))).alias("sent_amount"),
             F.count_if(~sent).alias("received_count"),
             money_sum(F.when(~sent, F.col("amount"))).alias("received_amount"),
+            (with_others - sum_or_zero("repeats")).alias("partner_count"),
             F.count_if(labelled_fraud() & (sent | is_other)).alias("fraud_count"),
             F.min("step").alias("first_step"),
             F.max("step").alias("last_step"),
         )
     )
-    return by_partner.groupBy("account_id").agg(
-        F.sum("sent_count").alias("sent_count"),
-        money_sum("sent_amount").alias("sent_amount"),
-        F.sum("received_count").alias("received_count"),
-        money_sum("received_amount").alias("received_amount"),
-        F.count_if(F.col("partner") != F.col("account_id")).alias("partner_count"),
-        F.sum("fraud_count").alias("fraud_count"),
-        F.min("first_step").alias("first_step"),
-        F.max("last_step").alias("last_step"),
-    )

@@ -1,12 +1,13 @@
 """Features, statistics, lists and metrics against figures worked out by hand."""
 
 import json
+import math
 
 import pytest
 
 from tallyguard import schemas
 from tallyguard.errors import MissingInputError
-from tallyguard.operators import evaluation, features, history, listings
+from tallyguard.operators import evaluation, features, history, listings, rollups
 from tallyguard.plans import reports
 from tests.comparison import assert_same_rows
 from tests.sample_data import frame, payment, worked_log, write_rows
@@ -108,3 +109,21 @@ def test_classification_report(spark):
     }
     found = {row[0]: row[1:] for row in evaluation.classification_report(scored).collect()}
     assert found == {name: pytest.approx(row, abs=5e-5) for name, row in expected.items()}
+
+
+def test_account_flows_with_repeats_gaps_and_payments_to_oneself(spark):
+    log = [
+        *[payment(0, "A", "B", amount=0.1, step=5, isfraud=1)] * 3,
+        payment(1, "B", "A", amount=math.nan, step=-1),
+        *[payment(2, "A", "A", amount=2.0, step=None, isfraud=1)] * 2,
+        *[payment(3, "A", None, amount=None, step=9, isfraud=None)] * 2,
+        payment(4, "", "A", amount=math.inf, isfraud=2),
+        payment(5, None, "a", amount=-7.5, step=None, isfraud=1),
+        payment(6, None, None),
+    ]
+    assert sorted(rollups.account_flows(frame(spark, schemas.LOG, log)).collect()) == [
+        ("", 1, 0.0, 0, 0.0, 1, 0, 1, 1),
+        ("A", 7, 4.3, 4, 4.0, 2, 5, -1, 9),
+        ("B", 1, 0.0, 3, 0.3, 1, 3, -1, 5),
+        ("a", 0, 0.0, 1, -7.5, 0, 1, None, None),
+    ]

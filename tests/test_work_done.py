@@ -1,11 +1,12 @@
 """How much jobs read and write, which on a large cluster is what they cost."""
 
 import re
+from itertools import combinations
 
 import pytest
 
 from tallyguard import schemas
-from tallyguard.operators import features, listings
+from tallyguard.operators import features, listings, rollups
 from tallyguard.plans.warehouse import append_log, build_warehouse
 from tallyguard.queries import inputs
 from tallyguard.queries.features import DEFAULT_SENDER
@@ -93,6 +94,17 @@ def test_a_new_request_is_looked_up_once_in_each_state(narrow, tmp_path):
     assert {state.customMetrics["rocksdbGetCount"] for state in states} == {len(rows)}
 
 
+def test_account_flows_shuffle_one_row_per_pair_and_per_account(spark, tmp_path):
+    accounts = [f"C{number}" for number in range(60)]
+    log = [payment(number, *pair) for number, pair in enumerate(combinations(accounts, 2))]
+    stored = tables.read_log(spark, write_rows(tmp_path / "log", schemas.LOG, log))
+    with recorded_events(spark, tmp_path / "events") as events:
+        flows = rollups.account_flows(stored).collect()
+    assert [row.partner_count for row in flows] == [len(accounts) - 1] * len(accounts)
+    shuffled = stage_totals(events, "shuffle.write.recordsWritten")
+    assert sum(shuffled.values()) <= len(log) + len(accounts)
+
+
 def test_a_large_warehouse_takes_six_reads_of_the_log(spark, small_dir, no_broadcast, tmp_path):
     with recorded_events(spark, tmp_path / "events") as events:
         built = build_warehouse(spark, inputs.table_path(small_dir, "payment_log"), f"{tmp_path}/w")
