Shuffle ordinary senders' payments once in sender_velocity

Symptom: sender_velocity shuffled over three times as many bytes as the payment log holds.
Evidence: On 1.5 million payments (65 MB) it wrote and read 221 MB, in four shuffles of 50 to 66 MB each. They keep a very busy sender spread over tasks, but every sender paid for them.
Fix: Only senders who would fill an eighth of a shuffle partition still go that way. All other payments are partitioned by sender once and finished in that task. Telling them apart costs a row count and two more narrow scans; nothing is broadcast.
Effect: at 1 GB of input CPU 421 -> 280 s, shuffle 2.31 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.55 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 470 -> 134 MB; at 6 GB of input CPU 1576 -> 848 s, shuffle 13.87 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 3.29 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 772 -> 201 MB; with hot keys, at 1 GB of input CPU 317 -> 322 s, shuffle 2.00 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.51 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 436 -> 117 MB.

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from tallyguard.functions.hours import HOURS_PER_DAY
 from tallyguard.functions.money import amount_vs_avg, money_sum, to_cent
 from tallyguard.functions.numbers import finite, share
-from tallyguard.functions.records import as_rows, record
+from tallyguard.functions.records import as_rows, record, union_all
 from tallyguard.operators.features import as_payments, payment_totals
-from tallyguard.operators.lookup import lookup
+from tallyguard.operators.lookup import hot_keys, is_hot, lookup, planning_sample
+from tallyguard.session import shuffle_width
+
+# Several senders that are nearly hot may meet in one task. In a planning sample this much denser
+# than usual, a sender is hot from an eighth of a shuffle partition instead of a half.
+_SAMPLE_DENSITY = 4
 
 
 def _timed_payments(log: DataFrame) -> DataFrame:
@@ -57,14 +62,65 @@ def point_in_time_features(log: DataFrame) -> DataFrame:
 def sender_velocity(log: DataFrame) -> DataFrame:
     """For each hour in which a sender paid: its trailing 24 hours and the pause before.
 
+    An ordinary sender's payments are shuffled once, to the task that does all the rest. Those of a
+    hot sender would overload that task, so they stay spread out until one row per hour is left.
+    """
+    payments = _timed_payments(log).select("sender_id", "receiver_id", "step", "amount")
+    sample = planning_sample(payments, log.count() // _SAMPLE_DENSITY)
+    hot = is_hot(["sender_id"], hot_keys(payments, ["sender_id"], sample))
+    hours = _hours_in_one_task(payments.where(~hot)), _hours_across_tasks(payments.where(hot))
+    return union_all(map(_trailing_day, hours))
+
+
+def _with_runs(payments: DataFrame) -> DataFrame:
+    """Mark the start and end of each run of payments to one receiver less than a day apart."""
+    step, named = F.col("step"), F.isnotnull("receiver_id").cast("int")
+    pair = Window.partitionBy("sender_id", "receiver_id").orderBy(step)
+    follows = step < F.lag(step).over(pair) + HOURS_PER_DAY
+    is_followed = F.lead(step).over(pair) < step + HOURS_PER_DAY
+    return payments.withColumns(
+        {
+            "run_starts": F.when(follows, 0).otherwise(named),
+            "run_ends": F.when(is_followed, 0).otherwise(named),
+        }
+    )
+
+
+def _hours_in_one_task(payments: DataFrame) -> DataFrame:
+    """Each sender's paying hours, with their ``payments``, ``volume`` and ``receivers_24h``.
+
+    A receiver counts while a run of payments to it is open, and for a day after that run ends.
+    """
+    # A task holds its rows in two sorts at once, so it gets half of a usual partition.
+    together = payments.repartition(2 * shuffle_width(payments.sparkSession), "sender_id")
+    # A window shares the sort that the timeline needs; grouping would add two hash tables.
+    hour = Window.partitionBy("sender_id", "step").orderBy("step")
+    whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = _with_runs(together).select(
+        "sender_id",
+        "step",
+        F.count("*").over(whole_hour).alias("payments"),
+        money_sum("amount", over=whole_hour).alias("volume"),
+        F.sum("run_starts").over(whole_hour).alias("run_starts"),
+        F.sum("run_ends").over(whole_hour).alias("run_ends"),
+        F.row_number().over(hour).alias("place"),
+    )
+    timeline = Window.partitionBy("sender_id").orderBy("step")
+    open_runs = F.sum(F.col("run_starts") - F.col("run_ends")).over(timeline)
+    recent_runs = F.sum("run_ends").over(timeline.rangeBetween(1 - HOURS_PER_DAY, 0))
+    return totals.where(F.col("place") == 1).withColumn("receivers_24h", open_runs + recent_runs)
+
+
+def _hours_across_tasks(payments: DataFrame) -> DataFrame:
+    """The same hours, without bringing a sender's payments together.
+
     Distinct receivers are counted without building sets. A receiver enters the count in an hour
     in which it is paid, and leaves 24 hours later or when its next payment enters it again.
     """
     step = F.col("step")
     next_step = F.lead(step).over(Window.partitionBy("sender_id", "receiver_id").orderBy(step))
     visits = (
-        _timed_payments(log)
-        .groupBy("sender_id", "receiver_id", "step")
+        payments.groupBy("sender_id", "receiver_id", "step")
         .agg(F.count("*").alias("payments"), money_sum("amount").alias("volume"))
         .withColumn("leaves_at", F.least(step + HOURS_PER_DAY, next_step))
     )
@@ -72,7 +128,7 @@ def sender_velocity(log: DataFrame) -> DataFrame:
     enters = record(step=step, payments=F.col("payments"), volume=F.col("volume"), change=named)
     leaves = record(step=F.col("leaves_at"), payments=0, volume=0.0, change=-named)
     timeline = Window.partitionBy("sender_id").orderBy(step)
-    paying_hours = (
+    return (
         visits.select("sender_id", as_rows([enters, leaves]))
         .groupBy("sender_id", "step")
         .agg(
@@ -83,6 +139,11 @@ def sender_velocity(log: DataFrame) -> DataFrame:
         .withColumn("receivers_24h", F.sum("change").over(timeline))
         .where(F.col("payments") > 0)
     )
+
+
+def _trailing_day(paying_hours: DataFrame) -> DataFrame:
+    step = F.col("step")
+    timeline = Window.partitionBy("sender_id").orderBy(step)
     last_day = timeline.rangeBetween(1 - HOURS_PER_DAY, 0)
     return paying_hours.select(
         "sender_id",

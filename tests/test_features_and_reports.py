@@ -127,3 +127,29 @@ def test_account_flows_with_repeats_gaps_and_payments_to_oneself(spark):
         ("B", 1, 0.0, 3, 0.3, 1, 3, -1, 5),
         ("a", 0, 0.0, 1, -7.5, 0, 1, None, None),
     ]
+
+
+@pytest.mark.parametrize("copies", [1, 2, 50], ids=["single", "repeated", "hot"])
+def test_velocity_at_the_edges_of_the_day_and_with_gaps(spark, copies):
+    paid = [
+        ("C", "A", -1, 1.25),
+        ("C", "A", 22, math.nan),
+        ("C", None, 22, 2.0),
+        ("C", "", 23, None),
+        ("C", "A", 46, -4.0),
+        ("C", "A", 47, math.inf),
+        ("C", None, 71, 8.0),
+        ("C", "B", None, 16.0),
+        (None, "A", 22, 32.0),
+        ("", None, 22, None),
+    ]
+    log = [payment(0, *ids, step=step, amount=amount) for *ids, step, amount in paid] * copies
+    assert sorted(history.sender_velocity(frame(spark, schemas.LOG, log)).collect()) == [
+        ("", 22, copies, 0.0, 0, None),
+        ("C", -1, copies, 1.25 * copies, 1, None),
+        ("C", 22, 3 * copies, 3.25 * copies, 1, 23),
+        ("C", 23, 3 * copies, 2.0 * copies, 2, 1),
+        ("C", 46, 2 * copies, -4.0 * copies, 2, 23),
+        ("C", 47, 2 * copies, -4.0 * copies, 1, 1),
+        ("C", 71, copies, 8.0 * copies, 0, 24),
+    ]

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from tallyguard import schemas
-from tallyguard.operators import features, listings, rollups
+from tallyguard.operators import features, history, listings, rollups
 from tallyguard.plans.warehouse import append_log, build_warehouse
 from tallyguard.queries import inputs
 from tallyguard.queries.features import DEFAULT_SENDER
@@ -105,6 +105,30 @@ def test_account_flows_shuffle_one_row_per_pair_and_per_account(spark, tmp_path)
     assert sum(shuffled.values()) <= len(log) + len(accounts)
 
 
+def velocity_events(spark, folder, log):
+    stored = tables.read_log(spark, write_rows(folder / "log", schemas.LOG, log))
+    with recorded_events(spark, folder / "events") as events:
+        hours = history.sender_velocity(stored).collect()
+    assert len(hours) == len({(row["nameorig"], row["step"]) for row in log})
+    return events
+
+
+def test_velocity_shuffles_the_payments_of_ordinary_senders_once(spark, tmp_path):
+    log = [payment(n, f"C{n % 500}", f"M{n % 70}", step=n % 97) for n in range(6000)]
+    shuffled = stage_totals(velocity_events(spark, tmp_path, log), "shuffle.write.recordsWritten")
+    assert sum(shuffled.values()) < 1.2 * len(log)
+
+
+@pytest.mark.parametrize("receivers", [1, 3000])
+def test_velocity_spreads_the_hot_hour_of_a_hot_sender(spark, tmp_path, receivers):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    hot = [payment(n, "hot", f"M{n % receivers}") for n in range(3000)]
+    others = [payment(n, f"C{n}", "M1", step=n % 97) for n in range(3000, 6000)]
+    events = velocity_events(session, tmp_path, hot + others)
+    assert max(shuffled_rows_by_task(events)) < len(hot) / 3
+
+
 def test_a_large_warehouse_takes_six_reads_of_the_log(spark, small_dir, no_broadcast, tmp_path):
     with recorded_events(spark, tmp_path / "events") as events:
         built = build_warehouse(spark, inputs.table_path(small_dir, "payment_log"), f"{tmp_path}/w")
